@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .frames import one_row_join
+
 SENDER_STATS = ["sender_tx_count", "sender_total_paid", "sender_mean_paid", "sender_std_paid", "sender_unique_recv"]
 RECEIVER_STATS = ["recv_tx_count", "recv_total_received", "recv_mean_received", "recv_unique_sender"]
 
@@ -47,11 +49,6 @@ def account_stats_named(payments: DataFrame) -> DataFrame:
         F.stddev_samp(amount).alias("std_amount"), F.countDistinct("cp").alias("unique_counterparties"))
 
 
-def one_row_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a single-row frame to every row of ``df`` (broadcast, one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def account_stat_defaults(senders: DataFrame, receivers: DataFrame) -> DataFrame:
     """Mean over account groups (null group included) of every statistic; no values gives 0."""
     s = senders.agg(*[F.coalesce(F.avg(c).cast("double"), F.lit(0.0)).alias(c) for c in SENDER_STATS])

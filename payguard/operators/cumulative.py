@@ -34,7 +34,8 @@ def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_
         # one row per part, a bounded set
         src = src.join(F.broadcast(edges), part_cols, "left")
     else:
-        src = src.crossJoin(F.broadcast(edges))
+        # a single row of edges
+        src = src.withColumn("_one", F.lit(1)).join(F.broadcast(edges.withColumn("_one", F.lit(1))), "_one").drop("_one")
     src = src.withColumn("_range", F.size(F.filter("_edges", lambda e: e <= F.col("_okey")))).drop("_edges")
 
     inner = (Window.partitionBy(*part_cols, "_range").orderBy("_okey")

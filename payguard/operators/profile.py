@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import utc_day, utc_hour
+from .frames import one_row_join
 
 
 def label_rate(label: str = "is_laundering"):
@@ -79,9 +80,9 @@ def log_amount_histogram(df: DataFrame, amount: str = "amount_paid", label: str
     rng = rng.select("lo", "hi", width.alias("width"))
     # the range is one row
     b = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")).cast("int"), F.lit(bins - 1))
-    counts = rows.crossJoin(F.broadcast(rng)).groupBy("label", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = one_row_join(rows, rng).groupBy("label", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     per_label = rows.groupBy("label").agg(F.count(F.lit(1)).alias("label_rows"))
-    grid = (per_label.crossJoin(F.broadcast(rng))
+    grid = (one_row_join(per_label, rng)
             .select("label", "label_rows", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")))
     out = grid.join(counts, ["label", "bin"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     return out.select("label", "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_start"),
