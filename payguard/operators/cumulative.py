@@ -22,10 +22,10 @@ def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_
 
     ``part_cols`` must have a small, bounded number of distinct values (features, classes,
     days): one row of range edges and ``ranges`` rows of range totals per part are broadcast.
-    ``order_col`` must be numeric and non-null.
+    ``order_col`` must be numeric (double or integral) and non-null.
     """
     part_cols = list(part_cols)
-    key = F.col(order_col) * F.lit(-1.0) if descending else F.col(order_col).cast("double")
+    key = -F.col(order_col) if descending else F.col(order_col)
     src = df.withColumn("_okey", key)
     probs = [i / ranges for i in range(1, ranges)]
     grouped = src.groupBy(*part_cols) if part_cols else src.groupBy()
