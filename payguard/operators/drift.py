@@ -189,3 +189,38 @@ def target_drift(sides: DataFrame, label: str = "is_laundering", min_labels: int
         F.when(enough, F.col("current_rate")).alias("current_rate"),
         F.lit(threshold).alias("threshold"),
         F.col("labelled_rows").cast("long").alias("labelled_rows"))
+
+
+def psi_by_group(reference_long: DataFrame, current_long: DataFrame, group: str,
+                 features: Sequence[str], probs: Sequence[float] = DECILES) -> DataFrame:
+    """Numeric PSI of each ``group`` value of the current rows against one reference.
+
+    Reference edges and bin shares are computed once; current rows are binned with the
+    broadcast edges. The (group, feature, bin) grid is small: groups x features x 10.
+    """
+    ref_counts = reference_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("e"))
+    edges = (exact_quantile_edges(ref_counts, probs).groupBy("feature")
+             .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
+
+    def binned(df: DataFrame) -> DataFrame:
+        # at most nine edges per feature
+        b = df.join(F.broadcast(edges), "feature", "left")
+        return b.withColumn("bin", F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")),
+                                                   lambda x: x <= F.col("value"))))
+
+    ref_bins = binned(ref_counts).groupBy("feature", "bin").agg(F.sum("e").alias("e"))
+    ref_n = ref_bins.groupBy("feature").agg(F.sum("e").alias("n_e"))
+    cur_bins = binned(current_long).groupBy(group, "feature", "bin").agg(F.count(F.lit(1)).alias("a"))
+    cur_n = cur_bins.groupBy(group, "feature").agg(F.sum("a").alias("n_a"))
+    groups = current_long.select(group).distinct()
+    # every (group, feature, reference bin) plus bins seen only on the current side
+    frame = groups.select(group, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    ref_side = frame.join(F.broadcast(ref_bins), "feature")
+    cells = ref_side.join(cur_bins, [group, "feature", "bin"], "full").fillna(0, ["e", "a"])
+    cells = cells.join(F.broadcast(ref_n), "feature", "left").join(cur_n, [group, "feature"], "left")
+    e_share = F.greatest(F.col("e") / F.col("n_e"), F.lit(SHARE_FLOOR))
+    a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
+    ok = (F.coalesce(F.col("n_e"), F.lit(0)) >= 2) & (F.coalesce(F.col("n_a"), F.lit(0)) >= 2)
+    terms = cells.withColumn("term", F.when(ok, (a_share - e_share) * F.log(a_share / e_share)).otherwise(F.lit(0.0)))
+    psi = terms.groupBy(group, "feature").agg(F.sum("term").alias("psi"))
+    return frame.join(psi, [group, "feature"], "left").select(group, "feature", F.coalesce("psi", F.lit(0.0)).alias("psi"))

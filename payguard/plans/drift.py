@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.time import utc_day
 from ..operators import drift
 from ..operators.features import with_row_features
+from ..operators.frames import one_row_join
+from ..operators.sampling import first_lines
+from ..session import new_location, storage_root
 from ..schema import DRIFT_CATEGORICAL, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
 from ..sources.feed import payments
+from .sampling import reference_snapshot
 
 
 def file_sides(spark: SparkSession, base: str) -> DataFrame:
@@ -53,3 +59,189 @@ def drift_metrics_ranked(spark: SparkSession, base: str) -> DataFrame:
     # twenty rows: ranked in one task
     w = Window.orderBy(F.col("psi").desc(), F.col("feature").asc())
     return table.select(F.row_number().over(w).alias("position"), "feature", "kind", "psi", "ks")
+
+
+# ---- drift against the reference snapshot -----------------------------------------------
+
+def daily_psi_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """PSI of each payment day's amounts against the reference snapshot."""
+    ref = drift.long_numeric(reference_snapshot(spark, base).withColumn("side", F.lit(0)), DRIFT_NUMERIC)
+    cur = payments(spark, base).where(F.col("ts").isNotNull()).withColumn("side", F.lit(1))
+    cur = cur.withColumn("day", utc_day(F.col("ts")))
+    cols = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in DRIFT_NUMERIC]
+    cur_long = (cur.select("day", F.explode(F.array(*cols)).alias("kv")).select("day", "kv.feature", "kv.value")
+                .where(F.col("value").isNotNull() & ~F.isnan("value")))
+    out = drift.psi_by_group(ref, cur_long, "day", DRIFT_NUMERIC)
+    return out.select("day", "feature", "psi", (F.col("psi") >= drift.PSI_HIGH).alias("drift"))
+
+
+def approx_psi_edges(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Reference decile edges from Spark's quantile sketch: each edge is a data value whose
+    rank is within 1/``accuracy`` of n of the exact decile rank, in bounded memory."""
+    sides = file_sides(spark, base).where(F.col("side") == 0)
+    long_df = drift.long_numeric(sides, DRIFT_NUMERIC)
+    qs = [round(0.1 * i, 1) for i in range(1, 10)]
+    edges = long_df.groupBy("feature").agg(F.percentile_approx("value", qs, accuracy).alias("edges"))
+    return edges.select("feature", F.posexplode("edges").alias("i", "edge")).select(
+        "feature", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"), "edge")
+
+
+def first_file_lines(spark: SparkSession, base: str, source_file: str, rows: int = 50_000) -> DataFrame:
+    return first_lines(payments(spark, base).where(F.col("source_file") == source_file), rows)
+
+
+def compare_to_reference(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """Both frames as one with ``side`` and all per-row drift features."""
+    cols = ["ts", "from_bank", "from_account", "to_bank", "to_account", "amount_received", "receiving_currency",
+            "amount_paid", "payment_currency", "payment_format", "is_laundering"]
+    both = (reference.select(*cols).withColumn("side", F.lit(0))
+            .unionByName(current.select(*cols).withColumn("side", F.lit(1))))
+    return with_row_features(both)
+
+
+def dataset_mode_drift(spark: SparkSession, base: str, rows: int = 50_000) -> DataFrame:
+    """Reference snapshot against the first lines of the low-rate delivery file, per feature
+    and overall (feature '__all__'); with no current rows only the summary row remains."""
+    reference = reference_snapshot(spark, base)
+    current = first_file_lines(spark, base, LO_RATE_FILE, rows)
+    table = drift.drift_feature_table(compare_to_reference(reference, current))
+    n_current = current.agg(F.count(F.lit(1)).alias("n"))
+    top = one_row_join(table.agg(F.coalesce(F.max("psi"), F.lit(0.0)).alias("psi")), n_current)
+    status = (F.when(F.col("n") < 1, "not_enough_data")
+              .when(F.col("psi") >= drift.PSI_HIGH, "drift").otherwise("ok"))
+    summary = top.select(F.lit("__all__").alias("feature"), F.lit("summary").alias("kind"),
+                         F.when(F.col("n") < 1, F.lit(0.0)).otherwise(F.col("psi")).alias("psi"),
+                         F.lit(None).cast("double").alias("ks"), status.alias("status"))
+    per_feature = one_row_join(table, n_current).where(F.col("n") >= 1).select(
+        "feature", "kind", "psi", "ks", F.lit(None).cast("string").alias("status"))
+    return per_feature.unionByName(summary)
+
+
+# ---- full drift check -------------------------------------------------------------------
+
+def payload_payments(df: DataFrame, json_col: str = "payload_json", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Logged request payloads as payment rows (feed time form; other text gives null)."""
+    from ..functions.time import parse_feed_time
+    from ..sources.inbound import normalize_records
+
+    rows = normalize_records(df, json_col, keep)
+    return rows.withColumn("ts", parse_feed_time(F.col("ts_text"))).drop("ts_text")
+
+
+def drift_document(reference: DataFrame, current: DataFrame, labelled: DataFrame, source: str,
+                   baseline_f1: float | None = None, min_rows: int = 30, min_labels: int = 21) -> DataFrame:
+    """One-row nested drift report: data drift (max PSI over the feature table), target
+    drift (label rate change) and concept drift (F1 drop of logged decisions), combined.
+
+    ``labelled`` holds the current rows' final labels ``y`` with ``prediction`` and ``score``.
+    With fewer than ``min_rows`` current rows the check reports ``not_enough_data``.
+    """
+    from ..operators import evaluation
+
+    sides = compare_to_reference(reference, current)
+    # the feature table (one row per drift feature, twenty rows) feeds several parts of the
+    # report: compute it once and keep the small result
+    table = drift.drift_feature_table(sides)
+    table = table.sparkSession.createDataFrame(table.collect(), table.schema)
+    metrics = table.agg(F.sort_array(F.collect_list(F.struct(
+        "feature_pos", "feature", "kind", "psi", "ks", "band"))).alias("m")).select(
+        F.transform("m", lambda x: x.dropFields("feature_pos")).alias("metrics"))
+    score = drift.data_drift_score(table)
+    sizes = sides.agg(F.count(F.when(F.col("side") == 0, 1)).alias("rows_reference"),
+                      F.count(F.when(F.col("side") == 1, 1)).alias("rows_current"))
+    target = drift.target_drift(sides, min_labels=min_labels)
+    c = evaluation.confusion(labelled)
+    auc = evaluation.roc_auc(labelled, one_class=None).select("roc_auc")
+    concept = one_row_join(c, auc)
+    n_lab = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    base_f1 = F.lit(baseline_f1).cast("double") if baseline_f1 is not None else F.col("f1")
+    drop = F.greatest(F.lit(0.0), base_f1 - F.col("f1"))
+    concept = concept.select(F.struct(
+        F.when(n_lab < min_labels, "not_enough_labels").when(drop >= 0.05, "drift").otherwise("ok").alias("status"),
+        *[F.when(n_lab >= min_labels, F.col(k)).alias(k) for k in ("precision", "recall", "f1", "roc_auc")],
+        F.when(n_lab >= min_labels, base_f1).alias("baseline_f1"),
+        F.when(n_lab >= min_labels, drop).alias("score"), F.lit(0.05).alias("threshold")).alias("concept_drift"))
+    doc = one_row_join(one_row_join(one_row_join(one_row_join(sizes, score), metrics), target.select(
+        F.struct("status", "score", "threshold", "reference_rate", "current_rate", "labelled_rows")
+        .alias("target_drift"))), concept)
+    enough = F.col("rows_current") >= min_rows
+    data = F.struct(F.when(enough, F.col("status")).otherwise("not_enough_data").alias("status"),
+                    F.when(enough, F.col("score")).otherwise(F.lit(0.0)).alias("score"),
+                    F.col("threshold"), F.when(enough, F.col("top_feature")).alias("top_feature"),
+                    F.when(enough, F.col("metrics")).alias("metrics"))
+    target_s = F.when(enough, F.col("target_drift")).otherwise(F.struct(
+        F.lit("not_enough_labels").alias("status"), *[F.lit(None).cast(t).alias(n) for n, t in (
+            ("score", "double"), ("threshold", "double"), ("reference_rate", "double"), ("current_rate", "double"),
+            ("labelled_rows", "bigint"))]))
+    concept_s = F.when(enough, F.col("concept_drift")).otherwise(F.struct(
+        F.lit("not_enough_labels").alias("status"), *[F.lit(None).cast("double").alias(n) for n in (
+            "precision", "recall", "f1", "roc_auc", "baseline_f1", "score", "threshold")]))
+    doc = doc.select(data.alias("data_drift"), target_s.alias("target_drift"), concept_s.alias("concept_drift"),
+                     F.struct("rows_reference", "rows_current").alias("rows"))
+    any_drift = ((F.col("data_drift.status") == "drift") | (F.col("target_drift.status") == "drift")
+                 | (F.col("concept_drift.status") == "drift"))
+    status = F.when(F.col("data_drift.status") == "not_enough_data", "not_enough_data").when(
+        any_drift, "drift").otherwise("ok")
+    return doc.select(status.alias("status"), F.lit(source).alias("source"),
+                      F.struct(F.col("rows.rows_reference").alias("reference"),
+                               F.col("rows.rows_current").alias("current")).alias("rows"),
+                      "data_drift", "target_drift", "concept_drift")
+
+
+def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: int = 30,
+                 fallback_rows: int = 50_000) -> tuple[DataFrame, DataFrame, str]:
+    """Current rows for a check: the latest logged predictions when there are at least
+    ``min_rows`` of them, else the first lines of the last delivery file."""
+    from ..operators import logs
+    from ..sources.tables import read_table
+
+    merged = logs.merge_labels(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"))
+    recent = logs.recent_payloads(merged, limit)
+    n_recent = recent.count()
+    if n_recent >= min_rows:
+        current = payload_payments(recent, keep=("prediction_id", "label", "predicted_class", "probability"))
+        current = current.withColumn("is_laundering", F.coalesce(F.col("label"), F.col("is_laundering")))
+        labelled = current.where(F.col("label").isNotNull()).select(
+            F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
+        return current.drop("label", "predicted_class", "probability", "prediction_id"), labelled, "recent_predictions"
+    current = first_file_lines(spark, base, LO_RATE_FILE, fallback_rows)
+    empty = spark.createDataFrame([], "y int, prediction int, score double")
+    return current, empty, "dataset"
+
+
+def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
+    """The nested report of one drift check, also written as a JSON document."""
+    current, labelled, source = drift_inputs(spark, base)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        doc = drift_document(reference_snapshot(spark, base), current, labelled, source, baseline_f1)
+        path = new_location(spark, "drift_reports")
+        doc.coalesce(1).write.json(path)
+    finally:
+        current.unpersist()
+        labelled.unpersist()
+    return spark.read.schema(doc.schema).json(path)
+
+
+def drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
+    """Run one drift check, write its report and append its row to the drift-run log."""
+    report = drift_report_document(spark, base, baseline_f1)
+    return append_drift_run(spark, report)
+
+
+def append_drift_run(spark: SparkSession, report: DataFrame, log_path: str | None = None) -> DataFrame:
+    """Append the drift-run record of a report to the run log and return that record."""
+    import time as _time
+
+    run_id = int(_time.time() * 1_000_000)
+    row = report.select(
+        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("created_at"),
+        F.lit("combined").alias("drift_type"), "status", F.col("data_drift.score").alias("score"),
+        F.col("data_drift.threshold").alias("threshold"),
+        F.lit(f"reports/drift/drift_{run_id}.json").alias("report_json"),
+        F.lit(f"reports/drift/drift_{run_id}.html").alias("report_html"),
+        F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("details_json"))
+    log_path = log_path or f"{storage_root(spark)}/drift_runs"
+    row.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id))

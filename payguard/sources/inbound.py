@@ -87,7 +87,7 @@ def _text_value(x: Column) -> Column:
             .when(x.isNotNull() & (t != "VOID"), F.to_json(x)))
 
 
-def normalize_records(valid: DataFrame, body: str = "body") -> DataFrame:
+def normalize_records(valid: DataFrame, body: str = "body", keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Accepted requests as payment rows with the feed's columns (``ts_text`` kept raw).
 
     Each field takes the display-name key, else the snake_case key, else null. Amounts
@@ -106,4 +106,4 @@ def normalize_records(valid: DataFrame, body: str = "body") -> DataFrame:
         else:
             c = _text_value(x)
         cols.append(c.alias(name))
-    return valid.select("record_id", *cols)
+    return valid.select(*keep, *cols)
