@@ -67,3 +67,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, stateful streams).
+
+    The package is zipped once per application, copied under the shared storage root and
+    added with ``addPyFile``, as a cluster deployment ships its code to executors.
+    """
+    import hashlib
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_payguard_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for folder, _, names in os.walk(pkg_dir):
+        for name in sorted(names):
+            if name.endswith((".py", ".sql")):
+                files.append(os.path.join(folder, name))
+    digest = hashlib.sha1()
+    for f in sorted(files):
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    fd, local = tempfile.mkstemp(prefix="payguard-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in files:
+            zf.write(f, os.path.relpath(f, os.path.dirname(pkg_dir)))
+    target = f"{storage_root(spark)}/pyfiles/payguard-{digest.hexdigest()[:16]}.zip"
+    if not path_exists(spark, target):
+        jvm = sc._jvm
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        fs = dst.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(True, True, jvm.org.apache.hadoop.fs.Path(local), dst)
+    sc.addPyFile(target)
+    sc._payguard_shipped = True
