@@ -23,7 +23,7 @@ def read_transfers(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "transfers")
 
 
-def normalize_payments(raw: DataFrame, clean_amounts: bool = True) -> DataFrame:
+def normalize_payments(raw: DataFrame, clean_amounts: bool = True, time_parser=parse_feed_time) -> DataFrame:
     """Raw feed rows to typed payments.
 
     Time text is parsed as ``yyyy/M/d H:m`` (one- or two-digit parts) in UTC; anything
@@ -45,7 +45,7 @@ def normalize_payments(raw: DataFrame, clean_amounts: bool = True) -> DataFrame:
     return raw.select(
         F.col("tx_id").cast("long").alias("tx_id") if "tx_id" in cols else F.lit(None).cast("long").alias("tx_id"),
         text("source_file").alias("source_file"),
-        parse_feed_time(ts_text).alias("ts"),
+        time_parser(ts_text).alias("ts"),
         *[text(c).alias(c) for c in TEXT_COLUMNS[:4]],
         amount("amount_received").alias("amount_received"),
         text("receiving_currency").alias("receiving_currency"),

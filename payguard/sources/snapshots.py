@@ -72,3 +72,14 @@ def replace(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     version = f"{folder}/LATEST-{uuid.uuid4().hex}"
     create_text(spark, version, data)
     return spark.read.parquet(data)
+
+
+def publish_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:
+    """Like ``write_once`` for anything written into a folder (a model, several tables):
+    ``build(path)`` writes into a fresh folder, which is then published; returns the path."""
+    pointer = f"{folder}/CURRENT"
+    if not path_exists(spark, pointer):
+        data = f"{folder}/v-{uuid.uuid4().hex}"
+        build(data)
+        create_text(spark, pointer, data)
+    return read_text(spark, pointer).strip()
