@@ -7,21 +7,24 @@ import json
 import time
 import uuid
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import parse_any_time
 from ..operators import evaluation, logs, models, sampling
+from ..operators.cumulative import running_totals
+from ..operators.encode import encode_with_label_codes, label_codes
 from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_CATEGORICAL, OFFLINE_NUMERIC,
                                         Preprocessor, fold_features, history_features, live_features,
                                         offline_features)
 from ..schema import CATEGORICAL_COLUMNS, PAYMENT_COLUMNS
-from ..session import new_location, storage_root
+from ..session import materialize, new_location, storage_root
 from ..sources.feed import normalize_payments, payments, read_transfers
 from ..sources.snapshots import publish_once, snapshot_folder, snapshot_key
 from ..sources.tables import read_table
 from ..sources.tracking import baseline_metrics, experiment_runs
+from .sampling import build_training_dataset
 
 
 # ---- feature tables ---------------------------------------------------------------------
@@ -75,16 +78,14 @@ def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: in
     folder = snapshot_folder(spark, "risk_model", snapshot_key(base.rstrip("/"), str(seed), str(max_rows)))
 
     def build(path: str) -> None:
-        sample = sampling.imbalanced_sample(payments(spark, base), max_rows=max_rows, seed=seed)
-        split = sampling.stratified_split(sample, 0.2, seed).persist()
-        try:
-            model, pre = fit_live_model(split.where(F.col("split") == "train"), seed=seed)
-            scored = score_live(model, pre, split.where(F.col("split") == "test"))
-            best = evaluation.best_f2_threshold(_decisions(scored)).first().asDict()
-            models.save_artifact(spark, model, path, LIVE_FEATURES, MODEL_KIND, best["threshold"], best)
-            pre.save(f"{path}/preprocessor")
-        finally:
-            split.unpersist()
+        sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows=max_rows, seed=seed),
+                             "risk_sample")
+        split = materialize(sampling.stratified_split(sample, 0.2, seed), "risk_split")
+        model, pre = fit_live_model(split.where(F.col("split") == "train"), seed=seed)
+        scored = score_live(model, pre, split.where(F.col("split") == "test"))
+        best = evaluation.best_f2_threshold(_decisions(scored)).first().asDict()
+        models.save_artifact(spark, model, path, LIVE_FEATURES, MODEL_KIND, best["threshold"], best)
+        pre.save(f"{path}/preprocessor")
 
     return publish_once(spark, folder, build)
 
@@ -170,23 +171,23 @@ def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_pos
     out_schema = ("status string, threshold double, precision double, recall double, f1 double, f2 double, "
                   "roc_auc double, pr_auc double, train_rows bigint, train_positives bigint, accepted boolean")
     try:
-        sample = sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed)
+        sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed),
+                             "retrain_sample")
     except ValueError as err:
         _record_job_event(spark, job_id, "failed", finished=True, error=str(err))
         return spark.createDataFrame([("failed",) + (None,) * 10], out_schema)
-    split = sampling.stratified_split(sample, 0.2, seed).persist()
+    split = materialize(sampling.stratified_split(sample, 0.2, seed), "retrain_split")
+    train = split.where(F.col("split") == "train")
+    model, pre = fit_live_model(train, seed=seed)
+    scored = score_live(model, pre, split.where(F.col("split") == "test")).persist()
     try:
-        train = split.where(F.col("split") == "train")
-        model, pre = fit_live_model(train, seed=seed)
-        scored = score_live(model, pre, split.where(F.col("split") == "test")).persist()
         e = _decisions(scored)
         best = evaluation.best_f2_threshold(e).first().asDict()
         auc = evaluation.roc_auc(e).first()["roc_auc"]
         ap = evaluation.average_precision(e).first()["average_precision"]
         counts = train.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_laundering") == 1, 1)).alias("p")).first()
-        scored.unpersist()
     finally:
-        split.unpersist()
+        scored.unpersist()
     baseline = baseline_for(spark, base, promoted_run_id)
     gate = logs.quality_gate(F.lit(best["f2"]), F.lit(best["recall"]),
                              None if baseline is None else baseline["f2"],
@@ -213,3 +214,208 @@ def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_pos
     row = [("completed", best["threshold"], best["precision"], best["recall"], best["f1"], best["f2"], auc, ap,
             int(counts["n"]), int(counts["p"]), accepted)]
     return spark.createDataFrame(row, out_schema)
+
+
+# ---- candidate models -------------------------------------------------------------------
+
+CANDIDATE_FEATURES = OFFLINE_NUMERIC + [f"{c}_code" for c in CATEGORICAL_COLUMNS]
+
+
+def _candidate_inputs(spark: SparkSession, base: str, seed: int):
+    ds = build_training_dataset(spark, base, seed=seed)
+    feats = offline_features(ds).withColumnRenamed("label", "is_laundering").where(F.col("is_laundering").isNotNull())
+    split = materialize(sampling.stratified_split(feats, 0.2, seed), "candidate_split")
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    inner = materialize(sampling.stratified_split(train, 0.15, seed + 1), "candidate_split")
+    fit_part = inner.where(F.col("split") == "train").drop("split")
+    held = inner.where(F.col("split") == "test").drop("split")
+    codes = materialize(label_codes(fit_part), "candidate_codes")
+    enc = [encode_with_label_codes(d, codes).withColumn("label", F.col("is_laundering")) for d in (fit_part, held, test)]
+    return enc
+
+
+def train_candidate_models(spark: SparkSession, base: str, kinds: tuple[str, ...] = tuple(models.MODEL_KINDS),
+                           seed: int = 42) -> DataFrame:
+    """Fit each model kind on the training part, pick its F1 threshold on a held part, and
+    measure it on the test part; the best average precision (first kind on ties) is saved."""
+    fit_part, held, test = [d.persist() for d in _candidate_inputs(spark, base, seed)]
+    grid = evaluation.linspace(0.02, 0.98, 97)
+    rows, fitted = [], {}
+    try:
+        for kind in kinds:
+            model = models.fit(fit_part, CANDIDATE_FEATURES, kind, seed=seed)
+            held_scored = models.score(model, held, CANDIDATE_FEATURES).select(
+                F.col("is_laundering").alias("y"), F.col("probability_1").alias("score"))
+            threshold = evaluation.best_f1_threshold(held_scored, grid, start=-1.0, skip_zero=False).first()["threshold"]
+            scored = models.score(model, test, CANDIDATE_FEATURES).select(
+                F.col("is_laundering").alias("y"), F.col("probability_1").alias("score"),
+                models.decide(F.col("probability_1"), F.lit(threshold)).alias("prediction")).persist()
+            c = evaluation.confusion(scored).first()
+            auc = evaluation.roc_auc(scored).first()["roc_auc"]
+            ap = evaluation.average_precision(scored).first()["average_precision"]
+            rep = evaluation.classification_report(scored).where(F.col("row_label") == "balanced accuracy").first()
+            scored.unpersist()
+            rows.append((kind, float(threshold), c["precision"], c["recall"], c["f1"], auc,
+                         0.0 if ap is None else ap, rep["f1"]))
+            fitted[kind] = (model, threshold)
+    finally:
+        for d in (fit_part, held, test):
+            d.unpersist()
+    best_i = max(range(len(rows)), key=lambda i: (rows[i][6], -i))
+    out = spark.createDataFrame(
+        [r + (i == best_i,) for i, r in enumerate(rows)],
+        "model_kind string, threshold double, precision double, recall double, f1 double, roc_auc double, "
+        "average_precision double, balanced_accuracy double, best boolean")
+    best_kind = rows[best_i][0]
+    path = new_location(spark, "candidate_models")
+    models.save_artifact(spark, fitted[best_kind][0], f"{path}/best", CANDIDATE_FEATURES, best_kind,
+                         fitted[best_kind][1], dict(zip(out.columns[1:8], rows[best_i][1:8])))
+    out.write.parquet(f"{path}/metrics")
+    return spark.read.parquet(f"{path}/metrics")
+
+
+# ---- out-of-fold training ---------------------------------------------------------------
+
+OOF_PARAMS = {"max_iter": 20, "max_depth": 5}
+
+
+def _oof_inputs(spark: SparkSession, base: str, k: int, seed: int) -> DataFrame:
+    labelled = payments(spark, base).where(F.col("is_laundering").isNotNull())
+    folds = materialize(sampling.stratified_folds(labelled, k, seed), "oof_folds")
+    return materialize(fold_features(folds).withColumn("label", F.col("is_laundering")), "oof_features")
+
+
+def oof_training(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Score every labelled row with a model that never saw its fold, choose the F1 threshold
+    on all out-of-fold scores, fit the final model on all rows and save it with the
+    threshold and the mean fold importances."""
+    data = _oof_inputs(spark, base, k, seed).persist()
+    try:
+        parts, imps = [], []
+        for f in range(k):
+            model = models.fit(data.where(F.col("fold") != f), FOLD_FEATURES, "gbt", seed=seed, **OOF_PARAMS)
+            imps.append(models.importances(model, FOLD_FEATURES))
+            scored = models.score(model, data.where(F.col("fold") == f), FOLD_FEATURES)
+            parts.append(scored.select("tx_id", "fold", "is_laundering", F.col("probability_1").alias("oof_probability")))
+        oof = parts[0]
+        for p in parts[1:]:
+            oof = oof.unionByName(p)
+        path = new_location(spark, "oof")
+        oof.write.parquet(f"{path}/scores")
+        oof = spark.read.parquet(f"{path}/scores")
+        grid = evaluation.linspace(0.01, 0.99, 200)
+        threshold = evaluation.best_f1_threshold(
+            oof.select(F.col("is_laundering").alias("y"), F.col("oof_probability").alias("score")), grid).first()[
+            "threshold"]
+        final = models.fit(data, FOLD_FEATURES, "gbt", seed=seed, **OOF_PARAMS)
+        mean_imp = {c: sum(i[c] for i in imps) / len(imps) for c in FOLD_FEATURES}
+        models.save_artifact(spark, final, f"{path}/final_model", FOLD_FEATURES, "gbt", threshold,
+                             extra={"mean_importance": mean_imp})
+    finally:
+        data.unpersist()
+    return oof.select("tx_id", F.col("fold").cast("int"), "oof_probability",
+                      models.decide(F.col("oof_probability"), F.lit(threshold)).alias("oof_prediction"),
+                      F.lit(float(threshold)).alias("threshold"))
+
+
+def oof_final_model_path(spark: SparkSession, base: str, seed: int = 42) -> str:
+    """The feed's final out-of-fold model, fitted once on all labelled rows and reused."""
+    folder = snapshot_folder(spark, "oof_final_model", snapshot_key(base.rstrip("/"), str(seed)))
+
+    def build(path: str) -> None:
+        data = _oof_inputs(spark, base, 5, seed)
+        models.save_artifact(spark, models.fit(data, FOLD_FEATURES, "gbt", seed=seed, **OOF_PARAMS), path,
+                             FOLD_FEATURES, "gbt", None)
+
+    return publish_once(spark, folder, build)
+
+
+# ---- importances ------------------------------------------------------------------------
+
+def _feature_array(features) -> "F.Column":
+    return F.array(*[F.col(c).cast("double") for c in features])
+
+
+def _scenario_scores(model, scenarios: DataFrame) -> DataFrame:
+    """Score rows whose feature vector is given as an array column ``x`` (classifier stage only)."""
+    clf = model.stages[-1]
+    vec = scenarios.withColumn("features", array_to_vector("x"))
+    out = clf.transform(vec)
+    return out.withColumn("p", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability",
+                                                                        "prediction")
+
+
+def permutation_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Average-precision drop when one feature's values are permuted among the evaluation rows.
+
+    Evaluation rows are ranked by a seeded hash; feature j of the row at rank r takes the
+    value of the row at rank (r + s_j) mod n for a seeded shift s_j. All features are
+    scored in one job over a (feature, row) table, and each feature's average precision is
+    an exact running total over its own scores.
+    """
+    model, _, pre, _ = load_risk_model(spark, base)
+    labelled = payments(spark, base).where(F.col("is_laundering").isNotNull())
+    evalset = sampling.stratified_split(labelled, 0.2, seed + 7).where(F.col("split") == "test").drop("split")
+    feats = models.prepare(live_features(evalset, pre), LIVE_FEATURES)
+    ranked = sampling.ranked_by_hash(feats.withColumn("_all", F.lit(1)), "_all", seed).select(
+        (F.col("_rank") - 1).alias("r"), F.col("is_laundering").alias("y"), _feature_array(LIVE_FEATURES).alias("x"))
+    ranked = ranked.persist()
+    try:
+        n = ranked.count()
+        shifts = [1 + (seed * 1_000_003 + j * 7_919) % (n - 1) if n > 1 else 0 for j in range(len(LIVE_FEATURES))]
+        spec = [F.struct(F.lit(j).alias("j"), F.lit(f).alias("feature"), F.lit(s).cast("long").alias("shift"))
+                for j, (f, s) in enumerate(zip(LIVE_FEATURES, shifts))]
+        donors = ranked.select(F.col("r").alias("src"), F.col("x").alias("donor"))
+        # one scenario per (feature, row); each row takes feature j from its donor row
+        scen = ranked.select("*", F.explode(F.array(*spec)).alias("s")).select("r", "y", "x", "s.*")
+        scen = scen.withColumn("src", F.pmod(F.col("r") + F.col("shift"), F.lit(max(n, 1))))
+        scen = scen.join(donors, "src")
+        scen = scen.withColumn("x", F.transform("x", lambda v, i: F.when(i == F.col("j"), F.element_at(
+            "donor", F.col("j") + 1)).otherwise(v)))
+        scored = _scenario_scores(model, scen.select("feature", "y", "x"))
+        base_scored = _scenario_scores(model, ranked.select("y", "x"))
+        base_ap = evaluation.average_precision(base_scored.select("y", F.col("p").alias("score"))).first()[
+            "average_precision"] or 0.0
+        counts = scored.groupBy("feature", F.col("p").alias("value")).agg(
+            F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
+        cum = running_totals(counts, ["feature"], "value", ["pos", "neg"], descending=True)
+        ap = cum.groupBy("feature").agg(
+            (F.sum(F.col("pos") * F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))) / F.sum("pos"))
+            .alias("ap"))
+        names = spark.createDataFrame([(f,) for f in LIVE_FEATURES], "feature string")
+        imp = names.join(ap, "feature", "left").select(
+            "feature", (F.lit(base_ap) - F.coalesce("ap", F.lit(0.0))).alias("importance"))
+        imp = spark.createDataFrame(imp.collect(), imp.schema)
+    finally:
+        ranked.unpersist()
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return imp.withColumn("rank", F.row_number().over(w))
+
+
+def feature_importance_top10(spark: SparkSession, base: str, sample_rows: int = 1000, seed: int = 42) -> DataFrame:
+    """Ten most important features of the final out-of-fold model: mean absolute change in
+    the predicted probability over a random sample of rows when the feature is set to its
+    sample mean (an occlusion contribution), ranked with ties by name."""
+    model, _, _ = models.load_artifact(spark, oof_final_model_path(spark, base, seed))
+    data = fold_features(payments(spark, base)).where(F.col("is_laundering").isNotNull())
+    sample = sampling.smallest_by_hash(data, sample_rows, seed)
+    rows = models.prepare(sample, FOLD_FEATURES).select(_feature_array(FOLD_FEATURES).alias("x")).persist()
+    try:
+        means = rows.select(F.posexplode("x").alias("j", "v")).groupBy("j").agg(F.avg("v").alias("m"))
+        base_p = _scenario_scores(model, rows.withColumn("id", F.monotonically_increasing_id()))
+        base_p = base_p.select("id", "x", F.col("p").alias("p0")).persist()
+        m = {r["j"]: r["m"] for r in means.collect()}
+        spec = [F.struct(F.lit(j).alias("j"), F.lit(f).alias("feature"), F.lit(m.get(j, 0.0)).alias("m"))
+                for j, f in enumerate(FOLD_FEATURES)]
+        # one scenario per (feature, sampled row)
+        scen = base_p.select("*", F.explode(F.array(*spec)).alias("s")).select("id", "x", "p0", "s.*").withColumn(
+            "x", F.transform("x", lambda v, i: F.when(i == F.col("j"), F.col("m")).otherwise(v)))
+        scored = _scenario_scores(model, scen)
+        contrib = scored.groupBy("feature").agg(F.avg(F.abs(F.col("p") - F.col("p0"))).alias("importance"))
+        contrib = spark.createDataFrame(contrib.collect(), contrib.schema)
+        base_p.unpersist()
+    finally:
+        rows.unpersist()
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return contrib.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)

@@ -105,3 +105,11 @@ def ship_package(spark: SparkSession) -> None:
         fs.copyFromLocalFile(True, True, jvm.org.apache.hadoop.fs.Path(local), dst)
     sc.addPyFile(target)
     sc._payguard_shipped = True
+
+
+def materialize(df, kind: str):
+    """Write ``df`` to a fresh folder under the storage root and read it back: cuts the
+    lineage of multi-stage jobs so later stages neither recompute nor re-plan it."""
+    path = new_location(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
