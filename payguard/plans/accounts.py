@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts, encode, history
 from ..schema import CATEGORICAL_COLUMNS, HI_RATE_FILE, LO_RATE_FILE
-from ..sources.feed import payments
+from ..sources.feed import PAYMENTS_SQL, payments
 
 
 def _fit_apply(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -70,3 +70,132 @@ def sender_history(spark: SparkSession, base: str) -> DataFrame:
 
 def receiver_history(spark: SparkSession, base: str) -> DataFrame:
     return history.receiver_history(payments(spark, base)).drop("copy_idx")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+_N = f"WITH n AS ({PAYMENTS_SQL})"
+_FIT = "n.source_file = 'trans_hi.csv'"
+_APPLY = "n.source_file = 'trans_li.csv'"
+
+_SENDER_AGG = """count(*) AS sender_tx_count, sum(amount_paid) AS sender_total_paid,
+  avg(amount_paid) AS sender_mean_paid, stddev_samp(amount_paid) AS sender_std_paid,
+  count(DISTINCT to_account) AS sender_unique_recv"""
+_RECEIVER_AGG = """count(*) AS recv_tx_count, sum(amount_received) AS recv_total_received,
+  avg(amount_received) AS recv_mean_received, count(DISTINCT from_account) AS recv_unique_sender"""
+
+SENDER_STATS_SQL = f"{_N} SELECT from_account, {_SENDER_AGG} FROM n GROUP BY from_account"
+RECEIVER_STATS_SQL = f"{_N} SELECT to_account, {_RECEIVER_AGG} FROM n GROUP BY to_account"
+
+ACCOUNT_STATS_NAMED_SQL = """
+WITH r AS (
+  SELECT from_account AS account, 'sender' AS role, CASE WHEN NOT isnan(amount_paid) THEN amount_paid END AS amount,
+         to_account AS cp FROM transfers
+  UNION ALL
+  SELECT to_account, 'receiver', CASE WHEN NOT isnan(amount_received) THEN amount_received END, from_account
+  FROM transfers)
+SELECT account, role, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS mean_amount,
+       stddev_samp(amount) AS std_amount, count(DISTINCT cp) AS unique_counterparties
+FROM r WHERE account IS NOT NULL GROUP BY account, role"""
+
+ACCOUNT_STAT_DEFAULTS_SQL = f"""{_N},
+s AS (SELECT from_account, {_SENDER_AGG} FROM n GROUP BY from_account),
+r AS (SELECT to_account, {_RECEIVER_AGG} FROM n GROUP BY to_account)
+SELECT * FROM
+ (SELECT coalesce(avg(sender_tx_count), 0) AS sender_tx_count, coalesce(avg(sender_total_paid), 0) AS sender_total_paid,
+         coalesce(avg(sender_mean_paid), 0) AS sender_mean_paid, coalesce(avg(sender_std_paid), 0) AS sender_std_paid,
+         coalesce(avg(sender_unique_recv), 0) AS sender_unique_recv FROM s),
+ (SELECT coalesce(avg(recv_tx_count), 0) AS recv_tx_count, coalesce(avg(recv_total_received), 0) AS recv_total_received,
+         coalesce(avg(recv_mean_received), 0) AS recv_mean_received,
+         coalesce(avg(recv_unique_sender), 0) AS recv_unique_sender FROM r)"""
+
+ACCOUNT_FEATURES_JOINED_SQL = f"""{_N},
+s AS (SELECT from_account, {_SENDER_AGG} FROM n WHERE {_FIT} GROUP BY from_account),
+r AS (SELECT to_account, {_RECEIVER_AGG} FROM n WHERE {_FIT} GROUP BY to_account),
+d AS (SELECT * FROM
+ (SELECT avg(sender_tx_count) AS d_stc, avg(sender_total_paid) AS d_stp, avg(sender_mean_paid) AS d_smp,
+         avg(sender_std_paid) AS d_ssp, avg(sender_unique_recv) AS d_sur FROM s),
+ (SELECT avg(recv_tx_count) AS d_rtc, avg(recv_total_received) AS d_rtr, avg(recv_mean_received) AS d_rmr,
+         avg(recv_unique_sender) AS d_rus FROM r)),
+j AS (
+ SELECT n.tx_id, s.sender_tx_count IS NOT NULL AS s_hit, r.recv_tx_count IS NOT NULL AS r_hit,
+        s.sender_tx_count, s.sender_total_paid, s.sender_mean_paid, s.sender_std_paid, s.sender_unique_recv,
+        r.recv_tx_count, r.recv_total_received, r.recv_mean_received, r.recv_unique_sender, d.*
+ FROM n LEFT JOIN s ON n.from_account IS NOT DISTINCT FROM s.from_account
+        LEFT JOIN r ON n.to_account IS NOT DISTINCT FROM r.to_account
+        CROSS JOIN d
+ WHERE {_APPLY}),
+f AS (
+ SELECT tx_id,
+   CAST(CASE WHEN s_hit THEN sender_tx_count ELSE coalesce(d_stc, 0) END AS DOUBLE) AS sender_tx_count,
+   CASE WHEN s_hit THEN sender_total_paid ELSE coalesce(d_stp, 0) END AS sender_total_paid,
+   CASE WHEN s_hit THEN sender_mean_paid ELSE coalesce(d_smp, 0) END AS sender_mean_paid,
+   coalesce(CASE WHEN s_hit THEN sender_std_paid ELSE coalesce(d_ssp, 0) END, coalesce(d_ssp, 0)) AS sender_std_paid,
+   CAST(CASE WHEN s_hit THEN sender_unique_recv ELSE coalesce(d_sur, 0) END AS DOUBLE) AS sender_unique_recv,
+   CAST(CASE WHEN r_hit THEN recv_tx_count ELSE coalesce(d_rtc, 0) END AS DOUBLE) AS recv_tx_count,
+   CASE WHEN r_hit THEN recv_total_received ELSE coalesce(d_rtr, 0) END AS recv_total_received,
+   CASE WHEN r_hit THEN recv_mean_received ELSE coalesce(d_rmr, 0) END AS recv_mean_received,
+   CAST(CASE WHEN r_hit THEN recv_unique_sender ELSE coalesce(d_rus, 0) END AS DOUBLE) AS recv_unique_sender
+ FROM j)
+SELECT tx_id, sender_tx_count, sender_total_paid, sender_mean_paid, sender_std_paid, sender_unique_recv,
+       sender_unique_recv / (sender_tx_count + 1) AS fanout_ratio,
+       recv_tx_count, recv_total_received, recv_mean_received, recv_unique_sender,
+       recv_unique_sender / (recv_tx_count + 1) AS fanin_ratio
+FROM f"""
+
+_COLUMNS5 = ["payment_format", "receiving_currency", "payment_currency", "from_bank", "to_bank"]
+
+
+def _dictionary_sql(where: str = "TRUE") -> str:
+    parts = []
+    for c in _COLUMNS5:
+        parts.append(f"SELECT '{c}' AS column_name, 'UNK' AS value, 0 AS code")
+        parts.append(f"""SELECT '{c}', value, CAST(row_number() OVER (ORDER BY value) AS INTEGER)
+  FROM (SELECT DISTINCT {c} AS value FROM n WHERE {where} AND {c} IS NOT NULL AND {c} != 'UNK')""")
+    return "\n UNION ALL ".join(parts)
+
+
+def _label_codes_sql(where: str = "TRUE") -> str:
+    return "\n UNION ALL ".join(
+        f"""SELECT '{c}' AS column_name, value, CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT coalesce({c}, 'UNK') AS value FROM n WHERE {where})""" for c in _COLUMNS5)
+
+
+CATEGORY_DICTIONARY_SQL = f"{_N} {_dictionary_sql()}"
+LABEL_CODES_SQL = f"{_N} {_label_codes_sql()}"
+
+CATEGORY_CODES_UNK_SQL = f"""{_N}, d AS ({_dictionary_sql(_FIT)})
+SELECT n.tx_id, """ + ", ".join(
+    f"coalesce((SELECT code FROM d WHERE d.column_name = '{c}' AND d.value = n.{c}), 0) AS {c}_enc"
+    for c in _COLUMNS5) + f" FROM n WHERE {_APPLY}"
+
+APPLY_LABEL_CODES_SQL = f"""{_N}, d AS ({_label_codes_sql(_FIT)})
+SELECT n.tx_id, """ + ", ".join(
+    f"coalesce((SELECT code FROM d WHERE d.column_name = '{c}' AND d.value = coalesce(n.{c}, 'UNK')), -1) AS {c}_code"
+    for c in _COLUMNS5) + f" FROM n WHERE {_APPLY}"
+
+
+def _history_sql(key: str, other: str, amount: str, prefix: str, with_std: bool) -> str:
+    std = (f"coalesce(stddev_pop({amount}) OVER w, 0.0) AS {prefix}_std_paid_prev," if with_std else "")
+    names = {"sender": ("sender_tx_count_prev", "sender_mean_paid_prev", "sender_unique_receivers_prev",
+                        "time_since_prev_sender_tx"),
+             "receiver": ("receiver_tx_count_prev", "receiver_mean_received_prev", "receiver_unique_senders_prev",
+                          "time_since_prev_receiver_tx")}[prefix]
+    return f"""{_N},
+o AS (SELECT *, row_number() OVER (ORDER BY tx_id) AS rid, coalesce({key}, 'UNK') AS k, coalesce({other}, 'UNK') AS c
+      FROM n),
+f AS (SELECT *, CAST(row_number() OVER (PARTITION BY k, c ORDER BY tx_id, rid) = 1 AS INTEGER) AS first_pair,
+             lag(ts) OVER (PARTITION BY k ORDER BY tx_id, rid) AS prev_ts,
+             count(*) OVER (PARTITION BY k ORDER BY tx_id, rid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS cnt
+      FROM o)
+SELECT tx_id, cnt AS {names[0]}, coalesce(avg({amount}) OVER w, 0.0) AS {names[1]}, {std}
+       coalesce(sum(first_pair) OVER w, 0) AS {names[2]},
+       CASE WHEN cnt = 0 OR prev_ts IS NULL OR ts IS NULL THEN 0.0
+            ELSE greatest((epoch_us(ts) - epoch_us(prev_ts)) / 60000000.0, 0.0) END AS {names[3]}
+FROM f
+WINDOW w AS (PARTITION BY k ORDER BY tx_id, rid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+
+SENDER_HISTORY_SQL = _history_sql("from_account", "to_account", "amount_paid", "sender", True)
+RECEIVER_HISTORY_SQL = _history_sql("to_account", "from_account", "amount_received", "receiver", False)

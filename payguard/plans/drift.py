@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -230,18 +232,20 @@ def drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None
     return append_drift_run(spark, report)
 
 
-def append_drift_run(spark: SparkSession, report: DataFrame, log_path: str | None = None) -> DataFrame:
-    """Append the drift-run record of a report to the run log and return that record."""
-    import time as _time
-
-    run_id = int(_time.time() * 1_000_000)
-    row = report.select(
-        F.lit(run_id).alias("run_id"), F.current_timestamp().alias("created_at"),
+def drift_run_record(report: DataFrame, run_id: int) -> DataFrame:
+    """The drift-run log row of a report: status, data-drift score and threshold, details."""
+    return report.select(
+        F.lit(run_id).cast("long").alias("run_id"), F.current_timestamp().alias("created_at"),
         F.lit("combined").alias("drift_type"), "status", F.col("data_drift.score").alias("score"),
         F.col("data_drift.threshold").alias("threshold"),
         F.lit(f"reports/drift/drift_{run_id}.json").alias("report_json"),
         F.lit(f"reports/drift/drift_{run_id}.html").alias("report_html"),
         F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("details_json"))
+
+
+def append_drift_run(spark: SparkSession, report: DataFrame, log_path: str | None = None) -> DataFrame:
+    """Append the drift-run record of a report to the run log and return that record."""
+    run_id = int(time.time() * 1_000_000)
     log_path = log_path or f"{storage_root(spark)}/drift_runs"
-    row.write.mode("append").parquet(log_path)
+    drift_run_record(report, run_id).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id))

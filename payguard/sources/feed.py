@@ -110,3 +110,23 @@ def check_feed_columns(df: DataFrame, expected: int = len(TRANSFERS_SCHEMA.field
     if len(df.columns) != expected:
         raise ValueError(f"expected {expected} feed columns, found {len(df.columns)}")
     return df
+
+
+# Reference SQL (DuckDB) for the normalised payments: the body of a ``WITH n AS (...)`` CTE
+# over the ``transfers`` table, used by the SQL checks of the queries built on payments.
+_TS = r"'^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2})$'"
+PAYMENTS_SQL = f"""
+SELECT tx_id, source_file,
+  CASE WHEN regexp_matches(ts_text, {_TS}) THEN try(make_timestamp(
+    CAST(regexp_extract(ts_text, {_TS}, 1) AS BIGINT), CAST(regexp_extract(ts_text, {_TS}, 2) AS BIGINT),
+    CAST(regexp_extract(ts_text, {_TS}, 3) AS BIGINT), CAST(regexp_extract(ts_text, {_TS}, 4) AS BIGINT),
+    CAST(regexp_extract(ts_text, {_TS}, 5) AS BIGINT), 0)) END AS ts,
+  from_bank, from_account, to_bank, to_account,
+  CASE WHEN amount_received IS NULL OR isnan(amount_received) THEN 0.0 ELSE amount_received END AS amount_received,
+  receiving_currency,
+  CASE WHEN amount_paid IS NULL OR isnan(amount_paid) THEN 0.0 ELSE amount_paid END AS amount_paid,
+  payment_currency, payment_format, is_laundering
+FROM transfers
+"""
+
+INGEST_TRANSFERS_SQL = f"WITH n AS ({PAYMENTS_SQL}) SELECT * FROM n"
