@@ -49,6 +49,27 @@ def _feature_frame(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, feature_pos int")
 
 
+def ordered_sum(terms: Column) -> Column:
+    """Sum of an array of doubles in a fixed order: numpy's pairwise order for up to 15
+    values (eight running partial sums, then the rest in turn), else left to right.
+    Fixed-order sums make equal term lists give bit-identical results, so ties stay ties."""
+    def at(i: int) -> Column:
+        return F.element_at(terms, i + 1)
+
+    seq = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+    pair = ((at(0) + at(1)) + (at(2) + at(3))) + ((at(4) + at(5)) + (at(6) + at(7)))
+    rest = F.aggregate(F.slice(terms, 9, 16), pair, lambda acc, x: acc + x)
+    n = F.size(terms)
+    return F.when(n < 8, seq).when(n < 16, rest).otherwise(seq)
+
+
+def _sum_in_order(order: str, term: Column, pairwise: bool) -> Column:
+    """Aggregate expression: the terms of a group summed in ``order``."""
+    items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"), term.alias("v"))))
+    values = F.transform(items, lambda x: x["v"])
+    return ordered_sum(values) if pairwise else F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def _lerp(a: Column, b: Column, t: Column) -> Column:
     """numpy's linear interpolation, including its switch of form at t >= 0.5."""
     diff = b - a
@@ -103,7 +124,8 @@ def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Se
     a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
     per_bin = per_bin.where((F.col("n_e") >= 2) & (F.col("n_a") >= 2)).withColumn(
         "term", (a_share - e_share) * F.log(a_share / e_share))
-    psi = per_bin.groupBy("feature").agg(F.sum("term").alias("psi"))
+    # at most ten bins per feature, summed in bin order
+    psi = per_bin.groupBy("feature").agg(_sum_in_order("bin", F.col("term"), pairwise=True).alias("psi"))
     feats = _feature_frame(long_df, features)
     return (feats.join(psi, "feature", "left")
             .select("feature", "feature_pos", F.coalesce("psi", F.lit(0.0)).alias("psi")))
@@ -130,7 +152,9 @@ def categorical_psi_from_long(long_df: DataFrame, features: Sequence[str]) -> Da
     counts = counts.join(F.broadcast(sizes), "feature")
     e_share = F.greatest(F.coalesce(F.try_divide(F.col("e"), F.col("n_e")), F.lit(0.0)), F.lit(SHARE_FLOOR))
     a_share = F.greatest(F.coalesce(F.try_divide(F.col("a"), F.col("n_a")), F.lit(0.0)), F.lit(SHARE_FLOOR))
-    psi = counts.groupBy("feature").agg(F.sum((a_share - e_share) * F.log(a_share / e_share)).alias("psi"))
+    # one term per category of the feature, summed in category order
+    psi = counts.groupBy("feature").agg(
+        _sum_in_order("value", (a_share - e_share) * F.log(a_share / e_share), pairwise=False).alias("psi"))
     feats = _feature_frame(long_df, features)
     return feats.join(psi, "feature", "left").select("feature", "feature_pos",
                                                      F.coalesce("psi", F.lit(0.0)).alias("psi"))
@@ -222,5 +246,5 @@ def psi_by_group(reference_long: DataFrame, current_long: DataFrame, group: str,
     a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
     ok = (F.coalesce(F.col("n_e"), F.lit(0)) >= 2) & (F.coalesce(F.col("n_a"), F.lit(0)) >= 2)
     terms = cells.withColumn("term", F.when(ok, (a_share - e_share) * F.log(a_share / e_share)).otherwise(F.lit(0.0)))
-    psi = terms.groupBy(group, "feature").agg(F.sum("term").alias("psi"))
+    psi = terms.groupBy(group, "feature").agg(_sum_in_order("bin", F.col("term"), pairwise=True).alias("psi"))
     return frame.join(psi, [group, "feature"], "left").select(group, "feature", F.coalesce("psi", F.lit(0.0)).alias("psi"))

@@ -14,8 +14,8 @@ from ..operators.features import with_row_features
 from ..operators.frames import one_row_join
 from ..operators.sampling import first_lines
 from ..session import new_location, storage_root
-from ..schema import DRIFT_CATEGORICAL, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
-from ..sources.feed import payments
+from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
+from ..sources.feed import PAYMENTS_SQL, payments
 from .sampling import reference_snapshot
 
 
@@ -249,3 +249,129 @@ def append_drift_run(spark: SparkSession, report: DataFrame, log_path: str | Non
     log_path = log_path or f"{storage_root(spark)}/drift_runs"
     drift_run_record(report, run_id).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+_ROW_FEATURES = """
+  CAST(coalesce(hour(ts), 0) AS DOUBLE) AS hour, CAST(coalesce(isodow(ts) - 1, 0) AS DOUBLE) AS day_of_week,
+  CAST(coalesce(day(ts), 1) AS DOUBLE) AS day_of_month,
+  CAST(coalesce(isodow(ts) - 1, 0) >= 5 AS DOUBLE) AS is_weekend,
+  CAST(coalesce(hour(ts), 0) < 6 OR coalesce(hour(ts), 0) >= 22 AS DOUBLE) AS is_night,
+  CASE WHEN amount_paid > 0 THEN amount_received / (amount_paid + 1e-9) ELSE CAST(1 AS DOUBLE) END AS amount_ratio,
+  amount_received - amount_paid AS amount_diff,
+  ln(1 + greatest(amount_paid, 0.0)) AS log_amount_paid, ln(1 + greatest(amount_received, 0.0)) AS log_amount_recv,
+  CAST(amount_paid % 1000 = 0 AS DOUBLE) AS is_round_amount,
+  CAST(coalesce(CAST(receiving_currency != payment_currency AS INTEGER), 1) AS DOUBLE) AS currency_mismatch,
+  CAST(coalesce(CAST(from_bank = to_bank AS INTEGER), 0) AS DOUBLE) AS same_bank,
+  CAST(coalesce(CAST(from_account = to_account AS INTEGER), 0) AS DOUBLE) AS self_transfer"""
+
+_SIDES = f"""WITH n AS ({PAYMENTS_SQL}),
+sides AS (SELECT *, CASE WHEN source_file = 'trans_hi.csv' THEN 0 ELSE 1 END AS side, {_ROW_FEATURES}
+          FROM n WHERE source_file IN ('trans_hi.csv', 'trans_li.csv'))"""
+
+
+def _long_numeric_sql(features) -> str:
+    return "num AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, side FROM sides "
+        f"WHERE {f} IS NOT NULL AND NOT isnan({f})" for f in features) + ")"
+
+
+def _long_categorical_sql(features) -> str:
+    return "cat AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, coalesce({f}, 'UNK') AS value, side FROM sides" for f in features) + ")"
+
+
+_NUMERIC_PSI_BODY = """
+ref AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS idx,
+               count(*) OVER (PARTITION BY feature) AS n FROM num WHERE side = 0),
+qs AS (SELECT CAST(i AS DOUBLE) * CAST(0.1 AS DOUBLE) AS q FROM range(1, 10) r(i)),
+pos AS (SELECT DISTINCT feature, n, q, (n * q + (1 + q * -1)) - 1 AS v FROM ref, qs),
+ends AS (SELECT feature, q, v, CASE WHEN v >= n - 1 THEN n - 1 ELSE CAST(floor(v) AS BIGINT) END AS lo,
+                CASE WHEN v >= n - 1 THEN n - 1 ELSE least(CAST(floor(v) AS BIGINT) + 1, n - 1) END AS hi,
+                v - floor(v) AS t FROM pos),
+edge AS (SELECT ends.feature, ends.q, a.value AS a, b.value AS b, t FROM ends
+         JOIN ref a ON a.feature = ends.feature AND a.idx = ends.lo
+         JOIN ref b ON b.feature = ends.feature AND b.idx = ends.hi),
+edges AS (SELECT DISTINCT feature, CASE WHEN t >= 0.5 THEN b - (b - a) * (1 - t) ELSE a + (b - a) * t END AS e
+          FROM edge),
+binned AS (SELECT num.feature, num.side, (SELECT count(*) FROM edges WHERE edges.feature = num.feature
+                                          AND edges.e <= num.value) AS bin FROM num),
+sizes AS (SELECT feature, count(*) FILTER (WHERE side = 0) AS n_e, count(*) FILTER (WHERE side = 1) AS n_a
+          FROM num GROUP BY feature),
+per_bin AS (SELECT feature, bin, count(*) FILTER (WHERE side = 0) AS e, count(*) FILTER (WHERE side = 1) AS a
+            FROM binned GROUP BY feature, bin),
+terms AS (SELECT p.feature, greatest(e / n_e, 1e-6) AS es, greatest(a / n_a, 1e-6) AS as_
+          FROM per_bin p JOIN sizes s USING (feature) WHERE n_e >= 2 AND n_a >= 2),
+psi AS (SELECT feature, sum((as_ - es) * ln(as_ / es)) AS psi FROM terms GROUP BY feature)"""
+
+_KS_BODY = """
+kc AS (SELECT feature, value, count(*) FILTER (WHERE side = 0) AS e, count(*) FILTER (WHERE side = 1) AS a
+       FROM num GROUP BY feature, value),
+kcum AS (SELECT feature, value, sum(e) OVER (PARTITION BY feature ORDER BY value) AS ce,
+                sum(a) OVER (PARTITION BY feature ORDER BY value) AS ca,
+                sum(e) OVER (PARTITION BY feature) AS ne, sum(a) OVER (PARTITION BY feature) AS na FROM kc),
+ks AS (SELECT feature, max(abs(ce / ne - ca / na)) AS ks FROM kcum WHERE ne > 0 AND na > 0 GROUP BY feature)"""
+
+_CAT_BODY = """
+cc AS (SELECT feature, value, count(*) FILTER (WHERE side = 0) AS e, count(*) FILTER (WHERE side = 1) AS a
+       FROM cat GROUP BY feature, value),
+ct AS (SELECT feature, sum(e) AS ne, sum(a) AS na FROM cc GROUP BY feature),
+cpsi AS (SELECT feature, sum((greatest(coalesce(a / nullif(na, 0), 0), 1e-6) - greatest(coalesce(e / nullif(ne, 0), 0),
+                1e-6)) * ln(greatest(coalesce(a / nullif(na, 0), 0), 1e-6) / greatest(coalesce(e / nullif(ne, 0), 0),
+                1e-6))) AS psi
+         FROM cc JOIN ct USING (feature) GROUP BY feature)"""
+
+
+def _features_values(features) -> str:
+    return "feats AS (SELECT * FROM (VALUES " + ", ".join(f"('{f}', {i})" for i, f in enumerate(features)) + \
+        ") v(feature, feature_pos))"
+
+
+NUMERIC_PSI_SQL = f"""{_SIDES}, {_long_numeric_sql(DRIFT_NUMERIC)}, {_NUMERIC_PSI_BODY}, {_features_values(DRIFT_NUMERIC)}
+SELECT feature, coalesce(psi, 0.0) AS psi FROM feats LEFT JOIN psi USING (feature)"""
+
+KS_STATISTIC_SQL = f"""{_SIDES}, {_long_numeric_sql(DRIFT_NUMERIC)}, {_KS_BODY}, {_features_values(DRIFT_NUMERIC)}
+SELECT feature, coalesce(ks, 0.0) AS ks FROM feats LEFT JOIN ks USING (feature)"""
+
+CATEGORICAL_PSI_SQL = f"""{_SIDES}, {_long_categorical_sql(DRIFT_CATEGORICAL)}, {_CAT_BODY},
+{_features_values(DRIFT_CATEGORICAL)}
+SELECT feature, coalesce(psi, 0.0) AS psi FROM feats LEFT JOIN cpsi USING (feature)"""
+
+_ALL_FEATURES = list(DRIFT_NUMERIC) + list(DRIFT_CATEGORICAL) + list(DRIFT_ENGINEERED)
+_TABLE = f"""{_SIDES}, {_long_numeric_sql(list(DRIFT_NUMERIC) + list(DRIFT_ENGINEERED))}, {_NUMERIC_PSI_BODY},
+{_KS_BODY}, {_long_categorical_sql(DRIFT_CATEGORICAL)}, {_CAT_BODY}, {_features_values(_ALL_FEATURES)},
+tbl AS (
+  SELECT feats.feature, feature_pos,
+         CASE WHEN feature_pos < 2 THEN 'numeric' WHEN feature_pos < 7 THEN 'categorical' ELSE 'model_feature' END
+           AS kind,
+         CASE WHEN feature_pos BETWEEN 2 AND 6 THEN coalesce(cpsi.psi, 0.0) ELSE coalesce(psi.psi, 0.0) END AS psi,
+         CASE WHEN feature_pos BETWEEN 2 AND 6 THEN NULL ELSE coalesce(ks.ks, 0.0) END AS ks
+  FROM feats LEFT JOIN psi USING (feature) LEFT JOIN ks USING (feature) LEFT JOIN cpsi USING (feature))"""
+
+DRIFT_FEATURE_TABLE_SQL = f"""{_TABLE}
+SELECT feature, kind, psi, ks,
+       CASE WHEN psi >= 0.2 THEN 'high' WHEN psi >= 0.1 THEN 'moderate' ELSE 'none' END AS band FROM tbl"""
+
+DATA_DRIFT_SCORE_SQL = f"""{_TABLE},
+top AS (SELECT * FROM tbl ORDER BY round(psi, 12) DESC, feature_pos ASC LIMIT 1)
+SELECT coalesce(psi, 0.0) AS score, CAST(0.2 AS DOUBLE) AS threshold,
+       CASE WHEN coalesce(psi, 0.0) >= 0.2 THEN 'drift' ELSE 'ok' END AS status, feature AS top_feature
+FROM (SELECT 1) one LEFT JOIN top ON TRUE"""
+
+DRIFT_METRICS_RANKED_SQL = f"""{_TABLE}
+SELECT CAST(row_number() OVER (ORDER BY round(psi, 12) DESC, feature ASC) AS INTEGER) AS position, feature, kind,
+       psi, ks
+FROM tbl"""
+
+TARGET_DRIFT_SQL = f"""{_SIDES},
+r AS (SELECT count(is_laundering) FILTER (WHERE side = 1) AS labelled_rows,
+             avg(CAST(is_laundering AS DOUBLE)) FILTER (WHERE side = 0) AS reference_rate,
+             avg(CAST(is_laundering AS DOUBLE)) FILTER (WHERE side = 1) AS current_rate FROM sides)
+SELECT CASE WHEN labelled_rows < 21 THEN 'not_enough_labels'
+            WHEN abs(current_rate - reference_rate) >= 0.02 THEN 'drift' ELSE 'ok' END AS status,
+       CASE WHEN labelled_rows >= 21 THEN abs(current_rate - reference_rate) END AS score,
+       CASE WHEN labelled_rows >= 21 THEN reference_rate END AS reference_rate,
+       CASE WHEN labelled_rows >= 21 THEN current_rate END AS current_rate,
+       CAST(0.02 AS DOUBLE) AS threshold, labelled_rows
+FROM r"""

@@ -177,3 +177,241 @@ def concept_drift(spark: SparkSession, base: str, baseline_f1: float | None = No
         *[F.when(enough, F.col(c)).alias(c) for c in ("precision", "recall", "f1", "roc_auc")],
         F.when(enough, base_f1).alias("baseline_f1"), F.when(enough, score).alias("score"),
         F.when(enough, F.lit(threshold)).alias("threshold"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+_MERGED = """WITH v AS (
+  SELECT * FROM label_feedback WHERE label IN (0, 1) AND prediction_id IN (SELECT prediction_id FROM prediction_log)),
+l AS (SELECT prediction_id, label, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY prediction_id ORDER BY received_at DESC, feedback_id DESC) AS rn FROM v)
+  WHERE rn = 1),
+m AS (SELECT p.prediction_id, p.created_at, p.payload_json, p.probability, p.predicted_class, p.anomaly_flag,
+             CASE WHEN l.label IS NOT NULL THEN l.label ELSE p.actual_label END AS actual_label,
+             l.received_at AS labelled_at
+      FROM prediction_log p LEFT JOIN l USING (prediction_id)),
+recent AS (SELECT prediction_id, payload_json, predicted_class, probability, actual_label AS label FROM m
+           ORDER BY created_at DESC, prediction_id DESC LIMIT 1000),
+e AS (SELECT actual_label AS y, predicted_class AS prediction, probability AS score FROM m
+      WHERE actual_label IS NOT NULL)"""
+
+LOG_LABELS_MERGED_SQL = f"""{_MERGED}
+SELECT prediction_id, created_at, probability, predicted_class, actual_label, labelled_at FROM m"""
+
+RECENT_DRIFT_PAYLOADS_SQL = f"{_MERGED} SELECT prediction_id, payload_json, label FROM recent"
+
+DRIFT_RUN_GATE_SQL = f"""{_MERGED}
+SELECT count(*) AS current_rows, count(label) AS labelled_rows,
+       CASE WHEN count(*) >= 30 THEN 'ready' ELSE 'not_enough_data' END AS data_status,
+       CASE WHEN count(*) >= 30 AND count(label) >= 21 THEN 'ready' ELSE 'not_enough_labels' END AS label_status
+FROM recent"""
+
+LABELLING_STATUS_SQL = f"""{_MERGED}
+SELECT count(*) AS total, count(label) AS labelled, count(*) - count(label) AS unlabelled, 21 AS required,
+       greatest(21 - count(label), 0) AS remaining, count(label) >= 21 AS ready FROM recent"""
+
+LATEST_PREDICTIONS_SQL = f"""{_MERGED}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC, prediction_id DESC) AS INTEGER) AS position,
+         prediction_id, created_at, probability, predicted_class, actual_label FROM m)
+WHERE position <= 100"""
+
+LATEST_DRIFT_RUNS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at DESC, run_id DESC) AS INTEGER) AS position,
+         run_id, created_at, status, score, threshold FROM drift_log)
+WHERE position <= 50"""
+
+
+def _json_double(path: str) -> str:
+    return (f"CASE WHEN json_valid(details_json) THEN TRY_CAST(json_extract_string(details_json, '{path}') "
+            f"AS DOUBLE) END")
+
+
+def _json_text(path: str) -> str:
+    return f"CASE WHEN json_valid(details_json) THEN json_extract_string(details_json, '{path}') END"
+
+
+DRIFT_HISTORY_CHART_SQL = f"""
+WITH top AS (SELECT * FROM drift_log ORDER BY created_at DESC, run_id DESC LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY created_at, run_id) AS INTEGER) AS position, run_id, created_at,
+       {_json_double('$.data_drift.score')} AS psi, {_json_double('$.target_drift.score')} AS target,
+       {_json_double('$.concept_drift.score')} AS concept
+FROM top"""
+
+LATEST_DRIFT_SCORES_SQL = f"""
+WITH last AS (SELECT (SELECT details_json FROM drift_log ORDER BY created_at DESC, run_id DESC LIMIT 1)
+                     AS details_json)
+SELECT 'Data Drift' AS name, coalesce({_json_double('$.data_drift.score')}, 0.0) AS score,
+       coalesce({_json_double('$.data_drift.threshold')}, 0.2) AS threshold FROM last
+UNION ALL SELECT 'Target Drift', coalesce({_json_double('$.target_drift.score')}, 0.0),
+       coalesce({_json_double('$.target_drift.threshold')}, 0.02) FROM last
+UNION ALL SELECT 'Concept Drift', coalesce({_json_double('$.concept_drift.score')}, 0.0),
+       coalesce({_json_double('$.concept_drift.threshold')}, 0.05) FROM last"""
+
+FIND_DRIFT_RUN_SQL = """
+WITH top AS (SELECT * FROM drift_log ORDER BY created_at DESC, run_id DESC LIMIT 200)
+SELECT run_id, created_at, status, score, report_html FROM top
+WHERE run_id = (SELECT run_id FROM drift_log ORDER BY created_at DESC, run_id DESC LIMIT 1)"""
+
+DRIFT_LOG_EXPANDED_SQL = f"""
+SELECT run_id, {_json_text('$.source')} AS source,
+       TRY_CAST({_json_text('$.rows.reference')} AS BIGINT) AS rows_reference,
+       TRY_CAST({_json_text('$.rows.current')} AS BIGINT) AS rows_current,
+       {_json_text('$.data_drift.status')} AS data_status, {_json_double('$.data_drift.score')} AS data_score,
+       {_json_text('$.target_drift.status')} AS target_status, {_json_double('$.target_drift.score')} AS target_score,
+       {_json_text('$.concept_drift.status')} AS concept_status,
+       {_json_double('$.concept_drift.score')} AS concept_score
+FROM drift_log"""
+
+_FOLD = """WITH once AS (
+  SELECT job_id, event_time, status, finished_at, run_ref, error, metrics_json, min(event_id) AS event_id
+  FROM job_events GROUP BY ALL),
+fold AS (
+  SELECT job_id, first(event_time ORDER BY event_id) AS created_at, first(status ORDER BY event_id DESC) AS status,
+         first(finished_at ORDER BY event_id DESC) FILTER (WHERE finished_at IS NOT NULL) AS finished_at,
+         first(run_ref ORDER BY event_id DESC) FILTER (WHERE run_ref IS NOT NULL) AS run_ref,
+         first(error ORDER BY event_id DESC) AS error,
+         first(metrics_json ORDER BY event_id DESC) FILTER (WHERE metrics_json IS NOT NULL) AS metrics_json
+  FROM once GROUP BY job_id)"""
+
+JOB_STATUS_FOLD_SQL = f"{_FOLD} SELECT * FROM fold"
+
+QUALITY_GATE_SQL = f"""{_FOLD}
+SELECT job_id, coalesce(TRY_CAST(json_extract_string(metrics_json, '$.f2') AS DOUBLE), 0.0) AS f2,
+       coalesce(TRY_CAST(json_extract_string(metrics_json, '$.recall') AS DOUBLE), 0.0) AS recall,
+       TRUE AS accepted
+FROM fold WHERE status = 'completed'"""
+
+DASHBOARD_COUNTERS_SQL = f"""{_FOLD},
+d AS (SELECT (SELECT count(*) FROM drift_log) AS runs,
+             (SELECT CASE WHEN score IS NOT NULL AND NOT isnan(score) AND score >= coalesce(threshold, 0.2)
+                          THEN 'drift' ELSE 'ok' END
+              FROM drift_log ORDER BY created_at DESC, run_id DESC LIMIT 1) AS last_status),
+j AS (SELECT (SELECT status FROM fold ORDER BY created_at DESC, job_id DESC LIMIT 1) AS job_status)
+SELECT (SELECT count(*) FROM prediction_log) AS total_predictions,
+       (SELECT count(*) FROM prediction_log WHERE anomaly_flag = 1) AS anomalies,
+       CASE WHEN runs = 0 THEN 'unknown' ELSE last_status END AS drift_status,
+       CAST(CASE WHEN runs = 0 THEN 0 WHEN last_status = 'ok' THEN 1 WHEN last_status = 'drift' THEN 2 ELSE 0 END
+            AS INTEGER) AS drift_code,
+       job_status,
+       CAST(CASE job_status WHEN 'queued' THEN 1 WHEN 'running' THEN 2 WHEN 'completed' THEN 3 WHEN 'failed' THEN 4
+            ELSE 0 END AS INTEGER) AS job_code
+FROM d, j"""
+
+PREDICTION_SUMMARY_SQL = """
+SELECT count(*) AS n_predictions, count(*) FILTER (WHERE predicted_class = 0) AS n_class_0,
+       count(*) FILTER (WHERE predicted_class = 1) AS n_class_1,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE anomaly_flag = 1) / count(*) ELSE 0.0 END AS anomaly_rate,
+       avg(probability) AS mean_probability
+FROM prediction_log"""
+
+STATUS_CODE_TOTALS_SQL = """
+SELECT method, path, status, count(*) AS n_requests, count(*) / (SELECT count(*) FROM api_requests) AS share,
+       avg(latency_seconds) AS mean_latency
+FROM api_requests GROUP BY method, path, status"""
+
+_COUNTS = """c AS (SELECT count(*) FILTER (WHERE prediction = 1 AND y = 1) AS tp,
+             count(*) FILTER (WHERE prediction = 1 AND y = 0) AS fp,
+             count(*) FILTER (WHERE prediction = 0 AND y = 1) AS fn,
+             count(*) FILTER (WHERE prediction = 0 AND y = 0) AS tn FROM e),
+pr AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c)"""
+
+CLASSIFICATION_METRICS_SQL = f"""{_MERGED}, {_COUNTS}
+SELECT tp, fp, fn, tn, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+       CASE WHEN 4 * precision + recall = 0 THEN 0.0 ELSE 5 * precision * recall / (4 * precision + recall) END AS f2
+FROM pr"""
+
+ROC_AUC_SQL = f"""{_MERGED},
+g AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM e GROUP BY score),
+w AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS below FROM g),
+t AS (SELECT count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y = 0) AS n_neg FROM e)
+SELECT n_pos, n_neg, CASE WHEN n_pos = 0 OR n_neg = 0 THEN 0.0
+       ELSE (SELECT sum(pos * (below + 0.5 * neg)) FROM w) / (n_pos * n_neg) END AS roc_auc
+FROM t"""
+
+AVERAGE_PRECISION_SQL = f"""{_MERGED},
+g AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM e GROUP BY score),
+w AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tp, sum(neg) OVER (ORDER BY score DESC) AS fp FROM g)
+SELECT CASE WHEN sum(pos) > 0 THEN sum(pos * tp / (tp + fp)) / sum(pos) END AS average_precision FROM w"""
+
+CLASSIFICATION_REPORT_SQL = f"""{_MERGED}, {_COUNTS},
+k AS (SELECT *, tp + fp + fn + tn AS n, tp + fn AS s1, tn + fp AS s0,
+             CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+             CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0 FROM pr),
+f AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+             CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+      FROM k)
+SELECT '0' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', precision, recall, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END, n FROM f
+UNION ALL SELECT 'macro avg', (p0 + precision) / 2, (r0 + recall) / 2, (f0 + f1) / 2, n FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN n = 0 THEN 0.0 ELSE (p0 * s0 + precision * s1) / n END,
+       CASE WHEN n = 0 THEN 0.0 ELSE (r0 * s0 + recall * s1) / n END,
+       CASE WHEN n = 0 THEN 0.0 ELSE (f0 * s0 + f1 * s1) / n END, n FROM f
+UNION ALL SELECT 'balanced accuracy', NULL, NULL, (r0 + recall) / 2, n FROM f"""
+
+
+def _grid_sql(lo: float, hi: float, n: int) -> str:
+    """Thresholds spaced as numpy's linspace builds them: i * step + lo, the last exactly hi."""
+    return (f"grid AS (SELECT i, CASE WHEN i = {n - 1} THEN CAST({hi!r} AS DOUBLE) ELSE "
+            f"CAST(i AS DOUBLE) * ((CAST({hi!r} AS DOUBLE) - CAST({lo!r} AS DOUBLE)) / {n - 1}) "
+            f"+ CAST({lo!r} AS DOUBLE) END AS t FROM range({n}) r(i))")
+
+
+def _sweep_sql(lo: float, hi: float, n: int) -> str:
+    return f"""{_MERGED}, {_grid_sql(lo, hi, n)},
+s AS (SELECT t, count(*) FILTER (WHERE e.score >= t AND y = 1) AS tp, count(*) FILTER (WHERE e.score >= t AND y = 0)
+             AS fp, count(*) FILTER (WHERE y = 1) AS npos
+      FROM grid LEFT JOIN e ON TRUE GROUP BY t),
+m2 AS (SELECT t, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+              CASE WHEN npos = 0 THEN 0.0 ELSE tp / npos END AS recall FROM s)"""
+
+
+THRESHOLD_SWEEP_F2_SQL = f"""{_sweep_sql(0.001, 0.999, 400)},
+f AS (SELECT t, precision, recall,
+             CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+             CASE WHEN 4 * precision + recall = 0 THEN 0.0 ELSE 5 * precision * recall / (4 * precision + recall)
+             END AS f2
+      FROM m2 WHERE NOT (precision < 0.001 AND recall < 1)),
+b AS (SELECT * FROM f ORDER BY f2 DESC, recall DESC, precision DESC, t ASC LIMIT 1)
+SELECT CASE WHEN ok THEN t ELSE 0.5 END AS threshold, CASE WHEN ok THEN precision ELSE 0.0 END AS precision,
+       CASE WHEN ok THEN recall ELSE 0.0 END AS recall, CASE WHEN ok THEN f1 ELSE 0.0 END AS f1,
+       CASE WHEN ok THEN f2 ELSE 0.0 END AS f2
+FROM (SELECT 1) one LEFT JOIN (SELECT *, (f2 > 0 OR recall > 0 OR precision > 0) AS ok FROM b) ON TRUE"""
+
+THRESHOLD_SWEEP_F1_200_SQL = f"""{_sweep_sql(0.01, 0.99, 200)},
+f AS (SELECT t, 2 * precision * recall / (precision + recall) AS f1 FROM m2 WHERE precision + recall != 0),
+b AS (SELECT * FROM f ORDER BY f1 DESC, t ASC LIMIT 1)
+SELECT CASE WHEN f1 > 0 THEN t ELSE 0.5 END AS threshold, CASE WHEN f1 > 0 THEN f1 ELSE 0.0 END AS f1
+FROM (SELECT 1) one LEFT JOIN b ON TRUE"""
+
+THRESHOLD_SWEEP_F1_97_SQL = f"""{_sweep_sql(0.02, 0.98, 97)},
+f AS (SELECT t, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END
+             AS f1 FROM m2),
+b AS (SELECT * FROM f ORDER BY f1 DESC, t ASC LIMIT 1)
+SELECT t AS threshold, f1 FROM b"""
+
+CONCEPT_DRIFT_SQL = f"""{_MERGED},
+e2 AS (SELECT label AS y, predicted_class AS prediction, probability AS score FROM recent WHERE label IS NOT NULL),
+c AS (SELECT count(*) FILTER (WHERE prediction = 1 AND y = 1) AS tp, count(*) FILTER (WHERE prediction = 1 AND y = 0)
+             AS fp, count(*) FILTER (WHERE prediction = 0 AND y = 1) AS fn, count(*) AS n,
+             count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y = 0) AS n_neg FROM e2),
+pr AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+              CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM c),
+g AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg FROM e2 GROUP BY score),
+w AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS below FROM g),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END
+             AS f1,
+             CASE WHEN n_pos = 0 OR n_neg = 0 THEN NULL
+                  ELSE (SELECT sum(pos * (below + 0.5 * neg)) FROM w) / (n_pos * n_neg) END AS auc FROM pr)
+SELECT CASE WHEN n < 21 THEN 'not_enough_labels' ELSE 'ok' END AS status,
+       CASE WHEN n >= 21 THEN precision END AS precision, CASE WHEN n >= 21 THEN recall END AS recall,
+       CASE WHEN n >= 21 THEN f1 END AS f1, CASE WHEN n >= 21 THEN auc END AS roc_auc,
+       CASE WHEN n >= 21 THEN f1 END AS baseline_f1, CASE WHEN n >= 21 THEN CAST(0 AS DOUBLE) END AS score,
+       CASE WHEN n >= 21 THEN CAST(0.05 AS DOUBLE) END AS threshold
+FROM f"""
