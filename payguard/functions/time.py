@@ -10,10 +10,13 @@ FEED_TIME_PATTERN = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 
 
 def parse_feed_time(text: Column) -> Column:
-    """``yyyy/M/d H:m`` text as a UTC timestamp; any other text, or an impossible date, gives null."""
-    part = [F.regexp_extract(text, FEED_TIME_PATTERN, i).cast("int") for i in range(1, 6)]
-    stamp = F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], F.lit(0), F.lit("UTC"))
-    return F.when(text.rlike(FEED_TIME_PATTERN), stamp)
+    """``yyyy/M/d H:m`` text (one- or two-digit parts) as a UTC timestamp; any other text,
+    or an impossible date or hour, gives null.
+
+    The text is read with an explicit +0000 offset, so the result is the same instant
+    whatever the session time zone, and a strict formatter rejects other shapes.
+    """
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy/M/d H:m Z"))
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -15,18 +15,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Up to this many ordered rows per part are summed by one window task; more are cut into ranges.
+ROWS_PER_RANGE = 2_000_000
+
+
 def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                   ranges: int = 64, descending: bool = False, accuracy: int = 10_000) -> DataFrame:
+                   ranges: int | None = None, descending: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Add ``<c>_cum``: the sum of ``c`` over rows of the same part whose ``order_col`` is at
     or before this row's (ties share one value, as in a RANGE frame).
 
     ``part_cols`` must have a small, bounded number of distinct values (features, classes,
     days): one row of range edges and ``ranges`` rows of range totals per part are broadcast.
     ``order_col`` must be numeric (double or integral) and non-null.
+
+    ``ranges`` fixes the number of ranges per part; by default it follows the size of the
+    largest part (one range, a single window, when it holds at most ROWS_PER_RANGE rows).
     """
     part_cols = list(part_cols)
     key = -F.col(order_col) if descending else F.col(order_col)
     src = df.withColumn("_okey", key)
+    if ranges is None:
+        sizes = src.groupBy(*part_cols).count() if part_cols else src.groupBy().count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        ranges = max(1, -(-int(largest) // ROWS_PER_RANGE))
+    if ranges == 1:
+        whole = (Window.partitionBy(*part_cols).orderBy("_okey")
+                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        return src.select(*df.columns, *[F.sum(c).over(whole).alias(f"{c}_cum") for c in sum_cols])
     probs = [i / ranges for i in range(1, ranges)]
     grouped = src.groupBy(*part_cols) if part_cols else src.groupBy()
     edges = grouped.agg(F.percentile_approx("_okey", probs, accuracy).alias("_edges"))

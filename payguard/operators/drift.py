@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, UNKNOWN
+from ..session import materialize
 from .cumulative import running_totals
 
 # Decile probabilities, as numpy's linspace(0, 1, 11)[1:-1] produces them (i * 0.1).
@@ -108,10 +109,22 @@ def exact_quantile_edges(counts: DataFrame, probs: Sequence[float] = DECILES) ->
     return ends.select("feature", "q", _lerp(F.col("a"), F.col("b"), F.col("t")).alias("edge"))
 
 
+def side_counts(long_df: DataFrame, cut_lineage: bool = True) -> DataFrame:
+    """(feature, value, e, a) counts, written once under the storage root when
+    ``cut_lineage``: quantiles, PSI and KS all read this table several times, and a
+    written table is scanned cheaply instead of re-running the feed scan for every use."""
+    counts = _side_counts(long_df)
+    return materialize(counts, "drift_counts") if cut_lineage else counts
+
+
 def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Sequence[float] = DECILES) -> DataFrame:
     """PSI per numeric feature: reference decile edges, value equal to an edge goes right,
     shares floored at 1e-6 without renormalising; fewer than 2 values on a side gives 0."""
-    counts = _side_counts(long_df)
+    return numeric_psi_from_counts(side_counts(long_df), features, probs)
+
+
+def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
+                            probs: Sequence[float] = DECILES) -> DataFrame:
     edges = (exact_quantile_edges(counts, probs).groupBy("feature")
              .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
@@ -126,7 +139,7 @@ def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Se
         "term", (a_share - e_share) * F.log(a_share / e_share))
     # at most ten bins per feature, summed in bin order
     psi = per_bin.groupBy("feature").agg(_sum_in_order("bin", F.col("term"), pairwise=True).alias("psi"))
-    feats = _feature_frame(long_df, features)
+    feats = _feature_frame(counts, features)
     return (feats.join(psi, "feature", "left")
             .select("feature", "feature_pos", F.coalesce("psi", F.lit(0.0)).alias("psi")))
 
@@ -134,20 +147,23 @@ def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Se
 def ks_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Two-sample KS distance per feature: the largest gap between the right-continuous
     empirical CDFs over every value present on either side; 0 when a side is empty."""
-    counts = _side_counts(long_df)
+    return ks_from_counts(side_counts(long_df), features)
+
+
+def ks_from_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
     cum = running_totals(counts, ["feature"], "value", ["e", "a"])
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     cum = cum.join(F.broadcast(sizes), "feature")
     gap = F.abs(F.col("e_cum") / F.col("n_e") - F.col("a_cum") / F.col("n_a"))
     ks = (cum.where((F.col("n_e") > 0) & (F.col("n_a") > 0))
           .groupBy("feature").agg(F.max(gap).alias("ks")))
-    feats = _feature_frame(long_df, features)
+    feats = _feature_frame(counts, features)
     return feats.join(ks, "feature", "left").select("feature", "feature_pos", F.coalesce("ks", F.lit(0.0)).alias("ks"))
 
 
 def categorical_psi_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
     """PSI per categorical feature over the union of categories; shares over all rows of a side."""
-    counts = _side_counts(long_df)
+    counts = side_counts(long_df)
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     counts = counts.join(F.broadcast(sizes), "feature")
     e_share = F.greatest(F.coalesce(F.try_divide(F.col("e"), F.col("n_e")), F.lit(0.0)), F.lit(SHARE_FLOOR))
@@ -171,9 +187,9 @@ def drift_feature_table(sides: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC
     """Per-feature drift table (feature, kind, psi, ks, band, feature_pos) for a frame that
     already holds the raw and engineered feature columns and a ``side`` column."""
     numeric_like = list(numeric) + list(engineered)
-    nlong = long_numeric(sides, numeric_like)
-    psi = numeric_psi_from_long(nlong, numeric_like)
-    ks = ks_from_long(nlong, numeric_like).drop("feature_pos")
+    counts = side_counts(long_numeric(sides, numeric_like))
+    psi = numeric_psi_from_counts(counts, numeric_like)
+    ks = ks_from_counts(counts, numeric_like).drop("feature_pos")
     num = psi.join(ks, "feature")
     kinds = F.when(F.col("feature").isin(*numeric), F.lit("numeric")).otherwise(F.lit("model_feature"))
     num = num.select("feature", kinds.alias("kind"), "psi", "ks",

@@ -65,3 +65,14 @@ def reference_snapshot(spark: SparkSession, base: str, rows: int = REFERENCE_ROW
     """The first ``rows`` feed lines, normalised, written once per feed and reused afterwards."""
     folder = snapshot_folder(spark, "reference", snapshot_key(base.rstrip("/"), str(rows)))
     return write_once(spark, folder, lambda: sampling.first_lines(payments(spark, base), rows).select(*PAYMENT_COLUMNS))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ---------------
+
+CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE is_laundering = 1) AS n_pos, count(*) FILTER (WHERE is_laundering = 0) AS n_neg
+           FROM transfers)
+SELECT n_pos, n_neg, CASE WHEN n_pos > 0 THEN n_neg / n_pos END AS scale_pos_weight,
+       CASE WHEN n_pos > 0 THEN (n_pos + n_neg) / (2 * n_pos) END AS weight_pos,
+       CASE WHEN n_neg > 0 THEN (n_pos + n_neg) / (2 * n_neg) END AS weight_neg
+FROM c"""
