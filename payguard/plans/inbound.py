@@ -27,3 +27,9 @@ def strict_record_check(spark: SparkSession, base: str) -> DataFrame:
 def normalize_inbound_records(spark: SparkSession, base: str) -> DataFrame:
     checked = validate_records(read_table(spark, base, "inbound_records"))
     return normalize_records(checked.where(F.col("valid")))
+
+
+def rejected_inbound_records(spark: SparkSession, base: str) -> DataFrame:
+    """Requests that fail validation, with the reason and the original body (the quarantine)."""
+    checked = validate_records(read_table(spark, base, "inbound_records"))
+    return checked.where(~F.col("valid")).select("record_id", "received_at", "body", "reason")

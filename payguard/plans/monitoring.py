@@ -415,3 +415,12 @@ SELECT CASE WHEN n < 21 THEN 'not_enough_labels' ELSE 'ok' END AS status,
        CASE WHEN n >= 21 THEN f1 END AS baseline_f1, CASE WHEN n >= 21 THEN CAST(0 AS DOUBLE) END AS score,
        CASE WHEN n >= 21 THEN CAST(0.05 AS DOUBLE) END AS threshold
 FROM f"""
+
+
+def unknown_label_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Late labels naming predictions that are not in the log: reported, never applied."""
+    return logs.unknown_feedback(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"))
+
+
+UNKNOWN_LABEL_FEEDBACK_SQL = """
+SELECT * FROM label_feedback WHERE prediction_id NOT IN (SELECT prediction_id FROM prediction_log)"""
