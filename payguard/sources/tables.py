@@ -12,11 +12,26 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _has_parts(spark: SparkSession, base: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}*.parquet")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference); fail clearly when absent."""
-    path = table_path(base, name)
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"no input table found at {path}")
+    """Read one table with its declared schema (no inference).
+
+    The table is ``<base>/<name>.parquet`` (a file or a folder of part files) or, as
+    delivered files accumulate, the files ``<base>/<name>*.parquet``. Fails clearly when
+    neither exists.
+    """
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    path = table_path(base, name)
+    if path_exists(spark, path):
+        return reader.parquet(path)
+    if _has_parts(spark, base, name):
+        return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(base)
+    raise FileNotFoundError(f"no input table found at {path}")
