@@ -31,10 +31,13 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
     """One row per column: Spark type name, missing count (null, or NaN for doubles) and
     distinct count with all missing values together counted as one value.
 
-    All columns are profiled in one aggregation pass. The exact mode counts distinct values
-    per column (Spark expands that into one shuffle keyed by column and value); the
-    approximate mode uses HyperLogLog++ sketches with relative error ``rsd``.
+    The exact mode profiles all columns in one aggregation pass (Spark expands the distinct
+    counts into one shuffle keyed by column and value). The approximate mode unpivots to
+    (column, value text) and keeps one HyperLogLog++ sketch per column, relative error
+    ``rsd``: memory per column is fixed whatever the table size.
     """
+    if approx:
+        return _column_profile_sketch(df, rsd)
     aggs = []
     for f in df.schema.fields:
         miss = _is_missing(df, f.name)
@@ -47,8 +50,28 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
                      (F.col(f"d_{f.name}") + F.when(F.col(f"m_{f.name}") > 0, 1).otherwise(0)).cast("long")
                      .alias("n_distinct"))
             for f in df.schema.fields]
-    out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-    return out.withColumnRenamed("n_distinct", "n_distinct_est") if approx else out
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def _value_text(df: DataFrame, name: str):
+    """A column's value as text for distinct counting; -0.0 reads as 0.0, as Spark groups doubles."""
+    c = F.col(name)
+    if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
+def _column_profile_sketch(df: DataFrame, rsd: float) -> DataFrame:
+    items = [F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
+                      F.lit(f.dataType.simpleString()).alias("data_type"),
+                      _is_missing(df, f.name).alias("missing"), _value_text(df, f.name).alias("v"))
+             for i, f in enumerate(df.schema.fields)]
+    long_df = df.select(F.explode(F.array(*items)).alias("kv")).select("kv.*")
+    agg = long_df.groupBy("pos", "column_name", "data_type").agg(
+        F.sum(F.col("missing").cast("long")).alias("n_missing"),
+        F.approx_count_distinct(F.when(~F.col("missing"), F.col("v")), rsd).alias("d"))
+    return agg.select("column_name", "data_type", "n_missing",
+                      (F.col("d") + F.when(F.col("n_missing") > 0, 1).otherwise(0)).cast("long").alias("n_distinct_est"))
 
 
 def class_balance(df: DataFrame, label: str = "is_laundering") -> DataFrame:
