@@ -1,10 +1,12 @@
 """Seeded sampling, splits and folds with exact per-class counts.
 
-Every item (a row; copies of a line are separate items) gets a 64-bit xxhash of
-(seed, tx_id, copy index). Random choices are "the items with the smallest hashes", which
-repeats for the same seed and needs no driver-side state. Exact per-class ranks come
-from distributed running totals over the hash order; small fixed-size samples pre-filter
-by a hash threshold and then take an ordered limit bounded by the sample size.
+Random choices are "the items with the smallest seeded 64-bit xxhash", which repeats for
+the same seed and needs no driver-side state. Splits and folds give every item (a row;
+copies of a line are separate items) a hash of (seed, tx_id, copy index) and exact
+per-class ranks from distributed running totals over the hash order. Fixed-size samples
+hash (seed, tx_id), pre-filter by a hash threshold and take an ordered limit bounded by
+the sample size; copies of a line are identical, so ties among them cannot change the
+chosen multiset.
 """
 
 from __future__ import annotations
@@ -89,17 +91,20 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = "is
 
 def smallest_by_hash(df: DataFrame, m: int, seed: int, key: str = "tx_id", n_items: int | None = None,
                      slack: float = 1.1) -> DataFrame:
-    """The ``m`` items with the smallest hashes (all items when fewer).
+    """The ``m`` items with the smallest hashes of (seed, line id), ties by line id (all
+    items when fewer). Copies of a line are identical rows, so which copies fill a tie
+    does not change the chosen multiset.
 
     Items are first filtered by a hash threshold that keeps about ``slack * m`` of them;
-    when that keeps enough, the ordered limit runs over that bounded set, else over all.
+    when that keeps enough, the ordered limit (bounded by ``m``) runs over that set, else
+    over all items.
     """
-    items = with_copy_index(df, key).withColumn("_h", item_hash(seed, key))
+    items = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key)))
     if m <= 0:
-        return items.limit(0).drop("_h", "copy_idx")
+        return items.limit(0).drop("_h")
     n = n_items if n_items is not None else items.count()
     if m >= n:
-        return items.drop("_h", "copy_idx")
+        return items.drop("_h")
     q = min(1.0, (m * slack + 1000) / n)
     cut = int(-(2 ** 63) + q * HASH_SPAN) if q < 1.0 else None
     chosen = items
@@ -107,7 +112,7 @@ def smallest_by_hash(df: DataFrame, m: int, seed: int, key: str = "tx_id", n_ite
         pre = items.where(F.col("_h") < F.lit(cut))
         if pre.count() >= m:
             chosen = pre
-    return chosen.orderBy("_h").limit(m).drop("_h", "copy_idx")
+    return chosen.orderBy("_h", key).limit(m).drop("_h")
 
 
 def stratified_sample(df: DataFrame, n: int, seed: int = 42, label: str = "is_laundering",
