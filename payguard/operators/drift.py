@@ -77,14 +77,16 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t)
 
 
-def exact_quantile_edges(counts: DataFrame, probs: Sequence[float] = DECILES) -> DataFrame:
+def exact_quantile_edges(counts: DataFrame, probs: Sequence[float] = DECILES,
+                         cum: DataFrame | None = None) -> DataFrame:
     """Linear-interpolated quantiles of the reference side of ``counts`` (feature, value, e).
 
     Returns (feature, q, edge). The virtual index follows numpy's ``linear`` method,
-    n*q + (1 - q) - 1, and the values around it are found by rank from running totals.
+    n*q + (1 - q) - 1, and the values around it are found by rank from running totals
+    (``cum``: counts with ``e_cum``, when already computed; values with e = 0 never match).
     """
     ref = counts.where(F.col("e") > 0).select("feature", "value", "e")
-    ranked = running_totals(ref, ["feature"], "value", ["e"])
+    ranked = cum if cum is not None else running_totals(ref, ["feature"], "value", ["e"])
     sizes = ref.groupBy("feature").agg(F.sum("e").alias("n"))
     q = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
     targets = sizes.select("feature", "n", q)
@@ -124,8 +126,8 @@ def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Se
 
 
 def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
-                            probs: Sequence[float] = DECILES) -> DataFrame:
-    edges = (exact_quantile_edges(counts, probs).groupBy("feature")
+                            probs: Sequence[float] = DECILES, cum: DataFrame | None = None) -> DataFrame:
+    edges = (exact_quantile_edges(counts, probs, cum).groupBy("feature")
              .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     # one row of at most nine edges per feature
@@ -150,8 +152,8 @@ def ks_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
     return ks_from_counts(side_counts(long_df), features)
 
 
-def ks_from_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    cum = running_totals(counts, ["feature"], "value", ["e", "a"])
+def ks_from_counts(counts: DataFrame, features: Sequence[str], cum: DataFrame | None = None) -> DataFrame:
+    cum = cum if cum is not None else running_totals(counts, ["feature"], "value", ["e", "a"])
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     cum = cum.join(F.broadcast(sizes), "feature")
     gap = F.abs(F.col("e_cum") / F.col("n_e") - F.col("a_cum") / F.col("n_a"))
@@ -188,8 +190,10 @@ def drift_feature_table(sides: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC
     already holds the raw and engineered feature columns and a ``side`` column."""
     numeric_like = list(numeric) + list(engineered)
     counts = side_counts(long_numeric(sides, numeric_like))
-    psi = numeric_psi_from_counts(counts, numeric_like)
-    ks = ks_from_counts(counts, numeric_like).drop("feature_pos")
+    # one running total over both sides serves the reference quantiles and the KS gaps
+    cum = running_totals(counts, ["feature"], "value", ["e", "a"])
+    psi = numeric_psi_from_counts(counts, numeric_like, cum=cum)
+    ks = ks_from_counts(counts, numeric_like, cum=cum).drop("feature_pos")
     num = psi.join(ks, "feature")
     kinds = F.when(F.col("feature").isin(*numeric), F.lit("numeric")).otherwise(F.lit("model_feature"))
     num = num.select("feature", kinds.alias("kind"), "psi", "ks",
