@@ -191,9 +191,16 @@ def drift_document(reference: DataFrame, current: DataFrame, labelled: DataFrame
 
 
 def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: int = 30,
-                 fallback_rows: int = 50_000) -> tuple[DataFrame, DataFrame, str]:
-    """Current rows for a check: the latest logged predictions when there are at least
-    ``min_rows`` of them, else the first lines of the last delivery file."""
+                 fallback_rows: int = 50_000, current: DataFrame | None = None,
+                 current_path: str | None = None) -> tuple[DataFrame, DataFrame, str]:
+    """Current rows for a check: an explicit batch of payments or a payments table path when
+    given (an empty batch counts as absent), else the latest logged predictions when there
+    are at least ``min_rows`` of them, else the first lines of the last delivery file."""
+    empty = spark.createDataFrame([], "y int, prediction int, score double")
+    if current is not None and not current.isEmpty():
+        return current, empty, "request_batch"
+    if current_path is not None:
+        return spark.read.parquet(current_path), empty, "path"
     from ..operators import logs
     from ..sources.tables import read_table
 
@@ -207,13 +214,13 @@ def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: in
             F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
         return current.drop("label", "predicted_class", "probability", "prediction_id"), labelled, "recent_predictions"
     current = first_file_lines(spark, base, LO_RATE_FILE, fallback_rows)
-    empty = spark.createDataFrame([], "y int, prediction int, score double")
     return current, empty, "dataset"
 
 
-def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
+def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | None = None,
+                          current: DataFrame | None = None, current_path: str | None = None) -> DataFrame:
     """The nested report of one drift check, also written as a JSON document."""
-    current, labelled, source = drift_inputs(spark, base)
+    current, labelled, source = drift_inputs(spark, base, current=current, current_path=current_path)
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -226,9 +233,10 @@ def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | N
     return spark.read.schema(doc.schema).json(path)
 
 
-def drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
+def drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None,
+                current: DataFrame | None = None, current_path: str | None = None) -> DataFrame:
     """Run one drift check, write its report and append its row to the drift-run log."""
-    report = drift_report_document(spark, base, baseline_f1)
+    report = drift_report_document(spark, base, baseline_f1, current, current_path)
     return append_drift_run(spark, report)
 
 

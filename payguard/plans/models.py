@@ -312,6 +312,9 @@ def oof_training(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
         mean_imp = {c: sum(i[c] for i in imps) / len(imps) for c in FOLD_FEATURES}
         models.save_artifact(spark, final, f"{path}/final_model", FOLD_FEATURES, "gbt", threshold,
                              extra={"mean_importance": mean_imp})
+        (spark.createDataFrame(sorted(mean_imp.items(), key=lambda kv: (-kv[1], kv[0])),
+                               "feature string, importance double")
+         .coalesce(1).write.option("header", True).csv(f"{path}/feature_importance"))
     finally:
         data.unpersist()
     return oof.select("tx_id", F.col("fold").cast("int"), "oof_probability",
@@ -346,9 +349,12 @@ def _scenario_scores(model, scenarios: DataFrame) -> DataFrame:
                                                                         "prediction")
 
 
-def permutation_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+def permutation_importance(spark: SparkSession, base: str, seed: int = 42, eval_rows: int = 200_000) -> DataFrame:
     """Average-precision drop when one feature's values are permuted among the evaluation rows.
 
+    The evaluation rows are a stratified sample of the labelled payments (at most
+    ``eval_rows``, all of them when fewer).
+
     Evaluation rows are ranked by a seeded hash; feature j of the row at rank r takes the
     value of the row at rank (r + s_j) mod n for a seeded shift s_j. All features are
     scored in one job over a (feature, row) table, and each feature's average precision is
@@ -356,7 +362,9 @@ def permutation_importance(spark: SparkSession, base: str, seed: int = 42) -> Da
     """
     model, _, pre, _ = load_risk_model(spark, base)
     labelled = payments(spark, base).where(F.col("is_laundering").isNotNull())
-    evalset = sampling.stratified_split(labelled, 0.2, seed + 7).where(F.col("split") == "test").drop("split")
+    # the evaluation set: a label-stratified sample of at most ``eval_rows`` labelled rows
+    # (every feature rescores it, so its size is bounded, not the feed's)
+    evalset = sampling.stratified_sample(labelled, eval_rows, seed + 7)
     feats = models.prepare(live_features(evalset, pre), LIVE_FEATURES)
     ranked = sampling.ranked_by_hash(feats.withColumn("_all", F.lit(1)), "_all", seed).select(
         (F.col("_rank") - 1).alias("r"), F.col("is_laundering").alias("y"), _feature_array(LIVE_FEATURES).alias("x"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.amounts import clean_amount
+from ..operators.sampling import first_lines
 from ..functions.time import parse_feed_time
 from ..schema import FEED_CSV_COLUMNS, PAYMENT_COLUMNS, TRANSFERS_SCHEMA
 from ..session import path_exists
@@ -130,3 +131,11 @@ FROM transfers
 """
 
 INGEST_TRANSFERS_SQL = f"WITH n AS ({PAYMENTS_SQL}) SELECT * FROM n"
+
+
+def load_feed(spark: SparkSession, paths: Sequence[str], nrows: int | None = None,
+              clean_amounts: bool = True) -> DataFrame:
+    """Delivered CSV files as payments; with ``nrows`` only the first lines over the files
+    in file order (each file's lines in order), however many files that spans."""
+    rows = normalize_payments(read_feed_csv(spark, paths), clean_amounts)
+    return first_lines(rows, nrows) if nrows is not None else rows

@@ -44,6 +44,15 @@ def experiment_runs(lines: DataFrame) -> DataFrame:
                       F.col("params").cast("map<string,string>").alias("params"), "run_name")
 
 
+def latest_runs(runs: DataFrame, lines: DataFrame, limit: int = 100) -> DataFrame:
+    """The ``limit`` runs with the latest metric timestamps over all experiments."""
+    epoch = F.split(F.col("line"), r"\s+").getItem(0).try_cast("long")
+    last = (lines.where(F.col("file_path").startswith("metrics/"))
+            .groupBy("experiment_id", "run_id").agg(F.max(epoch).alias("last_ms")))
+    return runs.join(last, ["experiment_id", "run_id"], "left").orderBy(
+        F.col("last_ms").desc_nulls_last(), F.col("run_id")).limit(limit)
+
+
 def _metric(m: str):
     return F.try_element_at(F.col("metrics"), F.lit(m))
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from payguard.sources.feed import check_feed_columns, normalize_payments, read_feed_csv
+from payguard.sources.feed import check_feed_columns, load_feed, normalize_payments, read_feed_csv
 
 # made-up delivery files in the feed's CSV layout (two "Account" headers)
 HEADER = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,Amount Paid," \
@@ -35,3 +35,12 @@ def test_reads_files_by_position_and_skips_missing(spark, tmp_path):
 def test_fails_without_any_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed_csv(spark, [str(tmp_path / "none.csv")])
+
+
+def test_row_cap_spans_files_in_order(spark, tmp_path):
+    a, b = tmp_path / "trans_a.csv", tmp_path / "trans_b.csv"
+    a.write_text(FILE_A)
+    b.write_text(FILE_B)
+    assert sorted(r.from_account for r in load_feed(spark, [str(a), str(b)], nrows=2).collect()) == ["A1", "A1"]
+    assert sorted(r.from_account for r in load_feed(spark, [str(b), str(a)], nrows=2).collect()) == ["A1", "B1"]
+    assert load_feed(spark, [str(a), str(b)]).count() == 3
