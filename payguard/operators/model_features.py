@@ -21,6 +21,7 @@ from ..functions.flags import match_flag_columns
 from ..functions.time import time_feature_columns
 from ..schema import CATEGORICAL_COLUMNS, UNKNOWN
 from . import accounts, encode, history
+from ..session import materialize
 from .sampling import with_copy_index
 
 TIME_FEATURES = ["hour", "day_of_week", "day_of_month", "is_weekend", "is_night"]
@@ -61,9 +62,16 @@ class Preprocessor:
     dictionary: DataFrame
 
     @classmethod
-    def fit(cls, payments: DataFrame) -> "Preprocessor":
+    def fit(cls, payments: DataFrame, store: bool = True) -> "Preprocessor":
+        """Fit on payments; with ``store`` the fitted tables are written once under the storage
+        root (as a fitted model is saved), so every later join reads them instead of
+        recomputing the statistics from the payments."""
         s, r = accounts.sender_stats(payments), accounts.receiver_stats(payments)
-        return cls(s, r, accounts.account_stat_defaults(s, r), encode.category_dictionary(payments))
+        pre = cls(s, r, accounts.account_stat_defaults(s, r), encode.category_dictionary(payments))
+        if not store:
+            return pre
+        return cls(*[materialize(t, "preprocessor") for t in (pre.senders, pre.receivers, pre.defaults,
+                                                               pre.dictionary)])
 
     def save(self, path: str) -> None:
         for name in ("senders", "receivers", "defaults", "dictionary"):

@@ -17,6 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .cumulative import running_totals
 
 HASH_SPAN = 2.0 ** 64
@@ -57,6 +58,8 @@ def ranked_by_hash(df: DataFrame, label: str, seed: int, key: str = "tx_id") ->
     """
     items = with_copy_index(df, key).withColumn("_h", item_hash(seed, key))
     items = items.withColumn("_part", F.coalesce(F.col(label).cast("string"), F.lit("null")))
+    # hashed items feed both the rank totals and the join back: write them once
+    items = materialize(items, "ranked_items")
     counts = items.groupBy("_part", "_h").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_totals(counts, ["_part"], "_h", ["_c"])
     out = items.join(ranked, ["_part", "_h"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts, encode, history
 from ..schema import CATEGORICAL_COLUMNS, HI_RATE_FILE, LO_RATE_FILE
+from ..session import materialize
 from ..sources.feed import PAYMENTS_SQL, payments
 
 
@@ -50,7 +51,7 @@ def category_dictionary(spark: SparkSession, base: str) -> DataFrame:
 
 def category_codes_unk(spark: SparkSession, base: str) -> DataFrame:
     fit, apply = _fit_apply(spark, base)
-    out = encode.encode_with_dictionary(apply, encode.category_dictionary(fit))
+    out = encode.encode_with_dictionary(apply, materialize(encode.category_dictionary(fit), "dictionary"))
     return out.select("tx_id", *[f"{c}_enc" for c in CATEGORICAL_COLUMNS])
 
 
@@ -60,7 +61,7 @@ def label_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_label_codes(spark: SparkSession, base: str) -> DataFrame:
     fit, apply = _fit_apply(spark, base)
-    out = encode.encode_with_label_codes(apply, encode.label_codes(fit))
+    out = encode.encode_with_label_codes(apply, materialize(encode.label_codes(fit), "label_codes"))
     return out.select("tx_id", *[f"{c}_code" for c in CATEGORICAL_COLUMNS])
 
 

@@ -24,12 +24,13 @@ def imbalanced_sample(spark: SparkSession, base: str, max_rows: int = 300_000, m
 
 
 def stratified_split(spark: SparkSession, base: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    return sampling.stratified_split(_labelled(spark, base), test_fraction, seed).select(
-        "tx_id", "is_laundering", "split")
+    items = _labelled(spark, base).select("tx_id", "is_laundering")
+    return sampling.stratified_split(items, test_fraction, seed).select("tx_id", "is_laundering", "split")
 
 
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
-    return sampling.stratified_folds(_labelled(spark, base), k, seed).select("tx_id", "is_laundering", "fold")
+    items = _labelled(spark, base).select("tx_id", "is_laundering")
+    return sampling.stratified_folds(items, k, seed).select("tx_id", "is_laundering", "fold")
 
 
 def stratified_sample_cap(spark: SparkSession, base: str, n: int = 200_000, seed: int = 42) -> DataFrame:
