@@ -31,26 +31,14 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
     """One row per column: Spark type name, missing count (null, or NaN for doubles) and
     distinct count with all missing values together counted as one value.
 
-    The exact mode profiles all columns in one aggregation pass (Spark expands the distinct
-    counts into one shuffle keyed by column and value). The approximate mode unpivots to
-    (column, value text) and keeps one HyperLogLog++ sketch per column, relative error
-    ``rsd``: memory per column is fixed whatever the table size.
+    Both modes unpivot to (column, value text). The exact mode counts distinct pairs,
+    deduplicated map-side before one shuffle; the approximate mode keeps one HyperLogLog++
+    sketch per column, relative error ``rsd``, so its memory per column is fixed whatever
+    the table size.
     """
     if approx:
         return _column_profile_sketch(df, rsd)
-    aggs = []
-    for f in df.schema.fields:
-        miss = _is_missing(df, f.name)
-        kept = F.when(~miss, F.col(f.name))
-        distinct = (F.approx_count_distinct(kept, rsd) if approx else F.countDistinct(kept))
-        aggs += [F.sum(miss.cast("long")).alias(f"m_{f.name}"), distinct.alias(f"d_{f.name}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.coalesce(F.col(f"m_{f.name}"), F.lit(0)).cast("long").alias("n_missing"),
-                     (F.col(f"d_{f.name}") + F.when(F.col(f"m_{f.name}") > 0, 1).otherwise(0)).cast("long")
-                     .alias("n_distinct"))
-            for f in df.schema.fields]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return _column_profile_exact(df)
 
 
 def _value_text(df: DataFrame, name: str):
@@ -61,6 +49,27 @@ def _value_text(df: DataFrame, name: str):
     return c.cast("string")
 
 
+def _profile_items(df: DataFrame) -> DataFrame:
+    """(pos, column_name, data_type, missing, v): one row per cell, the value as text."""
+    items = [F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
+                      F.lit(f.dataType.simpleString()).alias("data_type"),
+                      _is_missing(df, f.name).alias("missing"), _value_text(df, f.name).alias("v"))
+             for i, f in enumerate(df.schema.fields)]
+    return df.select(F.explode(F.array(*items)).alias("kv")).select("kv.*")
+
+
+def _column_profile_exact(df: DataFrame) -> DataFrame:
+    """Distinct (column, value) pairs, deduplicated map-side, then counted per column."""
+    cells = _profile_items(df)
+    per_value = cells.groupBy("pos", "column_name", "data_type", F.when(~F.col("missing"), F.col("v")).alias("v")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    out = per_value.groupBy("pos", "column_name", "data_type").agg(
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
+        F.count("v").alias("d"))
+    return out.select("column_name", "data_type", F.col("n_missing").cast("long"),
+                      (F.col("d") + F.when(F.col("n_missing") > 0, 1).otherwise(0)).cast("long").alias("n_distinct"))
+
+
 def _column_profile_sketch(df: DataFrame, rsd: float) -> DataFrame:
     items = [F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
                       F.lit(f.dataType.simpleString()).alias("data_type"),
