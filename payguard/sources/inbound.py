@@ -1,4 +1,4 @@
-"""Raw scoring requests: JSON validation, the strict record contract, and normalisation.
+"""Raw scoring requests: JSON validation, the strict batch-API record rules, and normalisation.
 
 Bodies are parsed once into Spark's VARIANT type (``try_parse_json``), so validation,
 type checks and field access are native expressions with no Python in the path.
