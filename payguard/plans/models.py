@@ -378,7 +378,8 @@ def permutation_importance(spark: SparkSession, base: str, seed: int = 42, eval_
         # one scenario per (feature, row); each row takes feature j from its donor row
         scen = ranked.select("*", F.explode(F.array(*spec)).alias("s")).select("r", "y", "x", "s.*")
         scen = scen.withColumn("src", F.pmod(F.col("r") + F.col("shift"), F.lit(max(n, 1))))
-        scen = scen.join(donors, "src")
+        # donor rows grow with the evaluation set: a shuffle join, never a broadcast
+        scen = scen.join(donors.hint("shuffle_hash"), "src")
         scen = scen.withColumn("x", F.transform("x", lambda v, i: F.when(i == F.col("j"), F.element_at(
             "donor", F.col("j") + 1)).otherwise(v)))
         scored = _scenario_scores(model, scen.select("feature", "y", "x"))
