@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts, encode, history
+from ..operators.frames import one_row_join
 from ..schema import CATEGORICAL_COLUMNS, HI_RATE_FILE, LO_RATE_FILE
 from ..session import materialize
 from ..sources.feed import PAYMENTS_SQL, payments
@@ -200,3 +201,23 @@ WINDOW w AS (PARTITION BY k ORDER BY tx_id, rid ROWS BETWEEN UNBOUNDED PRECEDING
 
 SENDER_HISTORY_SQL = _history_sql("from_account", "to_account", "amount_paid", "sender", True)
 RECEIVER_HISTORY_SQL = _history_sql("to_account", "from_account", "amount_received", "receiver", False)
+
+
+def hot_accounts(spark: SparkSession, base: str, min_share: float = 0.01) -> DataFrame:
+    """Accounts holding at least ``min_share`` of the sender rows or of the receiver rows:
+    the hub accounts whose history is split into segments and whose joins adaptive
+    execution splits. One row per (role, account), null accounts as 'UNK'."""
+    p = payments(spark, base)
+    roles = F.array(F.struct(F.lit("sender").alias("role"), F.coalesce("from_account", F.lit("UNK")).alias("account")),
+                    F.struct(F.lit("receiver").alias("role"), F.coalesce("to_account", F.lit("UNK")).alias("account")))
+    counts = p.select(F.explode(roles).alias("r")).groupBy("r.role", "r.account").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = p.agg(F.count(F.lit(1)).alias("_all"))
+    out = one_row_join(counts, total).withColumn("share", F.col("n_rows") / F.col("_all"))
+    return out.where(F.col("share") >= min_share).select("role", "account", "n_rows", "share")
+
+
+HOT_ACCOUNTS_SQL = f"""{_N},
+r AS (SELECT 'sender' AS role, coalesce(from_account, 'UNK') AS account FROM n
+      UNION ALL SELECT 'receiver', coalesce(to_account, 'UNK') FROM n)
+SELECT role, account, count(*) AS n_rows, count(*) / (SELECT count(*) FROM n) AS share
+FROM r GROUP BY role, account HAVING count(*) / (SELECT count(*) FROM n) >= 0.01"""

@@ -419,7 +419,8 @@ FROM f"""
 
 def unknown_label_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Late labels naming predictions that are not in the log: reported, never applied."""
-    return logs.unknown_feedback(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"))
+    feedback = read_table(spark, base, "label_feedback")
+    return logs.unknown_feedback(read_table(spark, base, "prediction_log"), feedback).select(*feedback.columns)
 
 
 UNKNOWN_LABEL_FEEDBACK_SQL = """

@@ -31,6 +31,7 @@ CASES = [
     (accounts.apply_label_codes, accounts.APPLY_LABEL_CODES_SQL),
     (accounts.sender_history, accounts.SENDER_HISTORY_SQL),
     (accounts.receiver_history, accounts.RECEIVER_HISTORY_SQL),
+    (accounts.hot_accounts, accounts.HOT_ACCOUNTS_SQL),
 ]
 
 

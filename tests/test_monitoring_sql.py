@@ -30,6 +30,7 @@ CASES = [
     (m.threshold_sweep_f1_200, m.THRESHOLD_SWEEP_F1_200_SQL),
     (m.threshold_sweep_f1_97, m.THRESHOLD_SWEEP_F1_97_SQL),
     (m.concept_drift, m.CONCEPT_DRIFT_SQL),
+    (m.unknown_label_feedback, m.UNKNOWN_LABEL_FEEDBACK_SQL),
 ]
 
 
