@@ -10,7 +10,7 @@ from ..operators import profile
 from ..operators.features import with_amount_features, with_match_flags, with_time_features
 from ..session import new_location
 from ..schema import TRANSFERS_SCHEMA
-from ..sources.feed import INGEST_TRANSFERS_SQL, PAYMENTS_SQL, normalize_payments, payments, read_transfers, write_payments
+from ..sources.feed import INGEST_TRANSFERS_SQL, PAYMENTS_SQL, payments, read_transfers, write_payments
 
 
 def ingest_transfers(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions.time import parse_any_time
 from ..operators import evaluation, logs, models, sampling
 from ..operators.cumulative import running_totals
 from ..operators.encode import encode_with_label_codes, label_codes
-from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_CATEGORICAL, OFFLINE_NUMERIC,
+from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_NUMERIC,
                                         Preprocessor, fold_features, history_features, live_features,
                                         offline_features)
 from ..schema import CATEGORICAL_COLUMNS, PAYMENT_COLUMNS
