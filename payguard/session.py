@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # a JSON object repeating a key reads as its last value, as common JSON readers do
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
