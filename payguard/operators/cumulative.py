@@ -68,3 +68,39 @@ def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_
                                     for c in sum_cols])
     return out
 
+
+
+def exact_ranks(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[str], rank_col: str = "_rank",
+                ranges: int | None = None, accuracy: int = 10_000) -> DataFrame:
+    """Add ``rank_col``: 1, 2, ... within each part in the lexicographic order of
+    ``order_cols`` (which must make rows unique within a part).
+
+    Small parts are ranked by one window each. Larger ones are cut into ranges at
+    approximate quantiles of the first order column (equal first keys stay in one range),
+    ranked per range in parallel, and offset by the row counts of earlier ranges.
+    ``part_cols`` must have a small, bounded number of values.
+    """
+    part_cols, order_cols = list(part_cols), list(order_cols)
+    if ranges is None:
+        sizes = df.groupBy(*part_cols).count() if part_cols else df.groupBy().count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        ranges = max(1, -(-int(largest) // ROWS_PER_RANGE))
+    if ranges == 1:
+        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*part_cols).orderBy(*order_cols)))
+    first = order_cols[0]
+    probs = [i / ranges for i in range(1, ranges)]
+    grouped = df.groupBy(*part_cols) if part_cols else df.groupBy()
+    edges = grouped.agg(F.percentile_approx(first, probs, accuracy).alias("_edges"))
+    if part_cols:
+        # one row of edges per part, a bounded set
+        src = df.join(F.broadcast(edges), part_cols, "left")
+    else:
+        src = df.withColumn("_one", F.lit(1)).join(F.broadcast(edges.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    src = src.withColumn("_range", F.size(F.filter("_edges", lambda e: e <= F.col(first)))).drop("_edges")
+    local = src.withColumn("_local", F.row_number().over(Window.partitionBy(*part_cols, "_range").orderBy(*order_cols)))
+    totals = src.groupBy(*part_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part_cols, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # parts x ranges rows: bounded by the small part set
+    out = local.join(F.broadcast(offsets), [*part_cols, "_range"])
+    return out.withColumn(rank_col, F.col("_local") + F.col("_off")).drop("_local", "_off", "_range")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .cumulative import running_totals
+from .cumulative import exact_ranks
 
 HASH_SPAN = 2.0 ** 64
 
@@ -52,20 +52,16 @@ def class_counts(df: DataFrame, label: str) -> dict:
 
 
 def ranked_by_hash(df: DataFrame, label: str, seed: int, key: str = "tx_id") -> DataFrame:
-    """Adds ``_rank``: 1, 2, ... in hash order within each ``label`` value (exact, distributed).
+    """Adds ``_rank``: 1, 2, ... within each ``label`` value in the order of
+    (hash, line id, copy index), which is unique per item, so ranks are exact.
 
-    Labels are few (0, 1, null), so they are the bounded parts of the running total.
+    Labels are few (0, 1, null), so they are the bounded parts of the ranking.
     """
     items = with_copy_index(df, key).withColumn("_h", item_hash(seed, key))
     items = items.withColumn("_part", F.coalesce(F.col(label).cast("string"), F.lit("null")))
-    # hashed items feed both the rank totals and the join back: write them once
+    # the hashed items are read twice (part sizes, ranks): write them once
     items = materialize(items, "ranked_items")
-    counts = items.groupBy("_part", "_h").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counts, ["_part"], "_h", ["_c"])
-    out = items.join(ranked, ["_part", "_h"])
-    # rows sharing a hash (practically never) take consecutive ranks by copy index
-    tie = F.row_number().over(Window.partitionBy("_part", "_h").orderBy("copy_idx"))
-    return out.withColumn("_rank", F.col("_c_cum") - F.col("_c") + tie).drop("_c", "_c_cum")
+    return exact_ranks(items, ["_part"], ["_h", key, "copy_idx"])
 
 
 def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
@@ -170,12 +166,9 @@ def class_weights(df: DataFrame, label: str = "is_laundering") -> DataFrame:
 def first_lines(df: DataFrame, cap: int, key: str = "tx_id") -> DataFrame:
     """Rows of the ``cap`` first lines in ``key`` order, each delivered copy counting as a line.
 
-    Ranks come from distributed running totals of rows per key value; at the boundary only
-    as many copies as fit are kept.
+    Rows are ranked by (line, copy index) with exact distributed ranks; at the boundary
+    only as many copies as fit are kept.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    ranked = running_totals(counts, [], key, ["_c"]).where(F.col("_c_cum") - F.col("_c") < cap)
-    room = ranked.select(key, (F.lit(cap) - (F.col("_c_cum") - F.col("_c"))).alias("_room"))
-    out = with_copy_index(df.join(room, key), key)
-    return out.where(F.col("copy_idx") < F.col("_room")).drop("_room", "copy_idx")
+    ranked = exact_ranks(with_copy_index(df, key), [], [key, "copy_idx"])
+    return ranked.where(F.col("_rank") <= cap).drop("_rank", "copy_idx")
 

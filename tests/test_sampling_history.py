@@ -113,3 +113,19 @@ def test_receiver_history_matches_replay(odd):
         assert g[0] == w[0] and g[1] == w[1] and g[3] == w[4]
         assert math.isclose(g[2], w[2], rel_tol=1e-9, abs_tol=1e-6)
         assert math.isclose(g[4], w[5], rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_exact_ranks_ranges_match_single_window(spark):
+    from payguard.operators.cumulative import exact_ranks
+
+    # made-up keys with many repeated first keys, ranked within two parts
+    rows = [(i % 2, (i * 7919) % 50, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "p int, a long, b long")
+    one = {(r.p, r.b): r._rank for r in exact_ranks(df, ["p"], ["a", "b"], ranges=1).collect()}
+    many = {(r.p, r.b): r._rank for r in exact_ranks(df, ["p"], ["a", "b"], ranges=6).collect()}
+    flat = {r.b: r._rank for r in exact_ranks(df, [], ["a", "b"], ranges=5).collect()}
+    assert one == many
+    assert sorted(one.values()) == sorted(list(range(1, 1001)) * 2)
+    assert sorted(flat.values()) == list(range(1, 2001))
+    assert [b for b, _ in sorted(flat.items(), key=lambda kv: kv[1])][:3] == [
+        b for _, _, b in sorted((a, b, b) for _, a, b in rows)][:3]
