@@ -19,23 +19,28 @@ def _fit_apply(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sender_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per sending account (null as one group): count, total, mean, spread, distinct receivers."""
     return accounts.sender_stats(payments(spark, base))
 
 
 def receiver_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per receiving account (null as one group): count, total, mean, distinct senders."""
     return accounts.receiver_stats(payments(spark, base))
 
 
 def account_stats_named(spark: SparkSession, base: str) -> DataFrame:
+    """Per named account and role: count, total, mean, spread, distinct counterparties."""
     return accounts.account_stats_named(payments(spark, base, clean_amounts=False))
 
 
 def account_stat_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Fill-in defaults for unseen accounts: means over account groups of every statistic."""
     p = payments(spark, base)
     return accounts.account_stat_defaults(accounts.sender_stats(p), accounts.receiver_stats(p))
 
 
 def account_features_joined(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics fitted on the high-rate file attached to the low-rate file's payments."""
     fit, apply = _fit_apply(spark, base)
     s, r = accounts.sender_stats(fit), accounts.receiver_stats(fit)
     out = accounts.join_account_stats(apply, s, r, accounts.account_stat_defaults(s, r))
@@ -43,34 +48,41 @@ def account_features_joined(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_unique_counterparties(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender: row count and distinct receivers estimated in bounded memory."""
     return accounts.approx_unique_counterparties(payments(spark, base))
 
 
 def category_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Frozen dictionary of five categorical columns: 'UNK' is 0, other values from 1."""
     return encode.category_dictionary(payments(spark, base))
 
 
 def category_codes_unk(spark: SparkSession, base: str) -> DataFrame:
+    """Dictionary codes of the low-rate file's categories, fitted on the high-rate file (unknown 0)."""
     fit, apply = _fit_apply(spark, base)
     out = encode.encode_with_dictionary(apply, materialize(encode.category_dictionary(fit), "dictionary"))
     return out.select("tx_id", *[f"{c}_enc" for c in CATEGORICAL_COLUMNS])
 
 
 def label_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted codes from 0 for five categorical columns (null read as 'UNK')."""
     return encode.label_codes(payments(spark, base))
 
 
 def apply_label_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Sorted codes of the low-rate file's categories, fitted on the high-rate file (unseen -1)."""
     fit, apply = _fit_apply(spark, base)
     out = encode.encode_with_label_codes(apply, materialize(encode.label_codes(fit), "label_codes"))
     return out.select("tx_id", *[f"{c}_code" for c in CATEGORICAL_COLUMNS])
 
 
 def sender_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each payment's sender history over earlier lines: count, mean, spread, receivers, minutes."""
     return history.sender_history(payments(spark, base)).drop("copy_idx")
 
 
 def receiver_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each payment's receiver history over earlier lines: count, mean, senders, minutes."""
     return history.receiver_history(payments(spark, base)).drop("copy_idx")
 
 

@@ -26,16 +26,19 @@ def file_sides(spark: SparkSession, base: str) -> DataFrame:
 
 
 def numeric_psi(spark: SparkSession, base: str) -> DataFrame:
+    """PSI of paid and received amounts, low-rate file against the high-rate file's deciles."""
     long_df = drift.long_numeric(file_sides(spark, base), DRIFT_NUMERIC)
     return drift.numeric_psi_from_long(long_df, DRIFT_NUMERIC).select("feature", "psi")
 
 
 def categorical_psi(spark: SparkSession, base: str) -> DataFrame:
+    """PSI of the five categorical columns between the two delivery files (null read as 'UNK')."""
     long_df = drift.long_categorical(file_sides(spark, base), DRIFT_CATEGORICAL)
     return drift.categorical_psi_from_long(long_df, DRIFT_CATEGORICAL).select("feature", "psi")
 
 
 def ks_statistic(spark: SparkSession, base: str) -> DataFrame:
+    """Two-sample KS distance of paid and received amounts between the two delivery files."""
     long_df = drift.long_numeric(file_sides(spark, base), DRIFT_NUMERIC)
     return drift.ks_from_long(long_df, DRIFT_NUMERIC).select("feature", "ks")
 
@@ -45,18 +48,22 @@ def _feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drift_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """Per-feature drift table (PSI for twenty features, KS for numeric ones, PSI band)."""
     return _feature_table(spark, base).select("feature", "kind", "psi", "ks", "band")
 
 
 def data_drift_score(spark: SparkSession, base: str) -> DataFrame:
+    """Largest feature PSI and its feature, with the drift verdict at 0.2."""
     return drift.data_drift_score(_feature_table(spark, base))
 
 
 def target_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Label-rate change between the delivery files, checked with at least 21 current labels."""
     return drift.target_drift(file_sides(spark, base))
 
 
 def drift_metrics_ranked(spark: SparkSession, base: str) -> DataFrame:
+    """Drift features ranked by PSI, highest first (ties by feature name)."""
     table = _feature_table(spark, base)
     # twenty rows: ranked in one task
     w = Window.orderBy(F.col("psi").desc(), F.col("feature").asc())

@@ -24,60 +24,73 @@ def _feed_with_time(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dataset_overview(spark: SparkSession, base: str) -> DataFrame:
+    """One-row overview of the feed: rows, columns, laundering rate, first and last payment time."""
     raw = read_transfers(spark, base)
     return profile.dataset_overview(raw.withColumn("ts", parse_feed_time(F.col("ts_text"))), len(raw.columns))
 
 
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per column of the raw feed: type, missing count and exact distinct count."""
     return profile.column_profile(read_transfers(spark, base))
 
 
 def column_profile_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per column of the raw feed: type, missing count and sketched distinct count."""
     return profile.column_profile(read_transfers(spark, base), approx=True)
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Normal and laundering payment counts of the feed."""
     return profile.class_balance(read_transfers(spark, base))
 
 
 def daily_label_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Payments and laundering rate per UTC calendar day."""
     return profile.daily_label_rate(_feed_with_time(spark, base))
 
 
 def hourly_label_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Payments and laundering rate per hour of day."""
     return profile.hourly_label_rate(_feed_with_time(spark, base))
 
 
 def log_amount_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Density of log paid amount per label over 60 equal bins."""
     return profile.log_amount_histogram(read_transfers(spark, base))
 
 
 def payment_format_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Payment formats ranked by laundering rate, then volume."""
     return profile.category_rate_ranking(read_transfers(spark, base), "payment_format")
 
 
 def payment_currency_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Payment currencies ranked by laundering rate, then volume."""
     return profile.category_rate_ranking(read_transfers(spark, base), "payment_currency")
 
 
 def top_formats_currencies(spark: SparkSession, base: str) -> DataFrame:
+    """The 15 riskiest payment formats and currencies."""
     raw = read_transfers(spark, base)
     return profile.top_categories(profile.category_rate_ranking(raw, "payment_format"),
                                   profile.category_rate_ranking(raw, "payment_currency"))
 
 
 def time_features(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar features of every payment (UTC), with fixed values for unparsed times."""
     return with_time_features(payments(spark, base)).select(
         "tx_id", "hour", "day_of_week", "day_of_month", "is_weekend", "is_night")
 
 
 def amount_features(spark: SparkSession, base: str) -> DataFrame:
+    """Amount ratio, differences, clipped and unclipped logs and round-amount flag of every payment."""
     return with_amount_features(payments(spark, base)).select(
         "tx_id", "amount_ratio", "amount_diff", "amount_abs_diff", "log_amount_paid", "log_amount_recv",
         "log_amount_paid_raw", "is_round_amount")
 
 
 def match_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Currency, bank and account match flags of every payment with their null rules."""
     return with_match_flags(payments(spark, base)).select(
         "tx_id", "currency_mismatch", "same_bank", "self_transfer", "same_currency", "same_currency_text")
 

@@ -21,10 +21,12 @@ def validate_inbound_records(spark: SparkSession, base: str, quarantine: bool =
 
 
 def strict_record_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each request meets the batch API's strict record rules."""
     return strict_check(read_table(spark, base, "inbound_records")).select("record_id", "valid")
 
 
 def normalize_inbound_records(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted requests as payment rows, display or snake_case keys, missing fields filled."""
     checked = validate_records(read_table(spark, base, "inbound_records"))
     return normalize_records(checked.where(F.col("valid")))
 

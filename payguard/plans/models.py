@@ -36,6 +36,7 @@ def live_feature_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def history_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The 27-column model input of every payment with its account history."""
     return history_features(payments(spark, base))
 
 
@@ -45,10 +46,12 @@ def offline_payments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offline_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The 17-column offline training table with the label as its own column."""
     return offline_features(offline_payments(spark, base))
 
 
 def fold_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The 29-column out-of-fold training table of every payment."""
     return fold_features(payments(spark, base)).select("tx_id", *FOLD_FEATURES, "is_laundering")
 
 

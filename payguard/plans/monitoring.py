@@ -17,39 +17,47 @@ def _merged(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_labels_merged(spark: SparkSession, base: str) -> DataFrame:
+    """The prediction log with each prediction's latest valid late label."""
     return _merged(spark, base).select("prediction_id", "created_at", "probability", "predicted_class",
                                        "actual_label", "labelled_at")
 
 
 def recent_drift_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The latest 1,000 logged predictions with their merged labels, as drift input."""
     return logs.recent_payloads(_merged(spark, base)).select("prediction_id", "payload_json", "label")
 
 
 def drift_run_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Whether a drift check on recent predictions has enough rows and labels to run."""
     return logs.drift_gate(logs.recent_payloads(_merged(spark, base)))
 
 
 def labelling_status(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the recent predictions carry labels, and whether label checks can run."""
     return logs.labelling_summary(logs.recent_payloads(_merged(spark, base)))
 
 
 def latest_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 most recent predictions with merged labels, newest first."""
     top = logs.newest(_merged(spark, base), 100, "created_at", "prediction_id")
     return logs.with_position(top, "created_at", "prediction_id").select(
         "position", "prediction_id", "created_at", "probability", "predicted_class", "actual_label")
 
 
 def latest_drift_runs(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 most recent drift-check runs, newest first."""
     top = logs.newest(read_table(spark, base, "drift_log"), 50, "created_at", "run_id")
     return logs.with_position(top, "created_at", "run_id").select(
         "position", "run_id", "created_at", "status", "score", "threshold")
 
 
 def drift_history_chart(spark: SparkSession, base: str) -> DataFrame:
+    """The last 20 drift runs, oldest first, with their three drift scores."""
     return logs.drift_history(read_table(spark, base, "drift_log"))
 
 
 def latest_drift_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The latest drift run's three scores against their thresholds."""
     return logs.latest_drift_scores(read_table(spark, base, "drift_log"))
 
 
@@ -63,40 +71,49 @@ def find_drift_run(spark: SparkSession, base: str, run_id: int | None = None) ->
 
 
 def drift_log_expanded(spark: SparkSession, base: str) -> DataFrame:
+    """Each drift run's nested details as typed columns."""
     return logs.expand_drift_log(read_table(spark, base, "drift_log"))
 
 
 def job_status_fold(spark: SparkSession, base: str) -> DataFrame:
+    """Current state of each retraining job from its status events."""
     return logs.fold_job_events(read_table(spark, base, "job_events"))
 
 
 def quality_gate(spark: SparkSession, base: str, baseline_f2: float | None = None,
                  baseline_recall: float | None = None) -> DataFrame:
+    """Acceptance of each completed retraining job's model against a baseline (none by default)."""
     return logs.job_gate(logs.fold_job_events(read_table(spark, base, "job_events")), baseline_f2, baseline_recall)
 
 
 def dashboard_counters(spark: SparkSession, base: str) -> DataFrame:
+    """Headline monitoring counters: predictions, anomalies, latest drift and job status."""
     return logs.dashboard_counters(read_table(spark, base, "prediction_log"), read_table(spark, base, "drift_log"),
                                    logs.fold_job_events(read_table(spark, base, "job_events")))
 
 
 def experiment_runs(spark: SparkSession, base: str) -> DataFrame:
+    """One row per tracked run with its metrics, parameters and name."""
     return runs_of(read_table(spark, base, "tracking_lines"))
 
 
 def baseline_metric_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each tracked run's baseline quality, out-of-fold metrics first."""
     return baseline_metrics(runs_of(read_table(spark, base, "tracking_lines")))
 
 
 def best_run_pick(spark: SparkSession, base: str) -> DataFrame:
+    """Per experiment, the run with the best average precision."""
     return best_runs(runs_of(read_table(spark, base, "tracking_lines")))
 
 
 def prediction_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Overall prediction totals per class, anomaly rate and mean probability."""
     return logs.prediction_summary(read_table(spark, base, "prediction_log"))
 
 
 def status_code_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per method, path and status with their share and mean latency."""
     req = read_table(spark, base, "api_requests")
     groups = req.groupBy("method", "path", "status").agg(
         F.count(F.lit(1)).alias("n_requests"), F.avg("latency_seconds").alias("mean_latency"))
@@ -127,30 +144,37 @@ def labelled_decisions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and F2 of logged decisions against final labels."""
     return evaluation.confusion(labelled_decisions(spark, base))
 
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
+    """ROC-AUC of logged probabilities against final labels, ties counted half."""
     return evaluation.roc_auc(labelled_decisions(spark, base))
 
 
 def average_precision(spark: SparkSession, base: str) -> DataFrame:
+    """Step-wise average precision of logged probabilities against final labels."""
     return evaluation.average_precision(labelled_decisions(spark, base))
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, accuracy, macro, weighted, balanced accuracy."""
     return evaluation.classification_report(labelled_decisions(spark, base))
 
 
 def threshold_sweep_f2(spark: SparkSession, base: str) -> DataFrame:
+    """Best F2 threshold of logged probabilities over the 400-point retraining grid."""
     return evaluation.best_f2_threshold(labelled_decisions(spark, base))
 
 
 def threshold_sweep_f1_200(spark: SparkSession, base: str) -> DataFrame:
+    """Best F1 threshold of logged probabilities over the 200-point out-of-fold grid."""
     return evaluation.best_f1_threshold(labelled_decisions(spark, base), evaluation.linspace(0.01, 0.99, 200))
 
 
 def threshold_sweep_f1_97(spark: SparkSession, base: str) -> DataFrame:
+    """Best F1 threshold of logged probabilities over 0.02 to 0.98."""
     return evaluation.best_f1_threshold(labelled_decisions(spark, base), evaluation.linspace(0.02, 0.98, 97),
                                         start=-1.0, skip_zero=False)
 

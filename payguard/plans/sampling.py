@@ -20,24 +20,29 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
 
 def imbalanced_sample(spark: SparkSession, base: str, max_rows: int = 300_000, min_positives: int = 500,
                       seed: int = 42) -> DataFrame:
+    """Every laundering payment plus a seeded sample of normal ones within the row budget."""
     return sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed).select(*PAYMENT_COLUMNS)
 
 
 def stratified_split(spark: SparkSession, base: str, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Labelled payments split 80/20 into train and test with equal laundering shares."""
     items = _labelled(spark, base).select("tx_id", "is_laundering")
     return sampling.stratified_split(items, test_fraction, seed).select("tx_id", "is_laundering", "split")
 
 
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Labelled payments dealt into five folds with equal laundering shares."""
     items = _labelled(spark, base).select("tx_id", "is_laundering")
     return sampling.stratified_folds(items, k, seed).select("tx_id", "is_laundering", "fold")
 
 
 def stratified_sample_cap(spark: SparkSession, base: str, n: int = 200_000, seed: int = 42) -> DataFrame:
+    """A label-stratified sample of a given size (plain sample when a class is too small)."""
     return sampling.stratified_sample(payments(spark, base), n, seed).select("tx_id", "is_laundering")
 
 
 def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Class weights of the rare laundering class."""
     return sampling.class_weights(payments(spark, base))
 
 

@@ -18,6 +18,7 @@ from .runner import read_stream, run_available, stream_folder
 
 
 def scheduled_drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
+    """Drift checks triggered by growth of the prediction log; returns the run records."""
     folder = stream_folder(spark, "scheduled_drift", f"{base}/prediction_log")
 
     def check(batch: DataFrame, batch_id: int) -> None:

@@ -110,13 +110,16 @@ def windowed_monitor(spark: SparkSession, base: str, table: str, time_col: str,
 
 
 def request_rate_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Requests per path and status in sliding five-minute windows, from the request stream."""
     return finish_request_rate(windowed_monitor(spark, base, "api_requests", "ts", "request_rate", request_rate))
 
 
 def latency_p95_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Bucketed p95 latency per path in sliding five-minute windows, from the request stream."""
     return finish_latency(windowed_monitor(spark, base, "api_requests", "ts", "latency_p95", latency_buckets))
 
 
 def prediction_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Prediction totals, anomaly rate and mean probability per five-minute window."""
     return finish_predictions(windowed_monitor(spark, base, "prediction_log", "created_at", "prediction_windows",
                                                prediction_window_stats))
