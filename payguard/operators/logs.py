@@ -195,6 +195,17 @@ def fold_job_events(events: DataFrame) -> DataFrame:
         last_set("metrics_json").alias("metrics_json"))
 
 
+def gate_accepts(f2: float, recall: float, baseline_f2: float | None, baseline_recall: float | None) -> bool:
+    """The quality gate for one candidate: no baseline, an all-zero baseline, or F2 and
+    recall holding up against it (recall at least 90 % of the baseline's, and 0.01)."""
+    if baseline_f2 is None and baseline_recall is None:
+        return True
+    bf2, brec = float(baseline_f2 or 0.0), float(baseline_recall or 0.0)
+    if bf2 == 0 and brec == 0:
+        return True
+    return f2 >= bf2 and recall >= max(0.9 * brec, 0.01)
+
+
 def quality_gate(candidate_f2: Column, candidate_recall: Column,
                  baseline_f2: float | None, baseline_recall: float | None) -> Column:
     """Accept with no baseline, an all-zero baseline, or F2 and recall holding up against it."""

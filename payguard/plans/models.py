@@ -192,10 +192,8 @@ def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_pos
     finally:
         scored.unpersist()
     baseline = baseline_for(spark, base, promoted_run_id)
-    gate = logs.quality_gate(F.lit(best["f2"]), F.lit(best["recall"]),
-                             None if baseline is None else baseline["f2"],
-                             None if baseline is None else baseline["recall"])
-    accepted = bool(spark.range(1).select(gate.alias("a")).first()["a"])
+    accepted = logs.gate_accepts(best["f2"], best["recall"], None if baseline is None else baseline["f2"],
+                                 None if baseline is None else baseline["recall"])
     run_id = uuid.uuid4().hex
     metrics = dict(best, roc_auc=auc, pr_auc=ap, accepted=accepted, train_rows=counts["n"])
     path = f"{storage_root(spark)}/models/{run_id}"

@@ -61,3 +61,13 @@ def test_run_files_parse(spark):
     best = best_runs(experiment_runs(df)).collect()
     assert [(b.experiment_id, b.run_id) for b in best] == [("1", "r1")]
     assert [r.run_id for r in latest_runs(experiment_runs(df), df, 1).collect()] == ["r2"]
+
+
+def test_gate_rule():
+    from payguard.operators.logs import gate_accepts
+
+    assert gate_accepts(0.1, 0.1, None, None)
+    assert gate_accepts(0.0, 0.0, 0.0, 0.0)
+    assert gate_accepts(0.5, 0.46, 0.5, 0.5) and not gate_accepts(0.5, 0.44, 0.5, 0.5)
+    assert not gate_accepts(0.49, 0.9, 0.5, 0.5)
+    assert not gate_accepts(0.5, 0.005, 0.5, 0.001)
