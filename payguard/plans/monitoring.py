@@ -449,3 +449,18 @@ def unknown_label_feedback(spark: SparkSession, base: str) -> DataFrame:
 
 UNKNOWN_LABEL_FEEDBACK_SQL = """
 SELECT * FROM label_feedback WHERE prediction_id NOT IN (SELECT prediction_id FROM prediction_log)"""
+
+
+def label_delay(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of prediction: predictions that received a valid late label, and the
+    median and 95th-percentile minutes from prediction to its first valid label (sketched
+    quantiles, rank error at most 1/``accuracy``)."""
+    predictions = read_table(spark, base, "prediction_log")
+    valid = logs.valid_feedback(predictions, read_table(spark, base, "label_feedback"))
+    first = valid.groupBy("prediction_id").agg(F.min("received_at").alias("first_label_at"))
+    rows = predictions.join(first, "prediction_id").select(
+        utc_day(F.col("created_at")).alias("day"),
+        ((F.unix_micros("first_label_at") - F.unix_micros("created_at")) / F.lit(60_000_000.0)).alias("minutes"))
+    q = F.percentile_approx("minutes", [0.5, 0.95], accuracy)
+    out = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_labelled"), q.alias("q"))
+    return out.select("day", "n_labelled", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes"))

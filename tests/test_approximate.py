@@ -66,3 +66,23 @@ def test_latency_quantiles_rank_error(spark):
         assert r.n_requests == len(vals)
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert rank_ok(vals, v, q) or abs(np.searchsorted(np.sort(vals), v, side="right") - q * len(vals)) <= 1
+
+
+def test_label_delay_against_pandas(spark):
+    base = data_dir("sf0.01")
+    p = pd.read_parquet(f"{base}/prediction_log.parquet")
+    f = pd.read_parquet(f"{base}/label_feedback.parquet")
+    f = f[f.label.isin([0, 1]) & f.prediction_id.isin(p.prediction_id)]
+    first = f.groupby("prediction_id").received_at.min().rename("first").reset_index()
+    m = p.merge(first, on="prediction_id")
+    m["day"] = m.created_at.dt.tz_convert("UTC").dt.date
+    m["minutes"] = (m["first"] - m.created_at).dt.total_seconds() / 60.0
+    groups = {d: g.minutes.to_numpy() for d, g in m.groupby("day")}
+    rows = monitoring.label_delay(spark, base).collect()
+    assert {r.day for r in rows} == set(groups)
+    for r in rows:
+        vals = groups[r.day]
+        assert r.n_labelled == len(vals)
+        for q, v in ((0.5, r.p50_minutes), (0.95, r.p95_minutes)):
+            rank = np.searchsorted(np.sort(vals), v, side="right")
+            assert np.isclose(vals, v).any() and abs(rank - q * len(vals)) <= max(1, 0.01 * len(vals))
