@@ -76,3 +76,20 @@ def test_latency_quantile_rule(spark):
         F.col("window_start") == F.lit("2026-03-23 00:00:00").cast("timestamp")).first()
     # rank 19: buckets <=0.005: 10, <=0.01: 10, <=0.025: 18, <=0.05 ... <=0.25: 18, <=0.5: 19
     assert out.n_requests == 20 and abs(out.p95_seconds - (0.25 + 0.25 * (19 - 18) / 1)) < 1e-12
+
+
+def test_live_scoring_exactly_once_across_restart(spark):
+    folder = split_table("inbound_records", 3, "record_id")
+    pq.write_table(pq.read_table(os.path.join(data_dir("sf0.001"), "transfers.parquet")),
+                   os.path.join(folder, "transfers.parquet"))
+    from payguard.plans.inbound import validate_inbound_records
+    from payguard.streaming.scoring import live_scoring_stream
+
+    first = live_scoring_stream(spark, folder).collect()
+    again = live_scoring_stream(spark, folder).collect()
+    valid = {r.record_id for r in validate_inbound_records(spark, folder).collect() if r.valid}
+    ids = [r.record_id for r in first]
+    assert len(ids) == len(set(ids)) and set(ids) == valid
+    assert sorted((r.record_id, r.probability) for r in again) == sorted((r.record_id, r.probability) for r in first)
+    assert all(0.0 <= r.probability <= 1.0 and r.drift_flag == 0 and r.anomaly_flag == r.predicted_class for r in first)
+    assert all(r.actual_label in (None, 0, 1) for r in first)
