@@ -88,29 +88,37 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = "is
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank", "_h", "_part")
 
 
-def smallest_by_hash(df: DataFrame, m: int, seed: int, key: str = "tx_id", n_items: int | None = None,
-                     slack: float = 1.1) -> DataFrame:
+# Candidate hash cut levels, as fractions of the hash range: 2^-20, 2^-19, ..., 1/2.
+CUT_LEVELS = [2.0 ** -k for k in range(20, 0, -1)]
+
+
+def _cut(fraction: float) -> int:
+    return int(-(2 ** 63) + fraction * HASH_SPAN)
+
+
+def smallest_by_hash(df: DataFrame, m: int, seed: int, key: str = "tx_id", n_items: int | None = None) -> DataFrame:
     """The ``m`` items with the smallest hashes of (seed, line id), ties by line id (all
     items when fewer). Copies of a line are identical rows, so which copies fill a tie
     does not change the chosen multiset.
 
-    Items are first filtered by a hash threshold that keeps about ``slack * m`` of them;
-    when that keeps enough, the ordered limit (bounded by ``m``) runs over that set, else
-    over all items.
+    One counting pass finds the smallest hash cut (from a fixed ladder of levels) that keeps
+    at least ``m`` items; the ordered limit, bounded by ``m``, then runs over that set only.
     """
     items = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key)))
     if m <= 0:
         return items.limit(0).drop("_h")
-    n = n_items if n_items is not None else items.count()
-    if m >= n:
+    if n_items is not None and m >= n_items:
+        return items.drop("_h")
+    counts = items.agg(F.count(F.lit(1)).alias("n"),
+                       *[F.count(F.when(F.col("_h") < F.lit(_cut(f)), 1)).alias(f"c{i}")
+                         for i, f in enumerate(CUT_LEVELS)]).first()
+    if m >= counts["n"]:
         return items.drop("_h")
-    q = min(1.0, (m * slack + 1000) / n)
-    cut = int(-(2 ** 63) + q * HASH_SPAN) if q < 1.0 else None
     chosen = items
-    if cut is not None:
-        pre = items.where(F.col("_h") < F.lit(cut))
-        if pre.count() >= m:
-            chosen = pre
+    for i, f in enumerate(CUT_LEVELS):
+        if counts[f"c{i}"] >= m:
+            chosen = items.where(F.col("_h") < F.lit(_cut(f)))
+            break
     return chosen.orderBy("_h", key).limit(m).drop("_h")
 
 
