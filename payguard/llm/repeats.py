@@ -98,7 +98,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     spark = docs.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = buckets = 4 * parts
+    blocks, buckets = 2 * parts, parts
     docs = docs.drop("n_words", "n_removed").withColumn(text, F.col(text).cast("string"))
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")).repartition(parts, "_block")
 
