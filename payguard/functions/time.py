@@ -14,9 +14,10 @@ def parse_feed_time(text: Column) -> Column:
     or an impossible date or hour, gives null.
 
     The text is read with an explicit +0000 offset, so the result is the same instant
-    whatever the session time zone, and a strict formatter rejects other shapes.
+    whatever the session time zone. The pattern bounds the number of digits, the formatter the values.
     """
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy/M/d H:m Z"))
+    stamp = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy/M/d H:m Z"))
+    return F.when(text.rlike(FEED_TIME_PATTERN), stamp)
 
 
 def parse_iso_time(text: Column) -> Column:

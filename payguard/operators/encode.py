@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from ..schema import CATEGORICAL_COLUMNS, UNKNOWN
 
-# Dictionaries at most this large are broadcast to the payments; larger ones are shuffled.
-BROADCAST_DICTIONARY_ROWS = 1_000_000
-
 
 def _long_values(df: DataFrame, columns: Sequence[str], null_as_unknown: bool) -> DataFrame:
     items = [F.struct(F.lit(c).alias("column_name"),
@@ -43,15 +40,14 @@ def label_codes(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) ->
 
 
 def apply_codes(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], suffix: str, missing: int,
-                null_as_unknown: bool, broadcast: bool | None = None) -> DataFrame:
-    """Add ``<column><suffix>`` codes from ``dictionary``; unmatched values get ``missing``."""
-    if broadcast is None:
-        broadcast = dictionary.count() <= BROADCAST_DICTIONARY_ROWS
+                null_as_unknown: bool) -> DataFrame:
+    """Add ``<column><suffix>`` codes from ``dictionary``; unmatched values get ``missing``.
+
+    Spark sees the dictionary's size and picks the join."""
     out = df
     for c in columns:
         d = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
-        d = F.broadcast(d) if broadcast else d
         key = F.coalesce(F.col(c), F.lit(UNKNOWN)) if null_as_unknown else F.col(c)
         out = out.join(d, key == F.col(f"_v_{c}"), "left")
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"_c_{c}"), F.lit(missing)).cast("int"))

@@ -61,9 +61,14 @@ def with_position(df: DataFrame, time_col: str, id_col: str, newest_first: bool
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def recent_payloads(merged: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
+def newest_merged(predictions: DataFrame, feedback: DataFrame, n: int) -> DataFrame:
+    """The latest ``n`` predictions with merged labels; only their feedback is looked up."""
+    return merge_labels(newest(predictions, n, "created_at", "prediction_id"), feedback)
+
+
+def recent_payloads(predictions: DataFrame, feedback: DataFrame, n: int = RECENT_LIMIT) -> DataFrame:
     """The latest ``n`` predictions as drift input, label = merged label."""
-    return newest(merged, n, "created_at", "prediction_id").withColumnRenamed("actual_label", "label")
+    return newest_merged(predictions, feedback, n).withColumnRenamed("actual_label", "label")
 
 
 def labelling_summary(recent: DataFrame, required: int = MIN_LABELS) -> DataFrame:

@@ -38,10 +38,14 @@ def allocate(counts: dict, total: int) -> dict:
     n = sum(counts.values())
     if n == 0:
         return {k: 0 for k in counts}
-    shares = {k: Fraction(total * c, n) for k, c in counts.items()}
+    return rounded_shares({k: Fraction(total * c, n) for k, c in counts.items()}, total)
+
+
+def rounded_shares(shares: dict, total: int) -> dict:
+    """Whole numbers that add up to ``total``, each within one of its exact share."""
     alloc = {k: math.floor(s) for k, s in shares.items()}
     rest = total - sum(alloc.values())
-    order = sorted(counts, key=lambda k: (-(shares[k] - alloc[k]), str(k)))
+    order = sorted(shares, key=lambda k: (-(shares[k] - alloc[k]), str(k)))
     for k in order[:rest]:
         alloc[k] += 1
     return alloc
@@ -71,7 +75,7 @@ def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     counts = class_counts(df, label)
     n = sum(counts.values())
     total = math.ceil(Fraction(str(test_fraction)) * n)
-    alloc = allocate(counts, total)
+    alloc = rounded_shares({k: Fraction(str(test_fraction)) * c for k, c in counts.items()}, total)
     ranked = ranked_by_hash(df, label, seed)
     quota = F.lit(0)
     for value, k in alloc.items():
@@ -174,9 +178,16 @@ def class_weights(df: DataFrame, label: str = "is_laundering") -> DataFrame:
 def first_lines(df: DataFrame, cap: int, key: str = "tx_id") -> DataFrame:
     """Rows of the ``cap`` first lines in ``key`` order, each delivered copy counting as a line.
 
-    Rows are ranked by (line, copy index) with exact distributed ranks; at the boundary
-    only as many copies as fit are kept.
+    A quantile of the line ids alone, raised by its largest error, bounds the lines in
+    question, and this bound filters the scan. What it leaves is ranked by (line, copy index)
+    with exact distributed ranks; at the boundary only as many copies as fit are kept.
     """
+    accuracy = 100_000
+    n = df.count()
+    if n > cap:
+        share = min(1.0, cap / n + 2 / accuracy)
+        bound = df.select(F.percentile_approx(key, F.lit(share), F.lit(accuracy))).first()[0]
+        df = df.where(F.col(key) <= F.lit(bound))
     ranked = exact_ranks(with_copy_index(df, key), [], [key, "copy_idx"])
     return ranked.where(F.col("_rank") <= cap).drop("_rank", "copy_idx")
 

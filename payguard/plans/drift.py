@@ -16,7 +16,7 @@ from ..operators.sampling import first_lines
 from ..session import new_location, storage_root
 from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
 from ..sources.feed import PAYMENTS_SQL, payments
-from .sampling import reference_snapshot
+from .sampling import drift_reference, reference_snapshot
 
 
 def file_sides(spark: SparkSession, base: str) -> DataFrame:
@@ -211,8 +211,7 @@ def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: in
     from ..operators import logs
     from ..sources.tables import read_table
 
-    merged = logs.merge_labels(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"))
-    recent = logs.recent_payloads(merged, limit)
+    recent = logs.recent_payloads(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"), limit)
     n_recent = recent.count()
     if n_recent >= min_rows:
         current = payload_payments(recent, keep=("prediction_id", "label", "predicted_class", "probability"))
@@ -231,7 +230,7 @@ def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | N
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        doc = drift_document(reference_snapshot(spark, base), current, labelled, source, baseline_f1)
+        doc = drift_document(drift_reference(spark, base), current, labelled, source, baseline_f1)
         path = new_location(spark, "drift_reports")
         doc.coalesce(1).write.json(path)
     finally:

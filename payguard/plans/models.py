@@ -19,12 +19,12 @@ from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_NU
                                         Preprocessor, fold_features, history_features, live_features,
                                         offline_features)
 from ..schema import CATEGORICAL_COLUMNS, PAYMENT_COLUMNS
-from ..session import materialize, new_location, storage_root
+from ..session import materialize, new_location, path_exists, storage_root
 from ..sources.feed import normalize_payments, payments, read_transfers
 from ..sources.snapshots import publish_once, snapshot_folder, snapshot_key
 from ..sources.tables import read_table
 from ..sources.tracking import baseline_metrics, experiment_runs
-from .sampling import build_training_dataset
+from .sampling import build_training_dataset, refresh_reference
 
 
 # ---- feature tables ---------------------------------------------------------------------
@@ -93,8 +93,23 @@ def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: in
     return publish_once(spark, folder, build)
 
 
+def promotions_folder(spark: SparkSession, base: str) -> str:
+    """Where the promotions of the models retrained on a feed are recorded."""
+    return f"{storage_root(spark)}/models/promotions-{snapshot_key(base.rstrip('/'))}"
+
+
+def promoted_model_path(spark: SparkSession, base: str) -> str | None:
+    """The model promoted last for the feed, if any was."""
+    folder = promotions_folder(spark, base)
+    if not path_exists(spark, folder):
+        return None
+    last = spark.read.parquet(folder).orderBy(F.desc("job_id")).first()
+    return last["model_path"] if last else None
+
+
 def load_risk_model(spark: SparkSession, base: str):
-    path = risk_model_path(spark, base)
+    """The promoted model, else the one trained first: model, threshold, preprocessor, details."""
+    path = promoted_model_path(spark, base) or risk_model_path(spark, base)
     model, threshold, meta = models.load_artifact(spark, path)
     return model, threshold, Preprocessor.load(spark, f"{path}/preprocessor"), meta
 
@@ -153,9 +168,12 @@ def _log_run(spark: SparkSession, run_id: str, metrics: dict, params: dict, run_
 
 
 def baseline_for(spark: SparkSession, base: str, run_id: str | None) -> dict | None:
-    """Baseline quality of the promoted run (out-of-fold metrics first), or None."""
+    """Baseline quality of the run ``run_id`` (out-of-fold metrics first), by default of the
+    model promoted last; None when there is none."""
     if run_id is None:
-        return None
+        path = promoted_model_path(spark, base)
+        metrics = models.load_artifact(spark, path)[2]["metrics"] if path else None
+        return {"f2": metrics["f2"], "recall": metrics["recall"]} if metrics else None
     row = (baseline_metrics(experiment_runs(read_table(spark, base, "tracking_lines")))
            .where(F.col("run_id") == run_id).first())
     if row is None or not row["has_baseline"]:
@@ -174,11 +192,19 @@ def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_pos
     out_schema = ("status string, threshold double, precision double, recall double, f1 double, f2 double, "
                   "roc_auc double, pr_auc double, train_rows bigint, train_positives bigint, accepted boolean")
     try:
-        sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed),
-                             "retrain_sample")
-    except ValueError as err:
-        _record_job_event(spark, job_id, "failed", finished=True, error=str(err))
-        return spark.createDataFrame([("failed",) + (None,) * 10], out_schema)
+        row = _retrained(spark, base, job_id, max_rows, min_positives, seed, promoted_run_id)
+    except Exception as err:
+        _record_job_event(spark, job_id, "failed", finished=True, error=str(err)[:2000])
+        if not isinstance(err, ValueError):
+            raise
+        row = ("failed",) + (None,) * 10
+    return spark.createDataFrame([row], out_schema)
+
+
+def _retrained(spark: SparkSession, base: str, job_id: int, max_rows: int, min_positives: int, seed: int,
+               promoted_run_id: str | None) -> tuple:
+    """Train, gate, save and maybe promote one model; the job's result row."""
+    sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed), "retrain_sample")
     split = materialize(sampling.stratified_split(sample, 0.2, seed), "retrain_split")
     train = split.where(F.col("split") == "train")
     model, pre = fit_live_model(train, seed=seed)
@@ -206,15 +232,13 @@ def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_pos
     if accepted:
         spark.createDataFrame([(job_id, run_id, path)], "job_id long, run_id string, model_path string") \
             .withColumn("promoted_at", F.current_timestamp()) \
-            .write.mode("append").parquet(f"{storage_root(spark)}/models/promotions")
-        refreshed = sampling.smallest_by_hash(sample, 50_000, seed + 1).select(*PAYMENT_COLUMNS)
-        refreshed.write.parquet(f"{storage_root(spark)}/reference/v-{job_id}")
+            .write.mode("append").parquet(promotions_folder(spark, base))
+        refresh_reference(spark, base, sample, seed=seed)
     _record_job_event(spark, job_id, "completed", finished=True, run_ref=run_id,
                       metrics_json=json.dumps({k: metrics[k] for k in ("f2", "recall", "precision", "threshold",
                                                                           "accepted", "train_rows")}))
-    row = [("completed", best["threshold"], best["precision"], best["recall"], best["f1"], best["f2"], auc, ap,
-            int(counts["n"]), int(counts["p"]), accepted)]
-    return spark.createDataFrame(row, out_schema)
+    return ("completed", best["threshold"], best["precision"], best["recall"], best["f1"], best["f2"], auc, ap,
+            int(counts["n"]), int(counts["p"]), accepted)
 
 
 # ---- candidate models -------------------------------------------------------------------
@@ -350,11 +374,8 @@ def _scenario_scores(model, scenarios: DataFrame) -> DataFrame:
                                                                         "prediction")
 
 
-def permutation_importance(spark: SparkSession, base: str, seed: int = 42, eval_rows: int = 200_000) -> DataFrame:
-    """Average-precision drop when one feature's values are permuted among the evaluation rows.
-
-    The evaluation rows are a stratified sample of the labelled payments (at most
-    ``eval_rows``, all of them when fewer).
+def permutation_importance(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Average-precision drop when one feature's values are permuted among the labelled payments.
 
     Evaluation rows are ranked by a seeded hash; feature j of the row at rank r takes the
     value of the row at rank (r + s_j) mod n for a seeded shift s_j. All features are
@@ -363,10 +384,7 @@ def permutation_importance(spark: SparkSession, base: str, seed: int = 42, eval_
     """
     model, _, pre, _ = load_risk_model(spark, base)
     labelled = payments(spark, base).where(F.col("is_laundering").isNotNull())
-    # the evaluation set: a label-stratified sample of at most ``eval_rows`` labelled rows
-    # (every feature rescores it, so its size is bounded, not the feed's)
-    evalset = sampling.stratified_sample(labelled, eval_rows, seed + 7)
-    feats = models.prepare(live_features(evalset, pre), LIVE_FEATURES)
+    feats = models.prepare(live_features(labelled, pre), LIVE_FEATURES)
     ranked = sampling.ranked_by_hash(feats.withColumn("_all", F.lit(1)), "_all", seed).select(
         (F.col("_rank") - 1).alias("r"), F.col("is_laundering").alias("y"), _feature_array(LIVE_FEATURES).alias("x"))
     ranked = ranked.persist()

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
 from ..operators import evaluation, logs
 from ..operators.frames import one_row_join
 from ..sources.tables import read_table
-from ..sources.tracking import baseline_metrics, best_runs, experiment_runs as runs_of
+from ..sources.tracking import baseline_metrics, best_runs, experiment_runs as runs_of, latest_runs
 
 
 def _merged(spark: SparkSession, base: str) -> DataFrame:
-    return logs.merge_labels(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"))
+    return logs.merge_labels(*_logs(spark, base))
+
+
+def _logs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback")
+
+
+def latest_experiment_runs(spark: SparkSession, base: str, limit: int = 50) -> DataFrame:
+    """The experiment runs updated last, newest first, with their metrics and parameters."""
+    lines = read_table(spark, base, "tracking_lines")
+    order = Window.orderBy(F.col("updated_at").desc_nulls_last(), "experiment_id", "run_id")  # over at most ``limit`` rows
+    return latest_runs(runs_of(lines), lines, limit).select(
+        F.row_number().over(order).alias("position"), "experiment_id", "run_id", "run_name", "updated_at", "metrics", "params")
 
 
 def log_labels_merged(spark: SparkSession, base: str) -> DataFrame:
@@ -24,22 +36,22 @@ def log_labels_merged(spark: SparkSession, base: str) -> DataFrame:
 
 def recent_drift_payloads(spark: SparkSession, base: str) -> DataFrame:
     """The latest 1,000 logged predictions with their merged labels, as drift input."""
-    return logs.recent_payloads(_merged(spark, base)).select("prediction_id", "payload_json", "label")
+    return logs.recent_payloads(*_logs(spark, base)).select("prediction_id", "payload_json", "label")
 
 
 def drift_run_gate(spark: SparkSession, base: str) -> DataFrame:
     """Whether a drift check on recent predictions has enough rows and labels to run."""
-    return logs.drift_gate(logs.recent_payloads(_merged(spark, base)))
+    return logs.drift_gate(logs.recent_payloads(*_logs(spark, base)))
 
 
 def labelling_status(spark: SparkSession, base: str) -> DataFrame:
     """How many of the recent predictions carry labels, and whether label checks can run."""
-    return logs.labelling_summary(logs.recent_payloads(_merged(spark, base)))
+    return logs.labelling_summary(logs.recent_payloads(*_logs(spark, base)))
 
 
 def latest_predictions(spark: SparkSession, base: str) -> DataFrame:
     """The 100 most recent predictions with merged labels, newest first."""
-    top = logs.newest(_merged(spark, base), 100, "created_at", "prediction_id")
+    top = logs.newest_merged(*_logs(spark, base), 100)
     return logs.with_position(top, "created_at", "prediction_id").select(
         "position", "prediction_id", "created_at", "probability", "predicted_class", "actual_label")
 
@@ -186,7 +198,7 @@ def concept_drift(spark: SparkSession, base: str, baseline_f1: float | None = No
     ``baseline_f1`` is the promoted model's out-of-fold F1 (else F1); without one the
     current F1 is the baseline, so the drop is 0.
     """
-    recent = logs.recent_payloads(_merged(spark, base))
+    recent = logs.recent_payloads(*_logs(spark, base))
     rows = recent.where(F.col("label").isNotNull()).select(
         F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
     c = evaluation.confusion(rows)

@@ -9,7 +9,7 @@ from ..operators import sampling
 from ..schema import PAYMENT_COLUMNS
 from ..session import new_location
 from ..sources.feed import check_feed_columns, normalize_payments, payments, read_transfers
-from ..sources.snapshots import snapshot_folder, snapshot_key, write_once
+from ..sources.snapshots import latest, replace, snapshot_folder, snapshot_key, write_once
 
 REFERENCE_ROWS = 50_000
 
@@ -47,12 +47,20 @@ def class_weights(spark: SparkSession, base: str) -> DataFrame:
 
 
 def random_reference_refresh(spark: SparkSession, base: str, n: int = REFERENCE_ROWS, seed: int = 42) -> DataFrame:
-    """Draw the new drift reference from the retraining sample and store it as the latest version."""
-    sample = imbalanced_sample(spark, base, seed=seed)
+    """Replace the drift reference with rows drawn from the retraining sample."""
+    return refresh_reference(spark, base, imbalanced_sample(spark, base, seed=seed), n, seed)
+
+
+def refresh_reference(spark: SparkSession, base: str, sample: DataFrame, n: int = REFERENCE_ROWS, seed: int = 42) -> DataFrame:
+    """Draw ``n`` rows of ``sample`` as the reference that drift checks of the feed use from now on."""
     drawn = sampling.smallest_by_hash(sample, n, seed + 1).select(*PAYMENT_COLUMNS)
-    path = new_location(spark, "reference_refresh")
-    drawn.write.parquet(path)
-    return spark.read.parquet(path)
+    return replace(spark, snapshot_folder(spark, "drift_reference", snapshot_key(base.rstrip("/"))), drawn)
+
+
+def drift_reference(spark: SparkSession, base: str) -> DataFrame:
+    """What drift checks compare with: the reference refreshed last, else the first feed lines."""
+    refreshed = latest(spark, snapshot_folder(spark, "drift_reference", snapshot_key(base.rstrip("/"))))
+    return reference_snapshot(spark, base) if refreshed is None else refreshed
 
 
 def build_training_dataset(spark: SparkSession, base: str, cap: int = 1_000_000, size: int = 200_000,

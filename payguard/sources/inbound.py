@@ -31,6 +31,17 @@ STRICT_TEXT_FIELDS = [("Timestamp",), ("From Bank", "From_Bank"), ("To Bank", "T
 STRICT_NUMBER_FIELDS = ["Amount Received", "Amount Paid"]
 
 
+# A JSON string counts as a number if it is written like one.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def parsed_json(records: DataFrame, body: str) -> Column:
+    """The body as a variant, null if it is no JSON. An object that repeats a key reads as
+    its last value, as common JSON readers do; Spark has a session setting for that."""
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(F.col(body))
+
+
 def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
@@ -51,7 +62,7 @@ def _is_number_type(t: Column) -> Column:
 
 def validate_records(records: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``valid`` (body is a JSON object) and ``reason`` ('not_json' / 'not_object')."""
-    parsed = records.withColumn("_v", F.try_parse_json(F.col(body)))
+    parsed = records.withColumn("_v", parsed_json(records, body))
     kind = json_type(F.col("_v"))
     return parsed.withColumns({
         "valid": F.col("_v").isNotNull() & (kind == "OBJECT"),
@@ -61,15 +72,15 @@ def validate_records(records: DataFrame, body: str = "body") -> DataFrame:
 
 def number_value(x: Column) -> Column:
     """A JSON number, or a JSON string that reads as a number, as a double; else null."""
-    t = json_type(x)
+    t, text = json_type(x), F.try_variant_get(x, "$", "string")
     return (F.when(_is_number_type(t), F.try_variant_get(x, "$", "double"))
-            .when(t == "STRING", F.try_variant_get(x, "$", "string").try_cast("double")))
+            .when((t == "STRING") & text.rlike(NUMBER_TEXT), text.try_cast("double")))
 
 
 def strict_check(records: DataFrame, body: str = "body") -> DataFrame:
     """``valid`` when the body is an object holding the ten required fields, non-null, with
     text fields as JSON strings and amounts as numbers or numeric strings."""
-    v = F.try_parse_json(F.col(body))
+    v = parsed_json(records, body)
     cond = v.isNotNull() & (json_type(v) == "OBJECT")
     for keys in STRICT_TEXT_FIELDS:
         ok = F.lit(False)
@@ -93,7 +104,7 @@ def normalize_records(valid: DataFrame, body: str = "body", keep: tuple[str, ...
     Each field takes the display-name key, else the snake_case key, else null. Amounts
     take a number or a numeric string, else 0.0; the label takes the number 0 or 1, else null.
     """
-    v = F.try_parse_json(F.col(body))
+    v = parsed_json(valid, body)
     cols = []
     for name, display, snake in RECORD_FIELDS:
         x = F.coalesce(F.when(json_type(field(v, display)) != "VOID", field(v, display)),

@@ -8,6 +8,7 @@ run never leaves a half-written table behind the pointer. Nothing is ever delete
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable
 
@@ -69,11 +70,17 @@ def replace(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
     """Publish a new version of a replaceable table (e.g. the drift reference)."""
     data = f"{folder}/v-{uuid.uuid4().hex}"
     df.write.parquet(data)
-    version = f"{folder}/LATEST-{uuid.uuid4().hex}"
-    create_text(spark, version, data)
+    create_text(spark, f"{folder}/LATEST-{time.time_ns():020d}-{uuid.uuid4().hex}", data)
     return spark.read.parquet(data)
 
 
+def latest(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The version of a replaceable table published last, None before the first."""
+    fs, pattern = _fs(spark, f"{folder}/LATEST-*")
+    versions = sorted(s.getPath().toString() for s in fs.globStatus(pattern) or [])
+    return spark.read.parquet(read_text(spark, versions[-1]).strip()) if versions else None
+
+
 def publish_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:
     """Like ``write_once`` for anything written into a folder (a model, several tables):
     ``build(path)`` writes into a fresh folder, which is then published; returns the path."""

@@ -12,6 +12,18 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    """Where a table's files lie and what they are called: all files of the folder
+    ``<base>/<name>.parquet`` if there is one, else the files ``<base>/<name>*.parquet``."""
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, "*"
+    return base, f"{name}*.parquet"
+
+
 def _has_parts(spark: SparkSession, base: str, name: str) -> bool:
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}*.parquet")

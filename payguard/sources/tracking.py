@@ -45,12 +45,15 @@ def experiment_runs(lines: DataFrame) -> DataFrame:
 
 
 def latest_runs(runs: DataFrame, lines: DataFrame, limit: int = 100) -> DataFrame:
-    """The ``limit`` runs with the latest metric timestamps over all experiments."""
-    epoch = F.split(F.col("line"), r"\s+").getItem(0).try_cast("long")
+    """The ``limit`` runs with the latest metric times over all experiments, with ``updated_at``.
+
+    A metric line has a time if it holds three tokens, the first in whole milliseconds.
+    """
+    epoch = F.regexp_extract("line", r"^\s*(\d+)\s+\S+\s+\S+\s*$", 1).try_cast("long")
     last = (lines.where(F.col("file_path").startswith("metrics/"))
-            .groupBy("experiment_id", "run_id").agg(F.max(epoch).alias("last_ms")))
+            .groupBy("experiment_id", "run_id").agg(F.timestamp_millis(F.max(epoch)).alias("updated_at")))
     return runs.join(last, ["experiment_id", "run_id"], "left").orderBy(
-        F.col("last_ms").desc_nulls_last(), F.col("run_id")).limit(limit)
+        F.col("updated_at").desc_nulls_last(), "experiment_id", "run_id").limit(limit)
 
 
 def _metric(m: str):

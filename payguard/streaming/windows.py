@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import table_files
 from .runner import committed_watermark, read_stream, run_available, stream_folder
 
 LATENESS = "1 hour"
@@ -102,7 +103,10 @@ def windowed_monitor(spark: SparkSession, base: str, table: str, time_col: str,
     run_available(aggregate(stream), folder)
     closed = spark.read.parquet(f"{folder}/out")
     watermark: datetime | None = committed_watermark(spark, folder)
-    rows = spark.read.schema(stream.schema).option("pathGlobFilter", f"{table}*.parquet").parquet(base)
+    path, files = table_files(spark, base, table)
+    rows = spark.read.schema(stream.schema).option("pathGlobFilter", files).parquet(path)
+    if watermark is not None:  # a window ends at most one window length after its rows
+        rows = rows.where(F.col(time_col) > F.lit(watermark) - F.expr(f"interval {WINDOW}"))
     still_open = aggregate(rows)
     if watermark is not None:
         still_open = still_open.where(F.col("w.end") > F.lit(watermark))

@@ -10,9 +10,9 @@ from payguard.sources.feed import check_feed_columns, load_feed, normalize_payme
 # made-up delivery files in the feed's CSV layout (two "Account" headers)
 HEADER = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,Amount Paid," \
          "Payment Currency,Payment Format,Is Laundering\n"
-FILE_A = HEADER + ("2022/09/01 00:20,010,A1,010,A2,100.0,US Dollar,100.0,US Dollar,Wire,0\n"
-                   "2022/09/01 23:20,011,A1,012,A3,250.0,Euro,200.0,US Dollar,ACH,1\n")
-FILE_B = HEADER + "2022/9/2 1:05,070,B1,070,B1,abc,Euro,,Euro,Cash,\n"
+FILE_A = HEADER + ("2026/03/05 07:41,044,K7,091,M2,18.25,Yen,18.25,Yen,Cheque,0\n"
+                   "2026/03/05 15:02,044,K7,002,M9,730.5,Ruble,9.9,Euro,Cash,1\n")
+FILE_B = HEADER + "2026/3/6 4:09,070,B1,070,B1,abc,Euro,,Euro,Cash,\n"
 
 
 def test_reads_files_by_position_and_skips_missing(spark, tmp_path):
@@ -22,11 +22,11 @@ def test_reads_files_by_position_and_skips_missing(spark, tmp_path):
     raw = read_feed_csv(spark, [str(a), str(tmp_path / "missing.csv"), str(b)])
     assert check_feed_columns(raw) is raw
     rows = sorted(raw.collect(), key=lambda r: r.tx_id)
-    assert [r.from_account for r in rows] == ["A1", "A1", "B1"]
-    assert [r.to_account for r in rows] == ["A2", "A3", "B1"]
+    assert [r.from_account for r in rows] == ["K7", "K7", "B1"]
+    assert [r.to_account for r in rows] == ["M2", "M9", "B1"]
     assert [r.source_file for r in rows] == ["trans_a.csv", "trans_a.csv", "trans_b.csv"]
     assert rows[2].amount_received is None and rows[2].amount_paid is None and rows[2].is_laundering is None
-    assert rows[0].from_bank == "010"
+    assert rows[0].from_bank == "044"
     norm = {r.from_account + str(r.is_laundering): r for r in normalize_payments(raw).collect()}
     assert norm["B1None"].amount_paid == 0.0 and norm["B1None"].ts is not None
     assert normalize_payments(raw).where(F.col("ts").isNull()).count() == 0
@@ -41,6 +41,6 @@ def test_row_cap_spans_files_in_order(spark, tmp_path):
     a, b = tmp_path / "trans_a.csv", tmp_path / "trans_b.csv"
     a.write_text(FILE_A)
     b.write_text(FILE_B)
-    assert sorted(r.from_account for r in load_feed(spark, [str(a), str(b)], nrows=2).collect()) == ["A1", "A1"]
-    assert sorted(r.from_account for r in load_feed(spark, [str(b), str(a)], nrows=2).collect()) == ["A1", "B1"]
+    assert sorted(r.from_account for r in load_feed(spark, [str(a), str(b)], nrows=2).collect()) == ["K7", "K7"]
+    assert sorted(r.from_account for r in load_feed(spark, [str(b), str(a)], nrows=2).collect()) == ["B1", "K7"]
     assert load_feed(spark, [str(a), str(b)]).count() == 3

@@ -1,4 +1,4 @@
-"""The two-row payment frame and its variants, run through features, encoding and drift."""
+"""A few payments run through live features, encoding and the drift document."""
 
 import datetime as dt
 
@@ -8,11 +8,9 @@ from payguard.operators.model_features import LIVE_FEATURES, Preprocessor, live_
 from payguard.plans.drift import drift_document
 from payguard.schema import DRIFT_ENGINEERED, PAYMENTS_SCHEMA
 
-# made-up payments: the two-row frame used throughout the checks
-ROW1 = (1, "f.csv", dt.datetime(2022, 9, 1, 0, 20), "010", "A1", "010", "A2", 100.0, "US Dollar", 100.0,
-        "US Dollar", "Wire", 0)
-ROW2 = (2, "f.csv", dt.datetime(2022, 9, 1, 23, 20), "011", "A1", "012", "A3", 250.0, "Euro", 200.0,
-        "US Dollar", "ACH", 1)
+# made-up payments: a quiet afternoon transfer within one bank, and a night transfer across currencies
+ROW1 = (11, "day.csv", dt.datetime(2026, 3, 4, 14, 5), "031", "P4", "031", "Q8", 62.5, "Shekel", 62.5, "Shekel", "Cheque", 0)
+ROW2 = (12, "day.csv", dt.datetime(2026, 3, 7, 2, 50), "058", "P4", "077", "R1", 940.0, "Yuan", 131.0, "UK Pound", "Credit Card", 1)
 
 
 def frame(spark, rows):
@@ -25,8 +23,8 @@ def test_all_live_features_and_single_row_matches_batch(spark):
     batch = {r.tx_id: r for r in live_features(base, pre).select("tx_id", *LIVE_FEATURES).collect()}
     assert len(LIVE_FEATURES) == 29 and all(len(r) == 30 for r in batch.values())
     single = live_features(frame(spark, [ROW2]), pre).select("tx_id", *LIVE_FEATURES).first()
-    assert single == batch[2]
-    assert batch[1].is_night == 1 and batch[2].is_night == 1 and batch[2].currency_mismatch == 1
+    assert single == batch[12]
+    assert batch[11].is_night == 0 and batch[12].is_night == 1 and batch[12].currency_mismatch == 1
 
 
 def test_unseen_categories_get_code_zero(spark):
@@ -35,7 +33,7 @@ def test_unseen_categories_get_code_zero(spark):
     out = live_features(frame(spark, [ROW1, unseen]), pre).orderBy(F.col("payment_format")).collect()
     codes = {r.payment_format: (r.payment_format_enc, r.from_bank_enc) for r in out}
     assert codes["Crypto Swap"] == (0.0, 0.0)
-    assert codes["Wire"][0] > 0 and codes["Wire"][1] > 0
+    assert codes["Cheque"][0] > 0 and codes["Cheque"][1] > 0
 
 
 def labelled(spark, rows):
