@@ -14,14 +14,14 @@ from ..session import ship_package
 from .labelled import sampled_texts
 
 #: At most so many labelled texts are fitted and broadcast.
-SAMPLE = 8000
+SAMPLE = 6000
 NEIGHBOURS = 25
 DIMENSIONS = 32
 #: Texts compared with all labelled vectors at once.
 BLOCK = 256
 #: A text is kept from this score on.
 THRESHOLD = 0.3
-TERMS = 2048
+TERMS = 1024
 
 # Kinds of bytes: lower-case and other letters, capitals, digits, blanks, line ends, and each ASCII punctuation mark by itself.
 _KINDS = np.zeros(256, np.int64)
@@ -95,12 +95,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py()).tobytes() for t in batch.column(0)]
+            found = [terms(t.as_py()).astype(np.float16).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["terms", "label"])
 
     rows = sampled_texts(docs, known.withColumn("label", F.col("label").cast("int")), size, key, text)
     found = sorted((bytes(r[0]), r[1]) for r in rows.mapInArrow(run, "terms binary, label int").collect())
-    matrix = np.frombuffer(b"".join(f for f, _ in found), np.float32).reshape(-1, TERMS)
+    matrix = np.frombuffer(b"".join(f for f, _ in found), np.float16).reshape(-1, TERMS).astype(np.float32)
     return Neighbours.fit(matrix, np.array([label for _, label in found]))
 
 
