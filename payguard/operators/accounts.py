@@ -87,22 +87,12 @@ def join_account_stats(payments: DataFrame, senders: DataFrame, receivers: DataF
     return out.drop(*[c for c in out.columns if c.startswith(("_s_", "_r_", "_d_"))])
 
 
-def approx_unique_counterparties(payments: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def approx_unique_counterparties(payments: DataFrame, lg_entries: int = 12) -> DataFrame:
     """Per sender: exact row count and an estimate of distinct receivers in bounded memory.
 
-    Large counts come from a HyperLogLog++ sketch per account (fixed size whatever the
-    account's volume). Spark's sketch has no exact sparse mode, so counts below
-    ``exact_below`` come from deduplicated (sender, receiver) pairs: a two-phase
-    aggregation that removes repeated pairs map-side and never holds an account's
-    receivers in memory.
+    A theta sketch keeps up to 2^``lg_entries`` hashes per account: it is exact until they
+    are full and has a relative error of about 2^(-``lg_entries`` / 2) beyond.
     """
-    sketch = payments.groupBy("from_account").agg(
+    return payments.groupBy("from_account").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.approx_count_distinct("to_account", rsd).alias("_est"))
-    exact = (payments.where(F.col("to_account").isNotNull()).select("from_account", "to_account").distinct()
-             .groupBy(F.col("from_account").alias("_k")).agg(F.count(F.lit(1)).alias("_exact")))
-    out = sketch.join(exact, sketch["from_account"].eqNullSafe(exact["_k"]), "left").drop("_k")
-    exact_n = F.coalesce(F.col("_exact"), F.lit(0))
-    return out.select("from_account", "tx_count",
-                      F.when(exact_n < exact_below, exact_n).otherwise(F.col("_est")).cast("long")
-                      .alias("unique_receivers_est"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("to_account", lg_entries)).cast("long").alias("unique_receivers_est"))

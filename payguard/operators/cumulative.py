@@ -1,10 +1,10 @@
-"""Running totals over an ordered value column without a single-task global window.
+"""Running totals and ranks over an ordered column without a single-task global window.
 
-A window ordered over a whole table (or over one hot group) runs in one task. Here the
-ordered values are first cut into ranges at approximate quantiles, the running sum is
-taken inside each range in parallel, and each range then adds the total of all earlier
-ranges from a small table of range totals. The result is exact; the quantiles only
-balance the work.
+A window ordered over a whole table (or over one hot group) runs in one task. Here Spark
+deals the rows to range partitions first, whose number follows from its own partition
+sizing. Totals run inside each range in parallel, and each range then adds the total of all
+earlier ranges from a small table with one row per range. The result is exact; the ranges
+only balance the work.
 """
 
 from __future__ import annotations
@@ -14,93 +14,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 
-# Up to this many ordered rows per part are summed by one window task; more are cut into ranges.
-ROWS_PER_RANGE = 2_000_000
+
+def _in_ranges(df: DataFrame, order_cols: Sequence[str], ranges: int | None) -> DataFrame:
+    """``df`` with ``_range``, which rises with ``order_cols``; equal keys share a range.
+
+    Range bounds come from a sample, so what is derived from them has to be written before
+    it is read twice.
+    """
+    count = [] if ranges is None else [ranges]
+    return df.repartitionByRange(*count, *order_cols).withColumn("_range", F.spark_partition_id())
+
+
+def _with_offsets(local: DataFrame, part_cols: Sequence[str], totals: dict) -> DataFrame:
+    """Add to each row, per name of ``totals``, the sum of its aggregate over the earlier ranges of the part."""
+    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = local.groupBy(*part_cols, "_range").agg(*[total.alias(name) for name, total in totals.items()])
+    offsets = per_range.select(*part_cols, "_range",
+                               *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals])
+    return local.join(offsets, [*part_cols, "_range"])
 
 
 def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_cols: Sequence[str],
-                   ranges: int | None = None, descending: bool = False, accuracy: int = 10_000) -> DataFrame:
+                   ranges: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``<c>_cum``: the sum of ``c`` over rows of the same part whose ``order_col`` is at
     or before this row's (ties share one value, as in a RANGE frame).
 
-    ``part_cols`` must have a small, bounded number of distinct values (features, classes,
-    days): one row of range edges and ``ranges`` rows of range totals per part are broadcast.
-    ``order_col`` must be numeric (double or integral) and non-null.
-
-    ``ranges`` fixes the number of ranges per part; by default it follows the size of the
-    largest part (one range, a single window, when it holds at most ROWS_PER_RANGE rows).
+    ``part_cols`` must be non-null, ``order_col`` numeric and non-null. Rows of one
+    ``order_col`` value stay in one task, so callers count equal values first. ``ranges``
+    fixes the number of ranges. The result reads a written table and may be used many times.
     """
     part_cols = list(part_cols)
     key = -F.col(order_col) if descending else F.col(order_col)
-    src = df.withColumn("_okey", key)
-    if ranges is None:
-        sizes = src.groupBy(*part_cols).count() if part_cols else src.groupBy().count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        ranges = max(1, -(-int(largest) // ROWS_PER_RANGE))
-    if ranges == 1:
-        whole = (Window.partitionBy(*part_cols).orderBy("_okey")
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        return src.select(*df.columns, *[F.sum(c).over(whole).alias(f"{c}_cum") for c in sum_cols])
-    probs = [i / ranges for i in range(1, ranges)]
-    grouped = src.groupBy(*part_cols) if part_cols else src.groupBy()
-    edges = grouped.agg(F.percentile_approx("_okey", probs, accuracy).alias("_edges"))
-    if part_cols:
-        # one row per part, a bounded set
-        src = src.join(F.broadcast(edges), part_cols, "left")
-    else:
-        # a single row of edges
-        src = src.withColumn("_one", F.lit(1)).join(F.broadcast(edges.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    src = src.withColumn("_range", F.size(F.filter("_edges", lambda e: e <= F.col("_okey")))).drop("_edges")
-
+    src = _in_ranges(df.withColumn("_okey", key), [*part_cols, "_okey"], ranges)
     inner = (Window.partitionBy(*part_cols, "_range").orderBy("_okey")
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = src.select("*", *[F.sum(c).over(inner).alias(f"_{c}_local") for c in sum_cols])
-
-    totals = src.groupBy(*part_cols, "_range").agg(*[F.sum(c).alias(f"_{c}_tot") for c in sum_cols])
-    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part_cols, "_range",
-                            *[F.coalesce(F.sum(f"_{c}_tot").over(before), F.lit(0)).alias(f"_{c}_off")
-                              for c in sum_cols])
-    # parts x ranges rows: bounded by the small part set
-    out = local.join(F.broadcast(offsets), [*part_cols, "_range"], "inner")
-    out = out.select(*df.columns, *[(F.col(f"_{c}_local") + F.col(f"_{c}_off")).alias(f"{c}_cum")
-                                    for c in sum_cols])
-    return out
-
+    local = materialize(src.select(*df.columns, "_range", *[F.sum(c).over(inner).alias(f"_{c}_local") for c in sum_cols]),
+                        "running_totals")
+    return _with_offsets(local, part_cols, {f"_{c}_off": F.sum(c) for c in sum_cols}).select(
+        *df.columns, *[(F.col(f"_{c}_local") + F.col(f"_{c}_off")).alias(f"{c}_cum") for c in sum_cols])
 
 
 def exact_ranks(df: DataFrame, part_cols: Sequence[str], order_cols: Sequence[str], rank_col: str = "_rank",
-                ranges: int | None = None, accuracy: int = 10_000) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1, 2, ... within each part in the lexicographic order of
-    ``order_cols`` (which must make rows unique within a part).
-
-    Small parts are ranked by one window each. Larger ones are cut into ranges at
-    approximate quantiles of the first order column (equal first keys stay in one range),
-    ranked per range in parallel, and offset by the row counts of earlier ranges.
-    ``part_cols`` must have a small, bounded number of values.
-    """
+    ``order_cols`` (which must make rows unique within a part). ``part_cols`` must be non-null."""
     part_cols, order_cols = list(part_cols), list(order_cols)
-    if ranges is None:
-        sizes = df.groupBy(*part_cols).count() if part_cols else df.groupBy().count()
-        largest = sizes.agg(F.max("count")).first()[0] or 0
-        ranges = max(1, -(-int(largest) // ROWS_PER_RANGE))
-    if ranges == 1:
-        return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*part_cols).orderBy(*order_cols)))
-    first = order_cols[0]
-    probs = [i / ranges for i in range(1, ranges)]
-    grouped = df.groupBy(*part_cols) if part_cols else df.groupBy()
-    edges = grouped.agg(F.percentile_approx(first, probs, accuracy).alias("_edges"))
-    if part_cols:
-        # one row of edges per part, a bounded set
-        src = df.join(F.broadcast(edges), part_cols, "left")
-    else:
-        src = df.withColumn("_one", F.lit(1)).join(F.broadcast(edges.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    src = src.withColumn("_range", F.size(F.filter("_edges", lambda e: e <= F.col(first)))).drop("_edges")
-    local = src.withColumn("_local", F.row_number().over(Window.partitionBy(*part_cols, "_range").orderBy(*order_cols)))
-    totals = src.groupBy(*part_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*part_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part_cols, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # parts x ranges rows: bounded by the small part set
-    out = local.join(F.broadcast(offsets), [*part_cols, "_range"])
-    return out.withColumn(rank_col, F.col("_local") + F.col("_off")).drop("_local", "_off", "_range")
+    inner = Window.partitionBy(*part_cols, "_range").orderBy(*order_cols)
+    local = _in_ranges(df, [*part_cols, *order_cols], ranges).withColumn("_local", F.row_number().over(inner))
+    return _with_offsets(materialize(local, "ranks"), part_cols, {"_off": F.count(F.lit(1))}).select(
+        *df.columns, (F.col("_local") + F.col("_off")).alias(rank_col))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.amounts import amount_feature_columns
 from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, UNKNOWN
 from ..session import materialize
 from .cumulative import running_totals
@@ -22,6 +23,14 @@ DECILES = [i * 0.1 for i in range(1, 10)]
 SHARE_FLOOR = 1e-6
 PSI_HIGH = 0.2
 PSI_MODERATE = 0.1
+# PSI values that differ by less than this many decimals rank as ties.
+PSI_DECIMALS = 12
+
+# Engineered features with few distinct values: all of them are counted in one grouping.
+FEW_VALUED = ["hour", "day_of_week", "day_of_month", "is_weekend", "is_night", "is_round_amount",
+              "currency_mismatch", "same_bank", "self_transfer"]
+# Engineered features that follow from one amount, so its counts give theirs.
+FROM_AMOUNT = {"amount_paid": "log_amount_paid", "amount_received": "log_amount_recv"}
 
 
 def long_numeric(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -38,37 +47,67 @@ def long_categorical(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select("side", F.explode(F.array(*cols)).alias("kv")).select("side", "kv.feature", "kv.value")
 
 
-def _side_counts(long_df: DataFrame) -> DataFrame:
-    """One row per (feature, value) with the reference count ``e`` and current count ``a``."""
-    return (long_df.groupBy("feature", "value")
-            .agg(F.sum(F.when(F.col("side") == 0, 1).otherwise(0)).cast("long").alias("e"),
-                 F.sum(F.when(F.col("side") == 1, 1).otherwise(0)).cast("long").alias("a")))
+def _counts_by_side() -> list[Column]:
+    """The reference count ``e`` and the current count ``a`` of a group."""
+    return [F.count(F.when(F.col("side") == 0, 1)).alias("e"), F.count(F.when(F.col("side") == 1, 1)).alias("a")]
 
 
-def _feature_frame(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, feature_pos int")
+def side_counts(long_df: DataFrame) -> DataFrame:
+    """One row per (feature, value) with the counts ``e`` and ``a``."""
+    return long_df.groupBy("feature", "value").agg(*_counts_by_side())
+
+
+def _as_long(features: Sequence[str]) -> Column:
+    return F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+                               for f in features])).alias("kv")
+
 
+def feature_counts(sides: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``side_counts`` of many numeric features, with few long rows per payment.
 
-def ordered_sum(terms: Column) -> Column:
-    """Sum of an array of doubles in a fixed order: numpy's pairwise order for up to 15
-    values (eight running partial sums, then the rest in turn), else left to right.
-    Fixed-order sums make equal term lists give bit-identical results, so ties stay ties."""
-    def at(i: int) -> Column:
-        return F.element_at(terms, i + 1)
+    Hours, days and flags are counted together, as their combinations are few; log amounts
+    are taken from the counted amounts. Only the other features give a row per payment.
+    """
+    few = [f for f in features if f in FEW_VALUED]
+    derived = {a: f for a, f in FROM_AMOUNT.items() if a in features and f in features}
+    wide = [f for f in features if f not in few and f not in derived.values()]
+    parts = []
+    if few:
+        parts.append(sides.groupBy(*few).agg(*_counts_by_side()).select("e", "a", _as_long(few)).select("e", "a", "kv.*"))
+    if wide:
+        counts = side_counts(sides.select("side", _as_long(wide)).select("side", "kv.*"))
+        value = F.col("value")
+        logs = amount_feature_columns(received=value, paid=value)
+        derived_rows = [F.when(F.col("feature") == amount, F.struct(F.lit(feature).alias("feature"), logs[feature].alias("value")))
+                        for amount, feature in derived.items()]
+        rows = F.explode(F.array_compact(F.array(F.struct("feature", "value"), *derived_rows)))
+        parts.append(counts.select("e", "a", rows.alias("kv")).select("e", "a", "kv.*"))
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    return (counts.where(F.col("value").isNotNull() & ~F.isnan("value"))
+            .groupBy("feature", "value").agg(F.sum("e").alias("e"), F.sum("a").alias("a")))
+
+
+def cumulative_counts(counts: DataFrame) -> DataFrame:
+    """``side_counts`` with their running totals ``e_cum`` and ``a_cum``: quantiles, PSI
+    and KS all come from this table."""
+    return running_totals(counts, ["feature"], "value", ["e", "a"])
 
-    seq = F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
-    pair = ((at(0) + at(1)) + (at(2) + at(3))) + ((at(4) + at(5)) + (at(6) + at(7)))
-    rest = F.aggregate(F.slice(terms, 9, 16), pair, lambda acc, x: acc + x)
-    n = F.size(terms)
-    return F.when(n < 8, seq).when(n < 16, rest).otherwise(seq)
 
+def _feature_frame(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    spark = df.sparkSession
+    return spark.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, feature_pos int")
 
-def _sum_in_order(order: str, term: Column, pairwise: bool) -> Column:
-    """Aggregate expression: the terms of a group summed in ``order``."""
-    items = F.array_sort(F.collect_list(F.struct(F.col(order).alias("k"), term.alias("v"))))
-    values = F.transform(items, lambda x: x["v"])
-    return ordered_sum(values) if pairwise else F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+
+def _sum_over_bins(term: Column, n_bins: int) -> Column:
+    """Aggregate expression: the terms of the bins 0, 1, ... of a group, always added in the
+    same order, so that equal shifts give equal sums."""
+    terms = [F.coalesce(F.max(F.when(F.col("bin") == i, term)), F.lit(0.0)) for i in range(n_bins)]
+    head, rest = terms[:8], terms[8:]
+    while len(head) > 1:
+        head = [sum(head[i + 1:i + 2], head[i]) for i in range(0, len(head), 2)]
+    return sum(rest, head[0])
 
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:
@@ -77,17 +116,15 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t)
 
 
-def exact_quantile_edges(counts: DataFrame, probs: Sequence[float] = DECILES,
-                         cum: DataFrame | None = None) -> DataFrame:
-    """Linear-interpolated quantiles of the reference side of ``counts`` (feature, value, e).
+def exact_quantile_edges(ranked: DataFrame, probs: Sequence[float] = DECILES) -> DataFrame:
+    """Linear-interpolated quantiles of the reference side of ``ranked``: (feature, value, e)
+    with the running total ``e_cum``.
 
     Returns (feature, q, edge). The virtual index follows numpy's ``linear`` method,
-    n*q + (1 - q) - 1, and the values around it are found by rank from running totals
-    (``cum``: counts with ``e_cum``, when already computed; values with e = 0 never match).
+    n*q + (1 - q) - 1, and the values around it are found by rank (values with e = 0 never
+    match).
     """
-    ref = counts.where(F.col("e") > 0).select("feature", "value", "e")
-    ranked = cum if cum is not None else running_totals(ref, ["feature"], "value", ["e"])
-    sizes = ref.groupBy("feature").agg(F.sum("e").alias("n"))
+    sizes = ranked.where(F.col("e") > 0).groupBy("feature").agg(F.sum("e").alias("n"))
     q = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
     targets = sizes.select("feature", "n", q)
     virtual = (F.col("n").cast("double") * F.col("q") + (F.lit(1.0) + F.col("q") * F.lit(-1.0))) - F.lit(1.0)
@@ -111,23 +148,16 @@ def exact_quantile_edges(counts: DataFrame, probs: Sequence[float] = DECILES,
     return ends.select("feature", "q", _lerp(F.col("a"), F.col("b"), F.col("t")).alias("edge"))
 
 
-def side_counts(long_df: DataFrame, cut_lineage: bool = True) -> DataFrame:
-    """(feature, value, e, a) counts, written once under the storage root when
-    ``cut_lineage``: quantiles, PSI and KS all read this table several times, and a
-    written table is scanned cheaply instead of re-running the feed scan for every use."""
-    counts = _side_counts(long_df)
-    return materialize(counts, "drift_counts") if cut_lineage else counts
-
-
 def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Sequence[float] = DECILES) -> DataFrame:
     """PSI per numeric feature: reference decile edges, value equal to an edge goes right,
     shares floored at 1e-6 without renormalising; fewer than 2 values on a side gives 0."""
-    return numeric_psi_from_counts(side_counts(long_df), features, probs)
+    return numeric_psi_from_counts(cumulative_counts(side_counts(long_df)), features, probs)
 
 
 def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
-                            probs: Sequence[float] = DECILES, cum: DataFrame | None = None) -> DataFrame:
-    edges = (exact_quantile_edges(counts, probs, cum).groupBy("feature")
+                            probs: Sequence[float] = DECILES) -> DataFrame:
+    """``numeric_psi_from_long`` from ``cumulative_counts``."""
+    edges = (exact_quantile_edges(counts, probs).groupBy("feature")
              .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     # one row of at most nine edges per feature
@@ -139,8 +169,7 @@ def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
     a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
     per_bin = per_bin.where((F.col("n_e") >= 2) & (F.col("n_a") >= 2)).withColumn(
         "term", (a_share - e_share) * F.log(a_share / e_share))
-    # at most ten bins per feature, summed in bin order
-    psi = per_bin.groupBy("feature").agg(_sum_in_order("bin", F.col("term"), pairwise=True).alias("psi"))
+    psi = per_bin.groupBy("feature").agg(_sum_over_bins(F.col("term"), len(probs) + 1).alias("psi"))
     feats = _feature_frame(counts, features)
     return (feats.join(psi, "feature", "left")
             .select("feature", "feature_pos", F.coalesce("psi", F.lit(0.0)).alias("psi")))
@@ -149,13 +178,13 @@ def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
 def ks_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Two-sample KS distance per feature: the largest gap between the right-continuous
     empirical CDFs over every value present on either side; 0 when a side is empty."""
-    return ks_from_counts(side_counts(long_df), features)
+    return ks_from_counts(cumulative_counts(side_counts(long_df)), features)
 
 
-def ks_from_counts(counts: DataFrame, features: Sequence[str], cum: DataFrame | None = None) -> DataFrame:
-    cum = cum if cum is not None else running_totals(counts, ["feature"], "value", ["e", "a"])
+def ks_from_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``ks_from_long`` from ``cumulative_counts``."""
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
-    cum = cum.join(F.broadcast(sizes), "feature")
+    cum = counts.join(F.broadcast(sizes), "feature")
     gap = F.abs(F.col("e_cum") / F.col("n_e") - F.col("a_cum") / F.col("n_a"))
     ks = (cum.where((F.col("n_e") > 0) & (F.col("n_a") > 0))
           .groupBy("feature").agg(F.max(gap).alias("ks")))
@@ -165,14 +194,12 @@ def ks_from_counts(counts: DataFrame, features: Sequence[str], cum: DataFrame |
 
 def categorical_psi_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
     """PSI per categorical feature over the union of categories; shares over all rows of a side."""
-    counts = side_counts(long_df)
+    counts = materialize(side_counts(long_df), "drift_counts")
     sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
     counts = counts.join(F.broadcast(sizes), "feature")
     e_share = F.greatest(F.coalesce(F.try_divide(F.col("e"), F.col("n_e")), F.lit(0.0)), F.lit(SHARE_FLOOR))
     a_share = F.greatest(F.coalesce(F.try_divide(F.col("a"), F.col("n_a")), F.lit(0.0)), F.lit(SHARE_FLOOR))
-    # one term per category of the feature, summed in category order
-    psi = counts.groupBy("feature").agg(
-        _sum_in_order("value", (a_share - e_share) * F.log(a_share / e_share), pairwise=False).alias("psi"))
+    psi = counts.groupBy("feature").agg(F.sum((a_share - e_share) * F.log(a_share / e_share)).alias("psi"))
     feats = _feature_frame(long_df, features)
     return feats.join(psi, "feature", "left").select("feature", "feature_pos",
                                                      F.coalesce("psi", F.lit(0.0)).alias("psi"))
@@ -189,11 +216,9 @@ def drift_feature_table(sides: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC
     """Per-feature drift table (feature, kind, psi, ks, band, feature_pos) for a frame that
     already holds the raw and engineered feature columns and a ``side`` column."""
     numeric_like = list(numeric) + list(engineered)
-    counts = side_counts(long_numeric(sides, numeric_like))
-    # one running total over both sides serves the reference quantiles and the KS gaps
-    cum = running_totals(counts, ["feature"], "value", ["e", "a"])
-    psi = numeric_psi_from_counts(counts, numeric_like, cum=cum)
-    ks = ks_from_counts(counts, numeric_like, cum=cum).drop("feature_pos")
+    counts = cumulative_counts(feature_counts(sides, numeric_like))
+    psi = numeric_psi_from_counts(counts, numeric_like)
+    ks = ks_from_counts(counts, numeric_like).drop("feature_pos")
     num = psi.join(ks, "feature")
     kinds = F.when(F.col("feature").isin(*numeric), F.lit("numeric")).otherwise(F.lit("model_feature"))
     num = num.select("feature", kinds.alias("kind"), "psi", "ks",
@@ -209,7 +234,7 @@ def drift_feature_table(sides: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC
 def data_drift_score(table: DataFrame, threshold: float = PSI_HIGH) -> DataFrame:
     """Largest PSI and its feature (earliest listed on ties); drift when it reaches the threshold."""
     best = table.agg(F.max_by(F.struct("psi", "feature"),
-                              F.struct(F.col("psi"), -F.col("feature_pos"))).alias("b"))
+                              F.struct(F.round("psi", PSI_DECIMALS), -F.col("feature_pos"))).alias("b"))
     score = F.coalesce(F.col("b.psi"), F.lit(0.0))
     return best.select(score.alias("score"), F.lit(threshold).alias("threshold"),
                        F.when(score >= threshold, "drift").otherwise("ok").alias("status"),
@@ -243,7 +268,8 @@ def psi_by_group(reference_long: DataFrame, current_long: DataFrame, group: str,
     broadcast edges. The (group, feature, bin) grid is small: groups x features x 10.
     """
     ref_counts = reference_long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("e"))
-    edges = (exact_quantile_edges(ref_counts, probs).groupBy("feature")
+    ranked = running_totals(ref_counts, ["feature"], "value", ["e"])
+    edges = (exact_quantile_edges(ranked, probs).groupBy("feature")
              .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
 
     def binned(df: DataFrame) -> DataFrame:
@@ -266,5 +292,5 @@ def psi_by_group(reference_long: DataFrame, current_long: DataFrame, group: str,
     a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
     ok = (F.coalesce(F.col("n_e"), F.lit(0)) >= 2) & (F.coalesce(F.col("n_a"), F.lit(0)) >= 2)
     terms = cells.withColumn("term", F.when(ok, (a_share - e_share) * F.log(a_share / e_share)).otherwise(F.lit(0.0)))
-    psi = terms.groupBy(group, "feature").agg(_sum_in_order("bin", F.col("term"), pairwise=True).alias("psi"))
+    psi = terms.groupBy(group, "feature").agg(_sum_over_bins(F.col("term"), len(probs) + 1).alias("psi"))
     return frame.join(psi, [group, "feature"], "left").select(group, "feature", F.coalesce("psi", F.lit(0.0)).alias("psi"))

@@ -3,8 +3,8 @@
 Random choices are "the items with the smallest seeded 64-bit xxhash", which repeats for
 the same seed and needs no driver-side state. Splits and folds give every item (a row;
 copies of a line are separate items) a hash of (seed, tx_id, copy index) and exact
-per-class ranks from distributed running totals over the hash order. Fixed-size samples
-hash (seed, tx_id), pre-filter by a hash threshold and take an ordered limit bounded by
+per-class ranks over the hash order. Fixed-size samples
+hash (seed, tx_id), pre-filter by a quantile of the hashes and take an ordered limit bounded by
 the sample size; copies of a line are identical, so ties among them cannot change the
 chosen multiset.
 """
@@ -17,10 +17,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
 from .cumulative import exact_ranks
 
-HASH_SPAN = 2.0 ** 64
+# Quantile bounds are off by at most one part in this many of the rows.
+QUANTILE_ACCURACY = 100_000
 
 
 def with_copy_index(df: DataFrame, key: str = "tx_id") -> DataFrame:
@@ -63,8 +63,6 @@ def ranked_by_hash(df: DataFrame, label: str, seed: int, key: str = "tx_id") ->
     """
     items = with_copy_index(df, key).withColumn("_h", item_hash(seed, key))
     items = items.withColumn("_part", F.coalesce(F.col(label).cast("string"), F.lit("null")))
-    # the hashed items are read twice (part sizes, ranks): write them once
-    items = materialize(items, "ranked_items")
     return exact_ranks(items, ["_part"], ["_h", key, "copy_idx"])
 
 
@@ -92,38 +90,23 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 42, label: str = "is
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_rank", "_h", "_part")
 
 
-# Candidate hash cut levels, as fractions of the hash range: 2^-20, 2^-19, ..., 1/2.
-CUT_LEVELS = [2.0 ** -k for k in range(20, 0, -1)]
-
-
-def _cut(fraction: float) -> int:
-    return int(-(2 ** 63) + fraction * HASH_SPAN)
-
-
 def smallest_by_hash(df: DataFrame, m: int, seed: int, key: str = "tx_id", n_items: int | None = None) -> DataFrame:
     """The ``m`` items with the smallest hashes of (seed, line id), ties by line id (all
     items when fewer). Copies of a line are identical rows, so which copies fill a tie
     does not change the chosen multiset.
 
-    One counting pass finds the smallest hash cut (from a fixed ladder of levels) that keeps
-    at least ``m`` items; the ordered limit, bounded by ``m``, then runs over that set only.
+    ``n_items`` is the number of rows, where known. A quantile of the hashes, raised by its
+    largest error, bounds the items in question; the ordered limit runs over these only.
     """
     items = df.withColumn("_h", F.xxhash64(F.lit(int(seed)), F.col(key)))
+    n_items = df.count() if n_items is None else n_items
     if m <= 0:
         return items.limit(0).drop("_h")
-    if n_items is not None and m >= n_items:
-        return items.drop("_h")
-    counts = items.agg(F.count(F.lit(1)).alias("n"),
-                       *[F.count(F.when(F.col("_h") < F.lit(_cut(f)), 1)).alias(f"c{i}")
-                         for i, f in enumerate(CUT_LEVELS)]).first()
-    if m >= counts["n"]:
+    if m >= n_items:
         return items.drop("_h")
-    chosen = items
-    for i, f in enumerate(CUT_LEVELS):
-        if counts[f"c{i}"] >= m:
-            chosen = items.where(F.col("_h") < F.lit(_cut(f)))
-            break
-    return chosen.orderBy("_h", key).limit(m).drop("_h")
+    share = min(1.0, m / n_items + 2 / QUANTILE_ACCURACY)
+    bound = items.select(F.percentile_approx("_h", F.lit(share), F.lit(QUANTILE_ACCURACY))).first()[0]
+    return items.where(F.col("_h") <= F.lit(bound)).orderBy("_h", key).limit(m).drop("_h")
 
 
 def stratified_sample(df: DataFrame, n: int, seed: int = 42, label: str = "is_laundering",
@@ -182,11 +165,10 @@ def first_lines(df: DataFrame, cap: int, key: str = "tx_id") -> DataFrame:
     question, and this bound filters the scan. What it leaves is ranked by (line, copy index)
     with exact distributed ranks; at the boundary only as many copies as fit are kept.
     """
-    accuracy = 100_000
     n = df.count()
     if n > cap:
-        share = min(1.0, cap / n + 2 / accuracy)
-        bound = df.select(F.percentile_approx(key, F.lit(share), F.lit(accuracy))).first()[0]
+        share = min(1.0, cap / n + 2 / QUANTILE_ACCURACY)
+        bound = df.select(F.percentile_approx(key, F.lit(share), F.lit(QUANTILE_ACCURACY))).first()[0]
         df = df.where(F.col(key) <= F.lit(bound))
     ranked = exact_ranks(with_copy_index(df, key), [], [key, "copy_idx"])
     return ranked.where(F.col("_rank") <= cap).drop("_rank", "copy_idx")

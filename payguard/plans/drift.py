@@ -66,7 +66,7 @@ def drift_metrics_ranked(spark: SparkSession, base: str) -> DataFrame:
     """Drift features ranked by PSI, highest first (ties by feature name)."""
     table = _feature_table(spark, base)
     # twenty rows: ranked in one task
-    w = Window.orderBy(F.col("psi").desc(), F.col("feature").asc())
+    w = Window.orderBy(F.round("psi", drift.PSI_DECIMALS).desc(), F.col("feature").asc())
     return table.select(F.row_number().over(w).alias("position"), "feature", "kind", "psi", "ks")
 
 

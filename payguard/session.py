@@ -111,7 +111,12 @@ def ship_package(spark: SparkSession) -> None:
 
 def materialize(df, kind: str):
     """Write ``df`` to a fresh folder under the storage root and read it back: cuts the
-    lineage of multi-stage jobs so later stages neither recompute nor re-plan it."""
+    lineage of multi-stage jobs so later stages neither recompute nor re-plan it.
+
+    The folder lasts as long as the application, which removes it when it ends."""
     path = new_location(df.sparkSession, kind)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
