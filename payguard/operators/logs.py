@@ -7,9 +7,13 @@ plans as a per-partition top-k followed by a small merge.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ship_package
 from .frames import one_row_join
 
 MIN_LABELS = 21
@@ -230,6 +234,44 @@ def job_gate(folded: DataFrame, baseline_f2: float | None = None, baseline_recal
     return jobs.withColumn("accepted", quality_gate(F.col("f2"), F.col("recall"), baseline_f2, baseline_recall))
 
 
+def _number(v: Column, path: str) -> Column:
+    """The JSON number at ``path``; 0 if it is absent or something else."""
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(v, path, "double")).otherwise(F.lit(0.0))
+
+
+def model_promotions(events: DataFrame) -> DataFrame:
+    """Each finished retraining job gated against the model in force at its time.
+
+    Every decision depends on the one before, so one task streams through the finished jobs
+    (a few numbers each) in the order they finished and remembers only the model in force.
+    """
+    ship_package(events.sparkSession)
+    m = F.try_parse_json(F.col("metrics_json"))
+    finished = events.where(F.col("status") == "completed").groupBy("job_id").agg(F.min("event_id").alias("at"))
+    jobs = (fold_job_events(events).where(F.col("status") == "completed")
+            .select("job_id", _number(m, "$.f2").alias("f2"), _number(m, "$.recall").alias("recall"))
+            .join(finished, "job_id"))
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        position, job, f2, recall = 0, None, None, None
+        for batch in batches:
+            rows = []
+            for new in batch.itertuples(index=False):
+                position += 1
+                promoted = gate_accepts(new.f2, new.recall, f2, recall)
+                row = (position, new.job_id, new.f2, new.recall, f2, recall, promoted)
+                if promoted:
+                    job, f2, recall = new.job_id, new.f2, new.recall
+                rows.append((*row, job))
+            yield pd.DataFrame(rows, columns=["position", "job_id", "f2", "recall", "baseline_f2", "baseline_recall",
+                                              "promoted", "current_job_id"])
+
+    return jobs.repartition(1).sortWithinPartitions("at").mapInPandas(
+        replay, "position int, job_id long, f2 double, recall double, baseline_f2 double, baseline_recall double, "
+                "promoted boolean, current_job_id long")
+
+
 def dashboard_counters(predictions: DataFrame, drift_log: DataFrame, folded_jobs: DataFrame) -> DataFrame:
     p = predictions.agg(F.count(F.lit(1)).cast("long").alias("total_predictions"),
                         F.count(F.when(F.col("anomaly_flag") == 1, 1)).cast("long").alias("anomalies"))

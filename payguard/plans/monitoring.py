@@ -98,6 +98,11 @@ def quality_gate(spark: SparkSession, base: str, baseline_f2: float | None = Non
     return logs.job_gate(logs.fold_job_events(read_table(spark, base, "job_events")), baseline_f2, baseline_recall)
 
 
+def model_promotions(spark: SparkSession, base: str) -> DataFrame:
+    """Which retrained model served when: each finished job gated against the model then in force."""
+    return logs.model_promotions(read_table(spark, base, "job_events"))
+
+
 def dashboard_counters(spark: SparkSession, base: str) -> DataFrame:
     """Headline monitoring counters: predictions, anomalies, latest drift and job status."""
     return logs.dashboard_counters(read_table(spark, base, "prediction_log"), read_table(spark, base, "drift_log"),
@@ -476,3 +481,24 @@ def label_delay(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataF
     q = F.percentile_approx("minutes", [0.5, 0.95], accuracy)
     out = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_labelled"), q.alias("q"))
     return out.select("day", "n_labelled", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p95_minutes"))
+
+MODEL_PROMOTIONS_SQL = f"""
+WITH RECURSIVE folded AS ({JOB_STATUS_FOLD_SQL}),
+done AS (SELECT job_id, min(event_id) AS done_id FROM job_events WHERE status = 'completed' GROUP BY job_id),
+c AS (SELECT CAST(row_number() OVER (ORDER BY done_id) AS INTEGER) AS position, job_id,
+        CASE WHEN json_type(metrics_json, '$.f2') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(metrics_json ->> '$.f2' AS DOUBLE) ELSE 0 END AS f2,
+        CASE WHEN json_type(metrics_json, '$.recall') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+             THEN CAST(metrics_json ->> '$.recall' AS DOUBLE) ELSE 0 END AS recall
+      FROM folded JOIN done USING (job_id) WHERE status = 'completed'),
+r AS (
+  SELECT position, job_id, f2, recall, CAST(NULL AS DOUBLE) AS baseline_f2, CAST(NULL AS DOUBLE) AS baseline_recall,
+         TRUE AS promoted, job_id AS current_job_id, f2 AS now_f2, recall AS now_recall FROM c WHERE position = 1
+  UNION ALL
+  SELECT position, job_id, f2, recall, now_f2, now_recall, ok, CASE WHEN ok THEN job_id ELSE current_job_id END,
+         CASE WHEN ok THEN f2 ELSE now_f2 END, CASE WHEN ok THEN recall ELSE now_recall END
+  FROM (SELECT c.*, r.current_job_id, r.now_f2, r.now_recall,
+               (r.now_f2 = 0 AND r.now_recall = 0)
+               OR (c.f2 >= r.now_f2 AND c.recall >= greatest(0.9 * r.now_recall, 0.01)) AS ok
+        FROM r JOIN c ON c.position = r.position + 1))
+SELECT position, job_id, f2, recall, baseline_f2, baseline_recall, promoted, current_job_id FROM r"""
