@@ -177,3 +177,21 @@ def best_f1_threshold(df: DataFrame, grid: Sequence[float], y: str = "y", score:
     better = F.col("b").isNotNull() & (F.col("b.f1") > F.lit(start))
     return best.select(F.when(better, F.col("b.threshold")).otherwise(F.lit(default)).alias("threshold"),
                        F.when(better, F.col("b.f1")).otherwise(F.lit(max(start, 0.0))).alias("f1"))
+
+
+def concept_drift(decisions: DataFrame, baseline_f1: float | None = None, min_labels: int = 21,
+                  threshold: float = 0.05) -> DataFrame:
+    """One row: quality of ``decisions`` (y, prediction, score) and how far F1 fell below the baseline.
+
+    Without a baseline the present F1 is it. With fewer than ``min_labels`` rows only the
+    status, their number and the threshold are filled."""
+    out = one_row_join(confusion(decisions), roc_auc(decisions, one_class=None))
+    n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    enough = n >= min_labels
+    base = F.lit(baseline_f1).cast("double") if baseline_f1 is not None else F.col("f1")
+    score = F.greatest(F.lit(0.0), base - F.col("f1"))
+    return out.select(
+        F.when(~enough, "not_enough_labels").when(score >= threshold, "drift").otherwise("ok").alias("status"),
+        n.cast("long").alias("labelled_rows"),
+        *[F.when(enough, F.col(c)).alias(c) for c in ("precision", "recall", "f1", "roc_auc")],
+        F.when(enough, base).alias("baseline_f1"), F.when(enough, score).alias("score"), F.lit(threshold).alias("threshold"))

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_day
-from ..operators import drift
+from ..operators import drift, logs
 from ..operators.features import with_row_features
 from ..operators.frames import one_row_join
 from ..operators.sampling import first_lines
 from ..session import new_location, storage_root
 from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
 from ..sources.feed import PAYMENTS_SQL, payments
+from ..sources.tables import read_table
+from . import models
 from .sampling import drift_reference, reference_snapshot
 
 
@@ -197,36 +199,45 @@ def drift_document(reference: DataFrame, current: DataFrame, labelled: DataFrame
                       "data_drift", "target_drift", "concept_drift")
 
 
+def _model_decisions(spark: SparkSession, base: str, current: DataFrame, min_labels: int = 21) -> tuple[DataFrame, float | None]:
+    """Decisions of the model in force on the labelled rows of a batch, and its saved F1; with
+    too few labels for a verdict no model is asked."""
+    if current.where(F.col("is_laundering").isNotNull()).limit(min_labels).count() < min_labels:
+        return spark.createDataFrame([], "y int, prediction int, score double"), None
+    return models.labelled_decisions(spark, current, models.promoted_model_path(spark, base) or models.risk_model_path(spark, base))
+
+
 def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: int = 30,
                  fallback_rows: int = 50_000, current: DataFrame | None = None,
-                 current_path: str | None = None) -> tuple[DataFrame, DataFrame, str]:
-    """Current rows for a check: an explicit batch of payments or a payments table path when
-    given (an empty batch counts as absent), else the latest logged predictions when there
-    are at least ``min_rows`` of them, else the first lines of the last delivery file."""
-    empty = spark.createDataFrame([], "y int, prediction int, score double")
+                 current_path: str | None = None) -> tuple[DataFrame, DataFrame, str, float | None]:
+    """Current rows for a check, their labelled decisions, their source and the model's saved F1.
+
+    An explicit batch of payments or a payments table path when given (an empty batch counts
+    as absent), else the latest logged predictions when there are at least ``min_rows`` of
+    them, else the first lines of the last delivery file. Logged predictions keep their
+    logged decisions; other rows are scored by the model in force."""
     if current is not None and not current.isEmpty():
-        return current, empty, "request_batch"
-    if current_path is not None:
-        return spark.read.parquet(current_path), empty, "path"
-    from ..operators import logs
-    from ..sources.tables import read_table
-
-    recent = logs.recent_payloads(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"), limit)
-    n_recent = recent.count()
-    if n_recent >= min_rows:
-        current = payload_payments(recent, keep=("prediction_id", "label", "predicted_class", "probability"))
-        current = current.withColumn("is_laundering", F.coalesce(F.col("label"), F.col("is_laundering")))
-        labelled = current.where(F.col("label").isNotNull()).select(
-            F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
-        return current.drop("label", "predicted_class", "probability", "prediction_id"), labelled, "recent_predictions"
-    current = first_file_lines(spark, base, LO_RATE_FILE, fallback_rows)
-    return current, empty, "dataset"
+        source = "request_batch"
+    elif current_path is not None:
+        current, source = spark.read.parquet(current_path), "path"
+    else:
+        recent = logs.recent_payloads(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"), limit)
+        if recent.count() >= min_rows:
+            current = payload_payments(recent, keep=("prediction_id", "label", "predicted_class", "probability"))
+            current = current.withColumn("is_laundering", F.coalesce(F.col("label"), F.col("is_laundering")))
+            labelled = current.where(F.col("label").isNotNull()).select(
+                F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
+            return current.drop("label", "predicted_class", "probability", "prediction_id"), labelled, "recent_predictions", None
+        current, source = first_file_lines(spark, base, LO_RATE_FILE, fallback_rows), "dataset"
+    labelled, f1 = _model_decisions(spark, base, current)
+    return current, labelled, source, f1
 
 
 def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | None = None,
                           current: DataFrame | None = None, current_path: str | None = None) -> DataFrame:
     """The nested report of one drift check, also written as a JSON document."""
-    current, labelled, source = drift_inputs(spark, base, current=current, current_path=current_path)
+    current, labelled, source, saved_f1 = drift_inputs(spark, base, current=current, current_path=current_path)
+    baseline_f1 = saved_f1 if baseline_f1 is None else baseline_f1
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from ..operators import profile
 from ..operators.features import with_amount_features, with_match_flags, with_time_features
 from ..session import new_location
 from ..schema import TRANSFERS_SCHEMA
-from ..sources.feed import INGEST_TRANSFERS_SQL, PAYMENTS_SQL, payments, read_transfers, write_payments
+from ..sources.feed import (INGEST_TRANSFERS_SQL, PAYMENTS_SQL, normalize_payments, payments, read_deliveries,
+                            read_transfers, write_payments)
 
 
 def ingest_transfers(spark: SparkSession, base: str) -> DataFrame:
@@ -18,6 +21,13 @@ def ingest_transfers(spark: SparkSession, base: str) -> DataFrame:
     return write_payments(payments(spark, base), new_location(spark, "payments"))
 
 
+def ingest_csv_feed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Load delivered CSV files and write them as typed payments (delivered lines carry no id)."""
+    path = new_location(spark, "payments")
+    normalize_payments(read_deliveries(spark, paths)).drop("tx_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _feed_with_time(spark: SparkSession, base: str) -> DataFrame:
     raw = read_transfers(spark, base)
     return raw.withColumn("ts", parse_feed_time(F.col("ts_text")))

@@ -11,16 +11,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import parse_any_time
+from ..functions.time import parse_any_time, parse_feed_time
 from ..operators import evaluation, logs, models, sampling
 from ..operators.cumulative import running_totals
 from ..operators.encode import encode_with_label_codes, label_codes
 from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_NUMERIC,
                                         Preprocessor, fold_features, history_features, live_features,
                                         offline_features)
-from ..schema import CATEGORICAL_COLUMNS, PAYMENT_COLUMNS
+from ..schema import CATEGORICAL_COLUMNS, HI_RATE_FILE, LO_RATE_FILE
 from ..session import materialize, new_location, path_exists, storage_root
 from ..sources.feed import normalize_payments, payments, read_transfers
+from ..sources.inbound import normalize_records, validate_records
 from ..sources.snapshots import publish_once, snapshot_folder, snapshot_key
 from ..sources.tables import read_table
 from ..sources.tracking import baseline_metrics, experiment_runs
@@ -75,13 +76,18 @@ def _decisions(scored: DataFrame) -> DataFrame:
     return scored.select(F.col("is_laundering").alias("y"), F.col("probability_1").alias("score"))
 
 
-def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: int = 300_000) -> str:
-    """The feed's risk model, trained once on the imbalanced sample and stored with its F2
-    threshold and preprocessor; later calls reuse the stored artifact."""
-    folder = snapshot_folder(spark, "risk_model", snapshot_key(base.rstrip("/"), str(seed), str(max_rows)))
+def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: int = 300_000,
+                    source_file: str | None = None) -> str:
+    """The risk model of the feed, or of one delivery, trained once on the imbalanced sample and
+    stored with its F2 threshold and preprocessor; later calls reuse the stored artifact."""
+    folder = snapshot_folder(spark, "risk_model", snapshot_key(
+        base.rstrip("/"), str(seed), str(max_rows), *([source_file] if source_file else [])))
+    rows = payments(spark, base)
+    if source_file:
+        rows = rows.where(F.col("source_file") == source_file)
 
     def build(path: str) -> None:
-        sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows=max_rows, seed=seed),
+        sample = materialize(sampling.imbalanced_sample(rows, max_rows=max_rows, seed=seed),
                              "risk_sample")
         split = materialize(sampling.stratified_split(sample, 0.2, seed), "risk_split")
         model, pre = fit_live_model(split.where(F.col("split") == "train"), seed=seed)
@@ -114,6 +120,47 @@ def load_risk_model(spark: SparkSession, base: str):
     return model, threshold, Preprocessor.load(spark, f"{path}/preprocessor"), meta
 
 
+def labelled_decisions(spark: SparkSession, rows: DataFrame, path: str) -> tuple[DataFrame, float | None]:
+    """The stored model's decisions on the labelled payments of ``rows``, and the F1 saved with it."""
+    model, threshold, meta = models.load_artifact(spark, path)
+    pre = Preprocessor.load(spark, f"{path}/preprocessor")
+    scored = score_live(model, pre, rows.where(F.col("is_laundering").isNotNull()))
+    decision = models.decide(F.col("probability_1"), F.lit(0.5 if threshold is None else float(threshold)))
+    return (scored.select(F.col("is_laundering").alias("y"), decision.alias("prediction"), F.col("probability_1").alias("score")),
+            meta["metrics"].get("f1"))
+
+
+def batch_concept_drift(spark: SparkSession, base: str, batch: DataFrame | None = None, path: str | None = None) -> DataFrame:
+    """Whether a model still finds laundering in a delivered batch: its F1 there against its saved F1.
+
+    By default the low-rate delivery is checked with a model fitted on the high-rate one."""
+    batch = payments(spark, base).where(F.col("source_file") == LO_RATE_FILE) if batch is None else batch
+    decisions, f1 = labelled_decisions(spark, batch, path or risk_model_path(spark, base, source_file=HI_RATE_FILE))
+    return evaluation.concept_drift(materialize(decisions, "decisions"), f1)
+
+
+def rescore_logged_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every logged request scored again with the promoted model, and whether its decision changes.
+
+    Without a promoted model one is trained first. The rescored table is written; the log stays."""
+    if promoted_model_path(spark, base) is None:
+        retrain_job(spark, base)
+    model, threshold, pre, _ = load_risk_model(spark, base)
+    t = F.lit(0.5 if threshold is None else float(threshold))
+    log = validate_records(read_table(spark, base, "prediction_log"), "payload_json").select(
+        "prediction_id", "payload_json", "valid", F.col("probability").alias("logged_probability"),
+        F.col("predicted_class").alias("logged_class"))
+    rows = normalize_records(log, "payload_json", keep=("prediction_id", "valid", "logged_probability", "logged_class"))
+    scored = score_live(model, pre, rows.withColumn("ts", parse_feed_time(F.col("ts_text"))))
+    out = scored.withColumn("probability", F.when(F.col("valid"), F.col("probability_1"))).withColumn(
+        "predicted_class", models.decide(F.col("probability"), t)).select(
+        "prediction_id", "logged_probability", "logged_class", "probability", t.alias("threshold"), "predicted_class",
+        (F.col("predicted_class") != F.col("logged_class")).alias("changed"))
+    path = new_location(spark, "rescored")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def batch_score_transfers(spark: SparkSession, base: str) -> DataFrame:
     """Score every payment with the stored model and its threshold (0.5 when none is saved);
     the scored table is written and returned."""

@@ -206,18 +206,8 @@ def concept_drift(spark: SparkSession, base: str, baseline_f1: float | None = No
     recent = logs.recent_payloads(*_logs(spark, base))
     rows = recent.where(F.col("label").isNotNull()).select(
         F.col("label").alias("y"), F.col("predicted_class").alias("prediction"), F.col("probability").alias("score"))
-    c = evaluation.confusion(rows)
-    auc = evaluation.roc_auc(rows, one_class=None)
-    out = one_row_join(c, auc)
-    n = F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
-    enough = n >= min_labels
-    base_f1 = F.lit(baseline_f1).cast("double") if baseline_f1 is not None else F.col("f1")
-    score = F.greatest(F.lit(0.0), base_f1 - F.col("f1"))
-    return out.select(
-        F.when(~enough, "not_enough_labels").when(score >= threshold, "drift").otherwise("ok").alias("status"),
-        *[F.when(enough, F.col(c)).alias(c) for c in ("precision", "recall", "f1", "roc_auc")],
-        F.when(enough, base_f1).alias("baseline_f1"), F.when(enough, score).alias("score"),
-        F.when(enough, F.lit(threshold)).alias("threshold"))
+    out = evaluation.concept_drift(rows, baseline_f1, min_labels, threshold)
+    return out.withColumn("threshold", F.when(F.col("labelled_rows") >= min_labels, F.col("threshold"))).drop("labelled_rows")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------

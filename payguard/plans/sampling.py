@@ -10,6 +10,7 @@ from ..schema import PAYMENT_COLUMNS
 from ..session import new_location
 from ..sources.feed import check_feed_columns, normalize_payments, payments, read_transfers
 from ..sources.snapshots import latest, replace, snapshot_folder, snapshot_key, write_once
+from ..sources.tables import read_table
 
 REFERENCE_ROWS = 50_000
 
@@ -67,8 +68,8 @@ def build_training_dataset(spark: SparkSession, base: str, cap: int = 1_000_000,
                            seed: int = 42) -> DataFrame:
     """First ``cap`` feed lines, a label-stratified sample of ``size`` rows, written as the
     processed training set (amounts kept as delivered)."""
-    raw = check_feed_columns(read_transfers(spark, base))
-    head = sampling.first_lines(normalize_payments(raw, clean_amounts=False), cap)
+    check_feed_columns(read_table(spark, base, "transfers", declared=False))
+    head = sampling.first_lines(normalize_payments(read_transfers(spark, base), clean_amounts=False), cap)
     sample = sampling.stratified_sample(head, size, seed).select(*PAYMENT_COLUMNS)
     path = new_location(spark, "training_dataset")
     sample.write.parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,42 +68,41 @@ def write_payments(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def read_feed_csv(spark: SparkSession, paths: Sequence[str], line_offset_step: int = 10**12) -> DataFrame:
-    """Read delivered CSV files by position (the header is replaced), skipping missing files.
+def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Raw feed rows of delivered CSV files, taken by position under whatever header they have.
 
-    Every row gets ``source_file`` (the file name) and ``tx_id``: a per-file offset plus its
-    line position inside the file, so delivery order is kept without a global sort. Fails
-    when none of the files exists.
+    A delivery is a ``.csv`` file or a folder of that name with part files; ``source_file`` is
+    its name. Missing deliveries are skipped; none at all is an error, and so is a record that
+    does not have eleven fields. Quoted text may hold line breaks; empty text reads as null.
     """
     found = [p for p in paths if path_exists(spark, p)]
     if not found:
         raise FileNotFoundError(f"no transaction files found among {list(paths)}")
     schema = T.StructType([T.StructField(c, T.StringType()) for c in FEED_CSV_COLUMNS])
-    frames = []
-    for i, path in enumerate(found):
-        df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-              .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1)))
-        frames.append(df.withColumn("_file_order", F.lit(i)))
-    raw = frames[0]
-    for f in frames[1:]:
-        raw = raw.unionByName(f)
-    raw = _with_line_ids(raw, line_offset_step)
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True)
+           .option("escape", '"').csv(found))
+    casts = {"amount_received": "double", "amount_paid": "double", "is_laundering": "int"}
     return raw.select(
-        "tx_id", "source_file", "ts_text", "from_bank", "from_account", "to_bank", "to_account",
-        F.expr("try_cast(amount_received as double)").alias("amount_received"), "receiving_currency",
-        F.expr("try_cast(amount_paid as double)").alias("amount_paid"), "payment_currency", "payment_format",
-        F.expr("try_cast(is_laundering as int)").alias("is_laundering"),
-    )
+        F.col("_metadata.file_path").alias("_path"),
+        F.regexp_extract("_metadata.file_path", r"([^/]+\.csv)(?:/[^/]*)?$", 1).alias("source_file"),
+        *[F.col(c).try_cast(casts[c]).alias(c) if c in casts else F.nullif(F.col(c), F.lit("")).alias(c)
+          for c in FEED_CSV_COLUMNS])
 
 
-def _with_line_ids(df: DataFrame, step: int) -> DataFrame:
-    """Line ids from a zipWithIndex-style pass: partition offsets from per-partition counts."""
-    df = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    # monotonically_increasing_id puts the partition id in the upper bits; the row number
-    # inside the partition is the lower 33 bits, so per-file order is (file, partition, row).
-    return df.withColumn(
-        "tx_id", F.col("_file_order").cast("long") * F.lit(step) + F.col("_mid"),
-    ).drop("_pid", "_mid", "_file_order")
+def read_feed_csv(spark: SparkSession, paths: Sequence[str], line_offset_step: int = 10**12) -> DataFrame:
+    """Delivered CSV files (see ``read_deliveries``) with a ``tx_id`` that follows the order of
+    ``paths``, then of a delivery's part files, then of their lines.
+
+    One task reads a file from its start, so a line's place is its running id less the file's
+    first one, whatever files the task read before.
+    """
+    rows = read_deliveries(spark, paths).withColumn("_at", F.monotonically_increasing_id())
+    names = F.array(*[F.lit(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths])
+    files = rows.groupBy("source_file", "_path").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("source_file").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("_path", ((F.array_position(names, F.col("source_file")) - 1) * F.lit(line_offset_step)
+                                    + F.coalesce(before, F.lit(0)) - F.col("first")).alias("_start"))
+    return rows.join(starts, "_path").select((F.col("_start") + F.col("_at")).alias("tx_id"), "source_file", *FEED_CSV_COLUMNS)
 
 
 def check_feed_columns(df: DataFrame, expected: int = len(TRANSFERS_SCHEMA.fields)) -> DataFrame:

@@ -32,14 +32,14 @@ def _has_parts(spark: SparkSession, base: str, name: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference).
+def read_table(spark: SparkSession, base: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one table with its declared schema (or, unless ``declared``, the columns its files have).
 
     The table is ``<base>/<name>.parquet`` (a file or a folder of part files) or, as
     delivered files accumulate, the files ``<base>/<name>*.parquet``. Fails clearly when
     neither exists.
     """
-    schema = TABLE_SCHEMAS.get(name)
+    schema = TABLE_SCHEMAS.get(name) if declared else None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     path = table_path(base, name)
     if path_exists(spark, path):
