@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import component_roots
 from ..session import materialize, ship_package
-from .components import component_roots
 
 BITS = 64
 SEED = 42
