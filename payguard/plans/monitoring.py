@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.time import utc_day
 from ..operators import evaluation, logs
 from ..operators.frames import one_row_join
+from ..sources.snapshots import replace, snapshot_folder, snapshot_key
 from ..sources.tables import read_table
 from ..sources.tracking import baseline_metrics, best_runs, experiment_runs as runs_of, latest_runs
 
@@ -29,8 +30,16 @@ def latest_experiment_runs(spark: SparkSession, base: str, limit: int = 50) -> D
 
 
 def log_labels_merged(spark: SparkSession, base: str) -> DataFrame:
-    """The prediction log with each prediction's latest valid late label."""
-    return _merged(spark, base).select("prediction_id", "created_at", "probability", "predicted_class",
+    """Store the prediction log with each prediction's latest valid late label, and return it.
+
+    The feedback that names no logged prediction is stored beside it. Both are published as new
+    versions once they are fully written, so a run that stops changes nothing and can be repeated.
+    """
+    predictions, feedback = _logs(spark, base)
+    key = snapshot_key(base.rstrip("/"))
+    replace(spark, snapshot_folder(spark, "unknown_feedback", key), logs.unknown_feedback(predictions, feedback))
+    stored = replace(spark, snapshot_folder(spark, "labelled_log", key), logs.merge_labels(predictions, feedback))
+    return stored.select("prediction_id", "created_at", "probability", "predicted_class",
                                        "actual_label", "labelled_at")
 
 

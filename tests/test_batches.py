@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from payguard.plans import drift, models
+from payguard.plans import drift, models, monitoring
 from payguard.sources.feed import payments
+from payguard.sources.snapshots import latest, snapshot_folder, snapshot_key
 
 from .conftest import data_dir
 
@@ -26,3 +27,13 @@ def test_the_promoted_model_scores_requests_and_batches(spark):
 
     _, decisions, source, f1 = drift.drift_inputs(spark, base, current=labelled.limit(22))
     assert source == "request_batch" and decisions.count() == 22 and f1 is not None
+
+
+def test_labels_and_unknown_feedback_are_stored(spark):
+    base = data_dir("sf0.001")
+    rows = monitoring.log_labels_merged(spark, base)
+    key = snapshot_key(base)
+    stored = latest(spark, snapshot_folder(spark, "labelled_log", key))
+    assert stored.select(*rows.columns).exceptAll(rows).isEmpty() and stored.count() == rows.count()
+    unknown = latest(spark, snapshot_folder(spark, "unknown_feedback", key))
+    assert unknown.count() == monitoring.unknown_label_feedback(spark, base).count()
