@@ -80,6 +80,11 @@ def identities(rows: DataFrame, code: Column | None = None) -> DataFrame:
     return out.groupBy("key", "digest").agg(F.min("level").alias("level"), F.min("name").alias("name"))
 
 
+def text_digest(text: str) -> Column:
+    """The SHA-256 of a text column's UTF-8 bytes; null counts as the empty text."""
+    return F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"), 256)
+
+
 def exact_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", code: Column | None = None) -> DataFrame:
     """One row (doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
@@ -94,7 +99,7 @@ def exact_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     hashed = rows.withColumn("digest", F.xxhash64("body"))
     found = materialize(identities(hashed, code), "identities")
     same = lambda a, b: (a.key.eqNullSafe(b.key)) & (a.digest == b.digest)
-    marks = hashed.select("key", "digest", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256"))
+    marks = hashed.select("key", "digest", text_digest("body").alias("text_sha256"))
     named = marks.join(found, same(marks, found)).select(marks.key, "text_sha256", "level", "name")
     named = materialize(named, "identities")
     groups = named.groupBy("level", "name").agg(F.max("key").alias("keep_id"), F.count("*").alias("group_size"))
@@ -103,9 +108,12 @@ def exact_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts: the one with the largest key.
+    """``docs`` with one row of each group of equal texts: one that has the group's largest key.
 
-    Of rows that repeat a key one stays; a null key stays only where its group has no other.
+    A row is known by its key and its text, so different texts that share a key, or have none,
+    all stay. A null key stays only where its group has no other.
     """
-    keep = exact_copy_groups(docs, key, text).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(keep, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
+    keep = exact_copy_groups(docs, key, text).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_kept_text"))
+    marked = docs.withColumn("_text", text_digest(text))
+    same = F.col(key).eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
+    return marked.join(keep, same, "left_semi").dropDuplicates([key, "_text"]).drop("_text")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_roots
 from ..session import materialize, ship_package
+from .exact_copies import text_digest
 
 BITS = 64
 SEED = 42
@@ -184,10 +185,12 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                      most: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one row of each near-copy group: the one with the smallest key.
+    """``docs`` with one row of each near-copy group: one that has the group's smallest key.
 
-    Of rows that repeat a key one stays; rows with a null key stay only where their group has no other.
+    A row is known by its key and its text, so texts of different groups that share a key, or
+    have none, all stay. Rows with a null key stay only where their group has no other.
     """
-    groups = near_copy_groups(docs, key, text, shingle, most)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(keep, F.col(key).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([key])
+    marked = docs.withColumn("_row", F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), text_digest(text).alias("text")))
+    groups = near_copy_groups(marked, "_row", text, shingle, most)
+    keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
+    return marked.join(keep, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["_row"]).drop("_row")

@@ -46,3 +46,9 @@ def test_the_largest_key_stays(spark):
                                  "doc_id long, text string, level int")
     assert sorted(tuple(r) for r in drop_exact_copies(docs).collect()) == [(2, "b", 2), (4, "", 5), (7, "a", 1)]
     assert exact_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_different_texts_without_a_key_of_their_own_all_stay(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (5, "c"), (5, "d"), (5, "e"), (6, "e")]
+    kept = drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([(None, "a"), (None, "b"), (5, "c"), (5, "d"), (6, "e")], key=str)

@@ -94,3 +94,10 @@ def test_one_of_each_group_stays_and_empty_tables_pass(spark):
     assert kept.columns == docs.columns
     assert sorted(tuple(r) for r in kept.collect()) == [(3, "same words here again", 2), (9, "something else entirely for once", 4)]
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_groups_without_a_key_of_their_own_each_keep_one(spark):
+    first, second, third, fourth = ("one two three four", "five six seven eight", "nine ten eleven twelve", "red green blue grey")
+    rows = [(None, first), (None, first.upper()), (None, second), (5, third), (5, third.upper()), (5, fourth), (None, fourth), (6, fourth)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.lower()) for r in kept) == sorted([("None", first), ("None", second), ("5", third), ("5", fourth)])
