@@ -9,7 +9,7 @@ from ..session import materialize
 from .totals import running_total
 
 SHARDS = 24
-#: Most rounds of label propagation; it ends earlier once nothing moves.
+#: Most rounds of label propagation; it ends earlier once nothing moves. Groups still cut then are joined at once.
 ROUNDS = 16
 
 
@@ -21,14 +21,15 @@ def _per_shard(values: list[int], shard: Column) -> Column:
 def _round(placed: DataFrame, room: list[int]) -> DataFrame:
     """Move linked documents towards the shard with most of their group, as far as it has room.
 
-    ``placed`` counts each group's documents (n) in each shard. Documents in full shards stay.
+    ``placed`` counts each group's documents (n) in each shard. Documents leave full shards too,
+    but only for a shard that has as many of their group or more; a hash decides between equals.
     Where more want to enter a shard than it has room for, small groups go first.
     """
     open_ = _per_shard(room, F.col("shard")) > 0
     group = Window.partitionBy("group")
-    target = F.max(F.when(open_, F.struct("n", (-F.col("shard")).alias("shard")))).over(group)
-    placed = placed.withColumn("open", open_).withColumn("target", -target["shard"])
-    placed = placed.withColumn("leaves", F.when(F.col("open") & (F.col("shard") != F.col("target")), F.col("n")).otherwise(0))
+    placed = placed.withColumn("pull", F.struct("n", F.xxhash64("group", "shard").alias("tie"), "shard"))
+    placed = placed.withColumn("most", F.max(F.when(open_, F.col("pull"))).over(group)).withColumn("target", F.col("most.shard"))
+    placed = placed.withColumn("leaves", F.when(F.col("pull") < F.col("most"), F.col("n")).otherwise(0))
     wishes = placed.groupBy("group", "target").agg(F.sum("leaves").alias("wish")).where("wish > 0")
     wishes = materialize(wishes.withColumn("size", F.floor(F.log2("wish"))), "shard-moves")
     smaller = wishes.groupBy("target", "size").agg(F.sum("wish").alias("all"))
@@ -55,9 +56,10 @@ def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     The law is ``rows``: shards differ by one row at most. Rows with equal texts (null counts
     as empty) are linked. They start in shards given by their keys; then, round by round, they
     move to the shard that most of their group is in, within each shard's quota of rows, until
-    nothing moves. So a group is cut only if it is larger than a shard or comes last to a full
-    one. Rows without links fill what is left. slot numbers a shard's rows from 0; size is the
-    text's UTF-8 bytes plus 8; grown_shard is null under this law.
+    nothing moves. Groups that are still cut are then put where a shard has room for all of
+    them. So a group is cut only if no shard has room for it when its turn comes. Rows without
+    links fill what is left. slot numbers a shard's rows from 0; size is the text's UTF-8 bytes
+    plus 8; grown_shard is null under this law.
 
     Groups are held as counts per shard, never as lists of rows, and rows find their place by
     their rank in the group, so a group with a third of all rows spreads over all tasks.
@@ -81,6 +83,8 @@ def balanced_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         placed, loads = moved, _loads(moved, shards)
         if same:
             break
+    placed = _joined(placed, quota, shards)
+    loads = _loads(placed, shards)
     return _dealt(rows, placed, loads, quota)
 
 
@@ -90,15 +94,54 @@ def _within(placed: DataFrame, quota: list[int], shards: int) -> DataFrame:
     if all(n <= q for n, q in zip(_loads(placed, shards), quota)):
         return placed
     groups = materialize(placed.groupBy("group").agg(F.sum("n").alias("n")).withColumn("all", F.lit(0)), "shard-links")
+    return _laid(groups, quota, shards)
+
+
+def _laid(groups: DataFrame, room: list[int], shards: int) -> DataFrame:
+    """Groups (group, n, all) one after another in the shards' room; only one can lie across the end of each."""
     ends = [0]
-    for q in quota:
-        ends.append(ends[-1] + q)
+    for free in room:
+        ends.append(ends[-1] + free)
     before = running_total(groups, ["all"], ["group"], F.col("n"))
     pieces = F.array(*[F.struct(F.lit(s).alias("shard"), (F.least(F.col("before") + F.col("n"), F.lit(ends[s + 1])) - F.greatest("before", F.lit(ends[s]))).cast("long").alias("n"))
                        for s in range(shards)])
     return before.select("group", F.explode(pieces).alias("p")).select("group", "p.shard", "p.n").where("n > 0")
 
 
+def _joined(placed: DataFrame, quota: list[int], shards: int) -> DataFrame:
+    """Put each group that lies in several shards into one that has room for all of it.
+
+    Such groups are laid anew into the room that the others leave. The few that then lie
+    across the end of a shard, fewer than there are shards, are placed one by one, small ones first.
+    """
+    parts = F.count("*").over(Window.partitionBy("group"))
+    placed = materialize(placed.withColumn("parts", parts), "shard-links")
+    whole, cut = placed.where("parts = 1").drop("parts"), placed.where("parts > 1")
+    if cut.isEmpty():
+        return whole
+    groups = materialize(cut.groupBy("group").agg(F.sum("n").alias("n")).withColumn("all", F.lit(0)), "shard-links")
+    room = [q - n for q, n in zip(quota, _loads(whole, shards))]
+    laid = materialize(_laid(groups, room, shards).withColumn("parts", parts), "shard-links")
+    whole = whole.unionByName(laid.where("parts = 1").drop("parts"))
+    room = [q - n for q, n in zip(quota, _loads(whole, shards))]
+    across = laid.where("parts > 1").groupBy("group").agg(F.sum("n").alias("n")).collect()
+    pieces = _fitted([(bytes(group), n) for group, n in across], room)
+    return materialize(whole.unionByName(placed.sparkSession.createDataFrame(pieces, "group binary, shard int, n long")), "shard-links")
+
+
+def _fitted(groups: list[tuple[bytes, int]], room: list[int]) -> list[tuple[bytes, int, int]]:
+    """(group, shard, n): each group in the fullest shard that can hold it, else in as few shards as possible."""
+    room, pieces = list(room), []
+    for group, n in sorted(groups, key=lambda g: (g[1], g[0])):
+        fits = [s for s, free in enumerate(room) if free >= n]
+        for s in [min(fits, key=room.__getitem__)] if fits else sorted(range(len(room)), key=lambda s: -room[s]):
+            take = min(n, room[s])
+            if take:
+                pieces.append((group, s, take))
+                room[s], n = room[s] - take, n - take
+    return pieces
+
+
 def _dealt(rows: DataFrame, placed: DataFrame, loads: list[int], quota: list[int]) -> DataFrame:
     """Each row's shard and slot, from its rank in its group or among the rows without links."""
     slots = running_total(placed, ["shard"], ["group"], F.col("n"), "slot")

@@ -54,6 +54,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, hot):
     assert len(cut) <= 3
 
 
+@pytest.mark.parametrize("copies", [2, 5])
+def test_no_group_is_cut_while_most_rows_have_copies(spark, copies):
+    texts = [f"copy {i}" for i in range(1920 // copies) for _ in range(copies)] + [f"text {i}" for i in range(480)]
+    out = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), rounds=1).collect()
+    assert set(Counter(r.shard for r in out).values()) == {100}
+    assert len({(r.shard, r.slot) for r in out}) == len(texts)
+    assert len({(r.text_crc32, r.shard) for r in out}) == len(set(texts))
+
+
 def test_few_or_no_rows_are_dealt(spark):
     docs = spark.createDataFrame([(i, "same") for i in range(5)], "doc_id long, text string")
     assert sorted(r.slot for r in balanced_shards(docs).collect()) == [0] * 5
