@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .byte_bpe import encode_documents
+from .centroids import cluster_vectors
 from .exact_copies import exact_copy_groups
+from .filter_audit import filter_interactions
 from .labelled import remainder
 from .languages import fit_languages, label_languages
 from .near_copies import near_copy_groups
@@ -18,6 +20,7 @@ from .quality import THRESHOLD, Neighbours, fit_quality, score_quality
 from .repeats import remove_repeats
 from .search import top_matches
 from .shards import balanced_shards
+from .shared_shingles import overlap_groups
 from .token_files import read_token_files, write_token_files
 
 QUALITY_FOLDS, LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 4, 2
@@ -93,3 +96,18 @@ def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, base, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents share most of their shingles, and which one of them stays."""
+    return overlap_groups(read_table(spark, base, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Sixteen clusters of vectors, to see what the corpus is made of."""
+    return cluster_vectors(read_table(spark, base, "embeddings"))
+
+
+def document_filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each text filter removes in every order of the filters, to choose which to keep."""
+    return filter_interactions(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
