@@ -23,27 +23,48 @@ SKETCH, APART = 512, 72
 #: How far a text looks along an order, in texts with which it shares the first hash.
 NEIGHBOURS = 512
 
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(20).integers(0, 1 << 63, (2, SKETCH), np.int64).astype(np.uint64)
 _FACTORS, _SHIFTS = _HASHES[0] * np.uint64(2) + np.uint64(1), _HASHES[1]
 
 
+class _WordCodes(dict):
+    """64-bit codes of words, each computed once while the table is small."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 200_000:
+            self.clear()
+        code = self[word] = xxhash.xxh64_intdigest(word)
+        return code
+
+
+_word_codes = _WordCodes()
+
+
 def shingle_set(text: str | None, width: int = SHINGLE) -> np.ndarray:
     """Sorted 64-bit codes of the distinct runs of ``width`` words. Words stand between ASCII
     white space with A-Z lower-cased; a shorter text is one shingle, one without words has none."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    runs = {b" ".join(words[i:i + width]) for i in range(max(1, len(words) - width + 1))}
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs)))
+    each = np.fromiter(map(_word_codes.__getitem__, words), np.uint64, len(words))
+    width = min(width, len(words))
+    runs = np.full(len(words) - width + 1, width, np.uint64)
+    for i in range(width):
+        runs += each[i:i + len(runs)]
+        runs *= _MIX
+        runs ^= runs >> np.uint64(29)
+    return np.unique(runs)
 
 
 def least_hashes(codes: np.ndarray) -> np.ndarray:
     """The least value that each hash function takes on a set."""
-    out = np.full(SKETCH, ~np.uint64(0))
-    step = max(1, (1 << 18) // max(len(codes), 1))
+    out = np.empty(SKETCH, np.uint64)
+    step = max(1, (1 << 16) // max(len(codes), 1))
     for start in range(0, SKETCH, step):
-        some = slice(start, start + step)
-        out[some] = (codes[None, :] * _FACTORS[some, None] + _SHIFTS[some, None]).min(1)
+        values = np.multiply.outer(_FACTORS[start:start + step], codes)
+        values += _SHIFTS[start:start + step, None]
+        out[start:start + step] = values.min(1)
     return out
 
 
@@ -51,7 +72,7 @@ def marks(codes: np.ndarray) -> bytes:
     """A set's sketch, then its place in each order."""
     least = least_hashes(codes)
     sketch = np.packbits((least >> np.uint64(20) & np.uint64(1)).astype(np.uint8))
-    places = (least[:TREES * DEPTH] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    places = (least[:TREES * DEPTH] * _MIX) >> np.uint64(32)
     return sketch.tobytes() + places.astype(">u4").tobytes()
 
 
