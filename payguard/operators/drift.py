@@ -101,13 +101,9 @@ def _feature_frame(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _sum_over_bins(term: Column, n_bins: int) -> Column:
-    """Aggregate expression: the terms of the bins 0, 1, ... of a group, always added in the
-    same order, so that equal shifts give equal sums."""
-    terms = [F.coalesce(F.max(F.when(F.col("bin") == i, term)), F.lit(0.0)) for i in range(n_bins)]
-    head, rest = terms[:8], terms[8:]
-    while len(head) > 1:
-        head = [sum(head[i + 1:i + 2], head[i]) for i in range(0, len(head), 2)]
-    return sum(rest, head[0])
+    """Aggregate expression: the terms of a group's bins added from the first to the last, so
+    that equal shifts give equal sums."""
+    return sum((F.coalesce(F.max(F.when(F.col("bin") == i, term)), F.lit(0.0)) for i in range(n_bins)), F.lit(0.0))
 
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:

@@ -15,8 +15,8 @@ RAW = ("tx_id long, source_file string, ts_text string, from_bank string, from_a
 
 # made-up feed lines covering the time formats and null rules
 LINES = [
-    (1, "f.csv", "2026/03/04 09:05", "010", "A1", "010", "A2", 100.0, "US Dollar", 100.0, "US Dollar", "Wire", 0),
-    (2, "f.csv", "2026/3/4 9:05", "011", "A1", "012", "A1", 250.0, "Euro", 200.0, "US Dollar", "ACH", 1),
+    (1, "f.csv", "2026/03/12 16:40", "0042", "K7", "0042", "M3", 815.5, "Ruble", 815.5, "Ruble", "Cheque", 1),
+    (2, "f.csv", "2026/3/9 4:07", "77", "Z9", "8", "Z9", 36.0, "Shekel", 9.6, "Swiss Franc", "Bitcoin", 0),
     (3, "f.csv", "2026-03-04T09:05:00", None, None, None, None, None, None, float("nan"), None, None, None),
     (4, "f.csv", "2026/02/30 10:00", "1", "B", "1", "B", -5.0, "Euro", -2000.0, "Euro", "Cash", 0),
     (5, "f.csv", "2026/03/04 25:00", "1", "B", "2", "C", 0.0, "euro", 0.0, "Euro", "Cash", 0),
@@ -30,13 +30,14 @@ LINES = [
 def test_time_parsing_and_calendar(spark):
     p = normalize_payments(spark.createDataFrame(LINES, RAW))
     rows = {r.tx_id: r for r in with_row_features(p).collect()}
-    assert rows[1].ts == dt.datetime(2026, 3, 4, 9, 5)
-    assert rows[2].ts == dt.datetime(2026, 3, 4, 9, 5)
+    assert rows[1].ts == dt.datetime(2026, 3, 12, 16, 40)
+    assert rows[2].ts == dt.datetime(2026, 3, 9, 4, 7)
     for i in (3, 4, 5, 6, 7, 8):
         assert rows[i].ts is None
         assert (rows[i].hour, rows[i].day_of_week, rows[i].day_of_month, rows[i].is_weekend, rows[i].is_night) == \
             (0, 0, 1, 0, 1)
-    assert (rows[1].hour, rows[1].day_of_week, rows[1].day_of_month, rows[1].is_night) == (9, 2, 4, 0)
+    assert (rows[1].hour, rows[1].day_of_week, rows[1].day_of_month, rows[1].is_night) == (16, 3, 12, 0)
+    assert (rows[2].hour, rows[2].day_of_week, rows[2].is_night) == (4, 0, 1)
     assert (rows[9].day_of_week, rows[9].is_weekend, rows[9].is_night) == (6, 1, 1)
 
 
@@ -47,7 +48,7 @@ def test_amount_and_flag_rules(spark):
     assert rows[3].amount_ratio == 1.0 and rows[3].is_round_amount == 1
     assert rows[4].is_round_amount == 1 and rows[4].log_amount_paid == 0.0
     assert rows[4].log_amount_paid_raw is None and rows[7].log_amount_paid_raw is None
-    assert math.isclose(rows[2].amount_ratio, 250.0 / (200.0 + 1e-9))
+    assert math.isclose(rows[2].amount_ratio, 36.0 / (9.6 + 1e-9))
     assert rows[1].currency_mismatch == 0 and rows[2].currency_mismatch == 1
     assert rows[3].currency_mismatch == 1 and rows[3].same_currency == 0 and rows[3].same_currency_text == 1
     assert rows[5].currency_mismatch == 1

@@ -40,15 +40,29 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "y int, prediction int, score double")
 
 
-def test_drift_report_features_and_gates(spark):
-    reference = frame(spark, [ROW1, ROW2] * 20).withColumn("is_laundering", F.lit(None).cast("int"))
-    current = frame(spark, [ROW1, ROW2] * 11 + [ROW1[:12] + (None,)])
-    decisions = labelled(spark, [(1, 1, 0.9), (0, 0, 0.1)] * 11)
-    doc = drift_document(reference, current, decisions, "test", min_rows=2).first()
-    features = [m.feature for m in doc.data_drift.metrics]
-    assert [f for f in features if f in DRIFT_ENGINEERED] == DRIFT_ENGINEERED
-    assert doc.rows.current == 23 and doc.target_drift.labelled_rows == 22
-    assert doc.concept_drift.status in ("ok", "drift") and doc.concept_drift.f1 == 1.0
-    few = drift_document(reference, frame(spark, [ROW1]), labelled(spark, []), "test", min_rows=2).first()
-    assert few.status == "not_enough_data" and few.data_drift.score == 0.0
-    assert few.target_drift.status == "not_enough_labels" and few.concept_drift.status == "not_enough_labels"
+def wires_then_cash(spark, cash):
+    """A reference week of wires and a current one that also has ``cash`` payments."""
+    wires = [(i, "w.csv", dt.datetime(2026, 3, 2 + i % 5, 9 + i % 8), f"{i % 3}", f"A{i % 9}", f"{i % 4}", f"B{i % 7}", 50.0 + i, "Yen",
+              50.0 + i, "Yen", "Wire", i % 10 // 9) for i in range(60)]
+    current = wires[:60 - cash] + [(*w[:11], "Cash", w[12]) for w in wires[60 - cash:]]
+    return frame(spark, wires), frame(spark, current)
+
+
+def test_drift_report_names_the_feature_that_moved(spark):
+    reference, current = wires_then_cash(spark, 45)
+    doc = drift_document(reference, current, labelled(spark, [(1, 1, 0.8), (0, 0, 0.3), (0, 1, 0.7)] * 9), "week", baseline_f1=0.7).first()
+    psi = {m.feature: m.psi for m in doc.data_drift.metrics}
+    assert set(DRIFT_ENGINEERED) < set(psi) and len(psi) == 20
+    assert (doc.status, doc.data_drift.status, doc.data_drift.top_feature) == ("drift", "drift", "payment_format")
+    assert all(value == 0 for feature, value in psi.items() if feature != "payment_format")
+    assert doc.target_drift.status == "ok" and doc.target_drift.score == 0
+    assert abs(doc.concept_drift.f1 - 2 / 3) < 1e-12 and doc.concept_drift.status == "ok"
+
+
+def test_drift_report_waits_for_rows_and_labels(spark):
+    reference, current = wires_then_cash(spark, 0)
+    short = drift_document(reference, current.limit(29), labelled(spark, [(1, 1, 0.8)] * 25), "week").first()
+    assert (short.status, short.data_drift.score, short.concept_drift.status) == ("not_enough_data", 0.0, "not_enough_labels")
+    unlabelled = current.withColumn("is_laundering", F.when(F.col("tx_id") < 20, F.col("is_laundering")))
+    doc = drift_document(reference, unlabelled, labelled(spark, [(0, 0, 0.1)] * 20), "week").first()
+    assert (doc.status, doc.target_drift.status, doc.concept_drift.status) == ("ok", "not_enough_labels", "not_enough_labels")
