@@ -13,9 +13,10 @@ from ..operators import drift, logs
 from ..operators.features import with_row_features
 from ..operators.frames import one_row_join
 from ..operators.sampling import first_lines
-from ..session import new_location, storage_root
+from ..session import new_location
 from ..schema import DRIFT_CATEGORICAL, DRIFT_ENGINEERED, DRIFT_NUMERIC, HI_RATE_FILE, LO_RATE_FILE
 from ..sources.feed import PAYMENTS_SQL, payments
+from ..sources.log_store import append, read_log
 from ..sources.tables import read_table
 from . import models
 from .sampling import drift_reference, reference_snapshot
@@ -209,19 +210,19 @@ def _model_decisions(spark: SparkSession, base: str, current: DataFrame, min_lab
 
 def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: int = 30,
                  fallback_rows: int = 50_000, current: DataFrame | None = None,
-                 current_path: str | None = None) -> tuple[DataFrame, DataFrame, str, float | None]:
+                 current_path: str | None = None, log: str | None = None) -> tuple[DataFrame, DataFrame, str, float | None]:
     """Current rows for a check, their labelled decisions, their source and the model's saved F1.
 
     An explicit batch of payments or a payments table path when given (an empty batch counts
-    as absent), else the latest logged predictions when there are at least ``min_rows`` of
-    them, else the first lines of the last delivery file. Logged predictions keep their
+    as absent), else the latest predictions logged in the folder ``log`` (by default ``base``) when
+    there are at least ``min_rows`` of them, else the first lines of the last delivery file. Logged predictions keep their
     logged decisions; other rows are scored by the model in force."""
     if current is not None and not current.isEmpty():
         source = "request_batch"
     elif current_path is not None:
         current, source = spark.read.parquet(current_path), "path"
     else:
-        recent = logs.recent_payloads(read_table(spark, base, "prediction_log"), read_table(spark, base, "label_feedback"), limit)
+        recent = logs.recent_payloads(read_table(spark, log or base, "prediction_log"), read_table(spark, log or base, "label_feedback"), limit)
         if recent.count() >= min_rows:
             current = payload_payments(recent, keep=("prediction_id", "label", "predicted_class", "probability"))
             current = current.withColumn("is_laundering", F.coalesce(F.col("label"), F.col("is_laundering")))
@@ -234,9 +235,10 @@ def drift_inputs(spark: SparkSession, base: str, limit: int = 1000, min_rows: in
 
 
 def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | None = None,
-                          current: DataFrame | None = None, current_path: str | None = None) -> DataFrame:
+                          current: DataFrame | None = None, current_path: str | None = None,
+                          log: str | None = None) -> DataFrame:
     """The nested report of one drift check, also written as a JSON document."""
-    current, labelled, source, saved_f1 = drift_inputs(spark, base, current=current, current_path=current_path)
+    current, labelled, source, saved_f1 = drift_inputs(spark, base, current=current, current_path=current_path, log=log)
     baseline_f1 = saved_f1 if baseline_f1 is None else baseline_f1
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
@@ -251,10 +253,12 @@ def drift_report_document(spark: SparkSession, base: str, baseline_f1: float | N
 
 
 def drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None,
-                current: DataFrame | None = None, current_path: str | None = None) -> DataFrame:
-    """Run one drift check, write its report and append its row to the drift-run log."""
-    report = drift_report_document(spark, base, baseline_f1, current, current_path)
-    return append_drift_run(spark, report)
+                current: DataFrame | None = None, current_path: str | None = None, log: str | None = None) -> DataFrame:
+    """Run one drift check, write its report and append its row to the service's drift log.
+
+    With ``log``, the folder of the service's logs, the predictions logged there are checked."""
+    report = drift_report_document(spark, base, baseline_f1, current, current_path, log)
+    return append_drift_run(spark, report, log or models.service_folder(spark, base))
 
 
 def drift_run_record(report: DataFrame, run_id: int) -> DataFrame:
@@ -268,12 +272,11 @@ def drift_run_record(report: DataFrame, run_id: int) -> DataFrame:
         F.to_json(F.struct(*[F.col(c) for c in report.columns])).alias("details_json"))
 
 
-def append_drift_run(spark: SparkSession, report: DataFrame, log_path: str | None = None) -> DataFrame:
-    """Append the drift-run record of a report to the run log and return that record."""
+def append_drift_run(spark: SparkSession, report: DataFrame, log: str) -> DataFrame:
+    """Append the drift-run record of a report to the drift log in the folder ``log`` and return that record."""
     run_id = int(time.time() * 1_000_000)
-    log_path = log_path or f"{storage_root(spark)}/drift_runs"
-    drift_run_record(report, run_id).write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path).where(F.col("run_id") == F.lit(run_id))
+    append(drift_run_record(report, run_id), log, "drift_log", "checks", run_id)
+    return read_log(spark, log, "drift_log").where(F.col("run_id") == F.lit(run_id))
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------

@@ -22,6 +22,7 @@ from ..schema import CATEGORICAL_COLUMNS, HI_RATE_FILE, LO_RATE_FILE
 from ..session import materialize, new_location, path_exists, storage_root
 from ..sources.feed import normalize_payments, payments, read_transfers
 from ..sources.inbound import normalize_records, validate_records
+from ..sources.log_store import append
 from ..sources.snapshots import publish_once, snapshot_folder, snapshot_key
 from ..sources.tables import read_table
 from ..sources.tracking import baseline_metrics, experiment_runs
@@ -193,7 +194,12 @@ def model_artifact(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- retraining -------------------------------------------------------------------------
 
-def _record_job_event(spark: SparkSession, job_id: int, status: str, **values) -> None:
+def service_folder(spark: SparkSession, base: str) -> str:
+    """Where the service of a feed keeps its own logs; the log views take it as their folder."""
+    return f"{storage_root(spark)}/service/{snapshot_key(base.rstrip('/'))}"
+
+
+def _record_job_event(spark: SparkSession, log: str, job_id: int, status: str, **values) -> None:
     row = [(int(time.time() * 1_000_000), job_id, status, values.get("finished"), values.get("run_ref"),
             values.get("error"), values.get("metrics_json"))]
     df = spark.createDataFrame(row, "event_id long, job_id long, status string, finished boolean, run_ref string, "
@@ -201,17 +207,19 @@ def _record_job_event(spark: SparkSession, job_id: int, status: str, **values) -
     df = df.select("event_id", "job_id", F.current_timestamp().alias("event_time"), "status",
                    F.when(F.col("finished"), F.current_timestamp()).alias("finished_at"), "run_ref", "error",
                    "metrics_json")
-    df.write.mode("append").parquet(f"{storage_root(spark)}/retraining/job_events")
+    append(df, log, "job_events", "retraining", row[0][0])
 
 
-def _log_run(spark: SparkSession, run_id: str, metrics: dict, params: dict, run_name: str) -> None:
+def _log_run(spark: SparkSession, log: str, run_id: str, metrics: dict, params: dict, run_name: str) -> None:
     """Append the run's metrics and parameters as experiment-run file lines."""
     epoch = int(time.time() * 1000)
     lines = [("1", run_id, f"metrics/{k}", 1, f"{epoch} {float(v)} 0") for k, v in metrics.items() if v is not None]
     lines += [("1", run_id, f"params/{k}", 1, str(v)) for k, v in params.items()]
     lines.append(("1", run_id, "tags/run_name", 1, run_name))
-    spark.createDataFrame(lines, "experiment_id string, run_id string, file_path string, line_no int, line string") \
-        .write.mode("append").parquet(f"{storage_root(spark)}/tracking/lines")
+    first = time.time_ns() // 1000
+    df = spark.createDataFrame([(first + i, *line) for i, line in enumerate(lines)],
+                               "line_id long, experiment_id string, run_id string, file_path string, line_no int, line string")
+    append(df, log, "tracking_lines", "retraining", first)
 
 
 def baseline_for(spark: SparkSession, base: str, run_id: str | None) -> dict | None:
@@ -229,26 +237,28 @@ def baseline_for(spark: SparkSession, base: str, run_id: str | None) -> dict | N
 
 
 def retrain_job(spark: SparkSession, base: str, max_rows: int = 300_000, min_positives: int = 500,
-                seed: int = 42, promoted_run_id: str | None = None) -> DataFrame:
+                seed: int = 42, promoted_run_id: str | None = None, log: str | None = None) -> DataFrame:
     """Retrain on the imbalanced sample, choose the F2 threshold on the test split, gate
     against the promoted run's baseline, save the model, promote it and refresh the
-    drift reference when accepted; job status events are recorded throughout."""
+    drift reference when accepted; job status events and the run's metrics go to the
+    service's logs in the folder ``log``."""
+    log = log or service_folder(spark, base)
     job_id = int(time.time() * 1_000_000)
-    _record_job_event(spark, job_id, "queued")
-    _record_job_event(spark, job_id, "running")
+    _record_job_event(spark, log, job_id, "queued")
+    _record_job_event(spark, log, job_id, "running")
     out_schema = ("status string, threshold double, precision double, recall double, f1 double, f2 double, "
                   "roc_auc double, pr_auc double, train_rows bigint, train_positives bigint, accepted boolean")
     try:
-        row = _retrained(spark, base, job_id, max_rows, min_positives, seed, promoted_run_id)
+        row = _retrained(spark, base, log, job_id, max_rows, min_positives, seed, promoted_run_id)
     except Exception as err:
-        _record_job_event(spark, job_id, "failed", finished=True, error=str(err)[:2000])
+        _record_job_event(spark, log, job_id, "failed", finished=True, error=str(err)[:2000])
         if not isinstance(err, ValueError):
             raise
         row = ("failed",) + (None,) * 10
     return spark.createDataFrame([row], out_schema)
 
 
-def _retrained(spark: SparkSession, base: str, job_id: int, max_rows: int, min_positives: int, seed: int,
+def _retrained(spark: SparkSession, base: str, log: str, job_id: int, max_rows: int, min_positives: int, seed: int,
                promoted_run_id: str | None) -> tuple:
     """Train, gate, save and maybe promote one model; the job's result row."""
     sample = materialize(sampling.imbalanced_sample(payments(spark, base), max_rows, min_positives, seed), "retrain_sample")
@@ -272,7 +282,7 @@ def _retrained(spark: SparkSession, base: str, job_id: int, max_rows: int, min_p
     path = f"{storage_root(spark)}/models/{run_id}"
     models.save_artifact(spark, model, path, LIVE_FEATURES, MODEL_KIND, best["threshold"], metrics)
     pre.save(f"{path}/preprocessor")
-    _log_run(spark, run_id, {k: metrics[k] for k in ("f2", "recall", "precision", "f1", "threshold", "roc_auc",
+    _log_run(spark, log, run_id, {k: metrics[k] for k in ("f2", "recall", "precision", "f1", "threshold", "roc_auc",
                                                      "pr_auc")},
              {"model_kind": MODEL_KIND, "max_rows": max_rows, "min_positives": min_positives, "seed": seed},
              f"retrain-{job_id}")
@@ -281,7 +291,7 @@ def _retrained(spark: SparkSession, base: str, job_id: int, max_rows: int, min_p
             .withColumn("promoted_at", F.current_timestamp()) \
             .write.mode("append").parquet(promotions_folder(spark, base))
         refresh_reference(spark, base, sample, seed=seed)
-    _record_job_event(spark, job_id, "completed", finished=True, run_ref=run_id,
+    _record_job_event(spark, log, job_id, "completed", finished=True, run_ref=run_id,
                       metrics_json=json.dumps({k: metrics[k] for k in ("f2", "recall", "precision", "threshold",
                                                                           "accepted", "train_rows")}))
     return ("completed", best["threshold"], best["precision"], best["recall"], best["f1"], best["f2"], auc, ap,

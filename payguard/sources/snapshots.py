@@ -23,6 +23,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def found_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern."""
+    fs, hpath = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(hpath) or []]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)
@@ -76,9 +82,8 @@ def replace(spark: SparkSession, folder: str, df: DataFrame) -> DataFrame:
 
 def latest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The version of a replaceable table published last, None before the first."""
-    fs, pattern = _fs(spark, f"{folder}/LATEST-*")
-    versions = sorted(s.getPath().toString() for s in fs.globStatus(pattern) or [])
-    return spark.read.parquet(read_text(spark, versions[-1]).strip()) if versions else None
+    versions = found_paths(spark, f"{folder}/LATEST-*")
+    return spark.read.parquet(read_text(spark, max(versions)).strip()) if versions else None
 
 
 def publish_once(spark: SparkSession, folder: str, build: Callable[[str], None]) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import TABLE_SCHEMAS
 from ..session import path_exists
+from .log_store import has_log, read_log
 
 
 def table_path(base: str, name: str) -> str:
@@ -36,10 +37,12 @@ def read_table(spark: SparkSession, base: str, name: str, declared: bool = True)
     """Read one table with its declared schema (or, unless ``declared``, the columns its files have).
 
     The table is ``<base>/<name>.parquet`` (a file or a folder of part files) or, as
-    delivered files accumulate, the files ``<base>/<name>*.parquet``. Fails clearly when
-    neither exists.
+    delivered files accumulate, the files ``<base>/<name>*.parquet``, or a log that the service
+    writes there itself. Fails clearly when none exists.
     """
     schema = TABLE_SCHEMAS.get(name) if declared else None
+    if schema is not None and has_log(spark, base, name):
+        return read_log(spark, base, name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     path = table_path(base, name)
     if path_exists(spark, path):

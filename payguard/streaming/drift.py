@@ -2,9 +2,9 @@
 
 The prediction log is read as a stream only to trigger: each micro-batch means the log
 has grown, and the batch function runs one full drift check over the stored log and
-writes one drift-run record into a folder named by the batch id (a replayed batch
-rewrites the same record). A processing-time trigger gives the periodic schedule; the
-job below drains what is available and stops, as a scheduler-launched run does.
+appends one drift-run record, numbered by the batch (a replayed batch rewrites the same
+record). A processing-time trigger gives the periodic schedule; the job below drains what
+is available and stops, as a scheduler-launched run does.
 """
 
 from __future__ import annotations
@@ -12,20 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.drift import drift_report_document, drift_run_record
-from ..session import path_exists
-from ..schema import DRIFT_LOG_SCHEMA
+from ..sources.log_store import append, read_log
 from .runner import read_stream, run_available, stream_folder
 
 
-def scheduled_drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None) -> DataFrame:
-    """Drift checks triggered by growth of the prediction log; returns the run records."""
+def scheduled_drift_check(spark: SparkSession, base: str, baseline_f1: float | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Drift checks triggered by growth of the prediction log; returns the drift log they wrote."""
     folder = stream_folder(spark, "scheduled_drift", f"{base}/prediction_log")
 
     def check(batch: DataFrame, batch_id: int) -> None:
         report = drift_report_document(spark, base, baseline_f1)
-        drift_run_record(report, batch_id).write.mode("overwrite").parquet(f"{folder}/drift_runs/batch={batch_id}")
+        append(drift_run_record(report, batch_id), folder, "drift_log", "timer", batch_id)
 
-    run_available(read_stream(spark, base, "prediction_log"), folder, foreach_batch=check)
-    if not path_exists(spark, f"{folder}/drift_runs"):
-        return spark.createDataFrame([], DRIFT_LOG_SCHEMA)
-    return spark.read.parquet(f"{folder}/drift_runs").drop("batch")
+    run_available(read_stream(spark, base, "prediction_log", max_files), folder, foreach_batch=check)
+    return read_log(spark, folder, "drift_log")
