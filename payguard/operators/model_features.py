@@ -137,19 +137,18 @@ def offline_features(raw_payments: DataFrame) -> DataFrame:
     return out.select("tx_id", *OFFLINE_NUMERIC, *OFFLINE_CATEGORICAL, F.col("is_laundering").alias("label"))
 
 
-def fold_features(payments: DataFrame) -> DataFrame:
-    """The 29-column out-of-fold table, statistics over the whole input (named accounts only)."""
-    out = row_features(payments)
+def fold_features(payments: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The 29-column out-of-fold table of ``rows`` (all payments by default), statistics and codes
+    over all payments (named accounts only)."""
+    out = row_features(payments if rows is None else rows)
     out = out.withColumns({"log_amount_paid": F.when(F.col("amount_paid") > -1, F.log1p("amount_paid")),
                            "log_amount_recv": F.when(F.col("amount_received") > -1, F.log1p("amount_received"))})
-    named = out.where(F.col("from_account").isNotNull())
-    s = accounts.sender_stats(named)
-    named_r = out.where(F.col("to_account").isNotNull())
-    r = accounts.receiver_stats(named_r)
+    s = accounts.sender_stats(payments.where(F.col("from_account").isNotNull()))
+    r = accounts.receiver_stats(payments.where(F.col("to_account").isNotNull()))
     out = out.join(s, "from_account", "left").join(r, "to_account", "left")
     out = out.withColumns({
         "sender_std_paid": F.coalesce(F.col("sender_std_paid"), F.lit(0.0)),
         "fanout_ratio": F.col("sender_unique_recv") / (F.col("sender_tx_count") + 1),
         "fanin_ratio": F.col("recv_unique_sender") / (F.col("recv_tx_count") + 1)})
-    out = encode.encode_with_label_codes(out, encode.label_codes(payments))
+    out = encode.encode_with_label_codes(out, materialize(encode.label_codes(payments), "label_codes"))  # read by five joins
     return out.withColumns({c: F.col(c).cast("double") for c in FOLD_FEATURES})

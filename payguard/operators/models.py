@@ -76,11 +76,13 @@ def prepare(df: DataFrame, features: Sequence[str], label: str | None = None) ->
 
 
 def score(model: PipelineModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Adds ``probability_1``: the model's probability of the laundering class, clipped to [0, 1]."""
+    """Adds ``probability_1``: the model's probability of the laundering class, clipped to [0, 1],
+    and ``raw_score``: its output before the conversion to a probability."""
     out = model.transform(prepare(df, features))
     p = vector_to_array(F.col("probability"))[1]
     drop = [c for c in ("features", "scaled", "rawPrediction", "probability", "prediction") if c in out.columns]
-    return out.withColumn("probability_1", F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))).drop(*drop)
+    return out.withColumns({"probability_1": F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)),
+                            "raw_score": vector_to_array(F.col("rawPrediction"))[1]}).drop(*drop)
 
 
 def decide(probability: Column, threshold: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import parse_any_time, parse_feed_time
 from ..operators import evaluation, logs, models, sampling
+from ..operators.contributions import TreePaths, largest_contribution, mean_contributions, with_contributions
 from ..operators.cumulative import running_totals
 from ..operators.encode import encode_with_label_codes, label_codes
 from ..operators.model_features import (FOLD_FEATURES, LIVE_FEATURES, OFFLINE_NUMERIC,
@@ -479,28 +480,30 @@ def permutation_importance(spark: SparkSession, base: str, seed: int = 42) -> Da
 
 
 def feature_importance_top10(spark: SparkSession, base: str, sample_rows: int = 1000, seed: int = 42) -> DataFrame:
-    """Ten most important features of the final out-of-fold model: mean absolute change in
-    the predicted probability over a random sample of rows when the feature is set to its
-    sample mean (an occlusion contribution), ranked with ties by name."""
-    model, _, _ = models.load_artifact(spark, oof_final_model_path(spark, base, seed))
-    data = fold_features(payments(spark, base)).where(F.col("is_laundering").isNotNull())
-    sample = sampling.smallest_by_hash(data, sample_rows, seed)
-    rows = models.prepare(sample, FOLD_FEATURES).select(_feature_array(FOLD_FEATURES).alias("x")).persist()
-    try:
-        means = rows.select(F.posexplode("x").alias("j", "v")).groupBy("j").agg(F.avg("v").alias("m"))
-        base_p = _scenario_scores(model, rows.withColumn("id", F.monotonically_increasing_id()))
-        base_p = base_p.select("id", "x", F.col("p").alias("p0")).persist()
-        m = {r["j"]: r["m"] for r in means.collect()}
-        spec = [F.struct(F.lit(j).alias("j"), F.lit(f).alias("feature"), F.lit(m.get(j, 0.0)).alias("m"))
-                for j, f in enumerate(FOLD_FEATURES)]
-        # one scenario per (feature, sampled row)
-        scen = base_p.select("*", F.explode(F.array(*spec)).alias("s")).select("id", "x", "p0", "s.*").withColumn(
-            "x", F.transform("x", lambda v, i: F.when(i == F.col("j"), F.col("m")).otherwise(v)))
-        scored = _scenario_scores(model, scen)
-        contrib = scored.groupBy("feature").agg(F.avg(F.abs(F.col("p") - F.col("p0"))).alias("importance"))
-        contrib = spark.createDataFrame(contrib.collect(), contrib.schema)
-        base_p.unpersist()
-    finally:
-        rows.unpersist()
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return contrib.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
+    """Ten most important features of the final out-of-fold model: mean absolute contribution to
+    the raw score over a random sample of labelled payments, ranked with ties by name."""
+    path = oof_final_model_path(spark, base, seed)
+    rows = payments(spark, base)
+    sample = materialize(sampling.smallest_by_hash(rows.where(F.col("is_laundering").isNotNull()), sample_rows, seed), "importance_sample")
+    feats = models.prepare(materialize(fold_features(rows, sample).select(*FOLD_FEATURES), "importance_features"), FOLD_FEATURES)
+    found = mean_contributions(with_contributions(feats, FOLD_FEATURES, TreePaths.load(spark, path)))
+    w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())  # one row for each feature
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
+
+
+def alert_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment that the model in force flags, with each feature's contribution to its score.
+
+    The features ranked by mean absolute contribution are written beside the alerts."""
+    path = promoted_model_path(spark, base) or risk_model_path(spark, base)
+    model, threshold, _ = models.load_artifact(spark, path)
+    pre, paths = Preprocessor.load(spark, f"{path}/preprocessor"), TreePaths.load(spark, path)
+    scored = models.prepare(score_live(model, pre, payments(spark, base)), LIVE_FEATURES)
+    flagged = scored.where(F.col("probability_1") >= F.lit(0.5 if threshold is None else float(threshold))).dropDuplicates(["tx_id"])
+    folder = new_location(spark, "alert_reasons")
+    with_contributions(flagged, LIVE_FEATURES, paths).select(
+        "tx_id", F.col("probability_1").alias("probability"), "raw_score", F.lit(paths.base_value).alias("base_value"), "contributions",
+        largest_contribution(F.col("contributions"), LIVE_FEATURES).alias("main_feature")).write.parquet(f"{folder}/alerts")
+    alerts = spark.read.parquet(f"{folder}/alerts")
+    mean_contributions(alerts).orderBy(F.desc("importance"), "feature").coalesce(1).write.parquet(f"{folder}/features")
+    return alerts
