@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payguard.llm.columns import unused
 from payguard.llm.exact_copies import drop_exact_copies
 from payguard.llm.near_copies import drop_near_copies
 from payguard.llm.packing import pack_documents
@@ -32,7 +33,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    return remove_repeats(docs).select(docs.columns)
+    counts = unused(docs, "n_words"), unused(docs, "n_removed")
+    return remove_repeats(docs, counts=counts).drop(*counts)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

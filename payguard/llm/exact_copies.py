@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .columns import unused
 from .totals import slices
 
 #: Characters in a block. Most texts are one block, which needs no pairing.
@@ -111,9 +112,10 @@ def drop_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """``docs`` with one row of each group of equal texts: one that has the group's largest key.
 
     A row is known by its key and its text, so different texts that share a key, or have none,
-    all stay. A null key stays only where its group has no other.
+    all stay. A null key stays only where its group has no other. All columns stay as they are.
     """
-    keep = exact_copy_groups(docs, key, text).where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_kept_text"))
-    marked = docs.withColumn("_text", text_digest(text))
-    same = F.col(key).eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
-    return marked.join(keep, same, "left_semi").dropDuplicates([key, "_text"]).drop("_text")
+    digest, kept, kept_digest = (unused(docs, name) for name in ("text_digest", "kept_key", "kept_digest"))
+    keep = exact_copy_groups(docs, key, text).where("kept").select(F.col("doc_id").alias(kept), F.col("text_sha256").alias(kept_digest))
+    marked = docs.withColumn(digest, text_digest(text))
+    same = F.col(key).eqNullSafe(F.col(kept)) & (F.col(digest) == F.col(kept_digest))
+    return marked.join(keep, same, "left_semi").dropDuplicates([key, digest]).drop(digest)

@@ -15,8 +15,8 @@ def sampled_texts(docs: DataFrame, labels: DataFrame, size: int, key: str = "doc
     """(text, label) of at most ``size`` labelled documents, those whose keys hash lowest.
 
     ``labels`` has columns key and label without nulls. Only the chosen keys, at most ``size``,
-    are sent to the tasks that read texts.
+    are sent to the tasks that read texts. Of documents that repeat a key one counts.
     """
     chosen = labels.select(F.col(key).alias("_key"), "label").orderBy(F.xxhash64(key), key, "label").limit(size)
-    return (docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-            .select(F.col(text).cast("string").alias("text"), "label"))
+    found = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).join(F.broadcast(chosen), F.col("key") == F.col("_key"))
+    return found.groupBy("key", "label").agg(F.min("text").alias("text")).select("text", "label")

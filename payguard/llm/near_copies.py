@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import component_roots
 from ..session import materialize, ship_package
+from .columns import unused
 from .exact_copies import text_digest
 
 BITS = 64
@@ -188,9 +189,11 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     """``docs`` with one row of each near-copy group: one that has the group's smallest key.
 
     A row is known by its key and its text, so texts of different groups that share a key, or
-    have none, all stay. Rows with a null key stay only where their group has no other.
+    have none, all stay. Rows with a null key stay only where their group has no other. All columns
+    stay as they are.
     """
-    marked = docs.withColumn("_row", F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), text_digest(text).alias("text")))
-    groups = near_copy_groups(marked, "_row", text, shingle, most)
-    keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return marked.join(keep, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row, kept = unused(docs, "row_key"), unused(docs, "kept_row")
+    marked = docs.withColumn(row, F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), text_digest(text).alias("text")))
+    groups = near_copy_groups(marked, row, text, shingle, most)
+    keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias(kept))
+    return marked.join(keep, F.col(row).eqNullSafe(F.col(kept)), "left_semi").dropDuplicates([row]).drop(row)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .columns import unused
 from .labelled import sampled_texts
 
 #: At most so many labelled texts are fitted and broadcast.
@@ -126,5 +127,6 @@ def score_quality(docs: DataFrame, model: Neighbours, text: str = "text", name:
 
 
 def drop_poor(docs: DataFrame, model: Neighbours, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose text scores under ``threshold``."""
-    return score_quality(docs, model, text, "_quality").where(F.col("_quality") >= threshold).drop("_quality")
+    """``docs`` without the rows whose text scores under ``threshold``; all columns stay as they are."""
+    score = unused(docs, "quality_score")
+    return score_quality(docs, model, text, score).where(F.col(score) >= threshold).drop(score)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .columns import unused
 
 WINDOW = 13
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -80,14 +81,15 @@ def without(text: str, gone: np.ndarray, width: int) -> tuple[str, int]:
     return b" ".join(runs).decode("utf-8", "replace"), int(covered.sum())
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, and the columns n_words (before) and n_removed.
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW,
+                   counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, and how many words it had and lost.
 
     A word goes if it lies in a window of ``width`` consecutive words that also occurs in a
     document with a smaller integer key; overlapping windows merge, so whole passages go.
     Windows are judged on the texts as given. A document without such words keeps its text as
     it is, null included. Rows that repeat a key do not cut each other; rows with a null key
-    are neither cut nor compared. Columns named n_words or n_removed are replaced, others stay.
+    are neither cut nor compared. The two numbers replace columns named as in ``counts``, others stay.
     An empty table stays empty.
 
     Documents are dealt out in blocks. A block sends each of its distinct windows once, with
@@ -99,13 +101,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks, buckets = 2 * parts, parts
-    docs = docs.drop("n_words", "n_removed").withColumn(text, F.col(text).cast("string"))
-    dealt = docs.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")).repartition(parts, "_block")
+    docs = docs.drop(*counts).withColumn(text, F.col(text).cast("string"))
+    at = unused(docs, "block")
+    # a key that repeats, or rows without one, spread over the blocks by their texts
+    dealt = docs.withColumn(at, F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")).repartition(parts, at)
 
     def send(table: pa.Table) -> pa.Table:
         found = Windows(table.column(key).cast(pa.int64()), table.column(text), width, buckets)
         rows = [(b, w.tobytes(), o.tobytes(), n.tobytes()) for b, w, o, n in found.parts()]
-        block = table.column("_block")[0].as_py()
+        block = table.column(at)[0].as_py()
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "_block": pa.array([block] * len(rows), pa.int32()),
                          **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("windows", "owners", "counts"), 1)}})
 
@@ -135,10 +139,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         n_words = [len((t.as_py() or "").encode("utf-8", "replace").split()) for t in texts]
         if kept:
             texts = pa.array([kept.get(i, t) for i, t in enumerate(texts.to_pylist())], pa.string())
-        table = table.set_column(table.schema.get_field_index(text), text, texts).drop_columns(["_block"])
-        return table.append_column("n_words", pa.array(n_words, pa.int64())).append_column("n_removed", pa.array(removed))
+        table = table.set_column(table.schema.get_field_index(text), text, texts).drop_columns([at])
+        return table.append_column(counts[0], pa.array(n_words, pa.int64())).append_column(counts[1], pa.array(removed))
 
-    sent = dealt.groupBy("_block").applyInArrow(send, "bucket int, _block int, windows binary, owners binary, counts binary")
+    sent = dealt.groupBy(at).applyInArrow(send, "bucket int, _block int, windows binary, owners binary, counts binary")
     answers = sent.groupBy("bucket").applyInArrow(answer, "_block int, bucket int, earlier binary")
-    schema = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
-    return dealt.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(cut, schema)
+    schema = docs.withColumns({name: F.lit(0).cast("long") for name in counts}).schema
+    return dealt.groupBy(at).cogroup(answers.groupBy("_block")).applyInArrow(cut, schema)
