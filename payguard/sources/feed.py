@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.amounts import clean_amount
 from ..operators.sampling import first_lines
 from ..functions.time import parse_feed_time
 from ..schema import FEED_CSV_COLUMNS, PAYMENT_COLUMNS, TRANSFERS_SCHEMA
 from ..session import path_exists
+from .csv_records import csv_records
 from .tables import read_table
 
 TEXT_COLUMNS = ["from_bank", "from_account", "to_bank", "to_account",
@@ -71,38 +71,25 @@ def write_payments(df: DataFrame, path: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Raw feed rows of delivered CSV files, taken by position under whatever header they have.
 
-    A delivery is a ``.csv`` file or a folder of that name with part files; ``source_file`` is
-    its name. Missing deliveries are skipped; none at all is an error, and so is a record that
-    does not have eleven fields. Quoted text may hold line breaks; empty text reads as null.
+    ``source_file`` is the delivery's name and ``place`` grows along its lines. Missing deliveries are
+    skipped; none at all is an error, and so is a header or record that does not have eleven
+    fields. Quoted text may hold line breaks; empty text reads as null.
     """
     found = [p for p in paths if path_exists(spark, p)]
     if not found:
         raise FileNotFoundError(f"no transaction files found among {list(paths)}")
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in FEED_CSV_COLUMNS])
-    raw = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True)
-           .option("escape", '"').csv(found))
     casts = {"amount_received": "double", "amount_paid": "double", "is_laundering": "int"}
-    return raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.regexp_extract("_metadata.file_path", r"([^/]+\.csv)(?:/[^/]*)?$", 1).alias("source_file"),
-        *[F.col(c).try_cast(casts[c]).alias(c) if c in casts else F.nullif(F.col(c), F.lit("")).alias(c)
-          for c in FEED_CSV_COLUMNS])
+    return csv_records(spark, found, FEED_CSV_COLUMNS).select(
+        "source_file", "place", *[F.col(c).try_cast(casts[c]).alias(c) if c in casts else F.nullif(F.col(c), F.lit("")).alias(c)
+                                  for c in FEED_CSV_COLUMNS])
 
 
 def read_feed_csv(spark: SparkSession, paths: Sequence[str], line_offset_step: int = 10**12) -> DataFrame:
     """Delivered CSV files (see ``read_deliveries``) with a ``tx_id`` that follows the order of
-    ``paths``, then of a delivery's part files, then of their lines.
-
-    One task reads a file from its start, so a line's place is its running id less the file's
-    first one, whatever files the task read before.
-    """
-    rows = read_deliveries(spark, paths).withColumn("_at", F.monotonically_increasing_id())
+    ``paths``, then of a delivery's part files, then of their lines."""
     names = F.array(*[F.lit(p.rstrip("/").rsplit("/", 1)[-1]) for p in paths])
-    files = rows.groupBy("source_file", "_path").agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.partitionBy("source_file").orderBy("_path").rowsBetween(Window.unboundedPreceding, -1))
-    starts = files.select("_path", ((F.array_position(names, F.col("source_file")) - 1) * F.lit(line_offset_step)
-                                    + F.coalesce(before, F.lit(0)) - F.col("first")).alias("_start"))
-    return rows.join(starts, "_path").select((F.col("_start") + F.col("_at")).alias("tx_id"), "source_file", *FEED_CSV_COLUMNS)
+    first = (F.array_position(names, F.col("source_file")) - 1) * F.lit(line_offset_step)
+    return read_deliveries(spark, paths).select((first + F.col("place")).alias("tx_id"), "source_file", *FEED_CSV_COLUMNS)
 
 
 def check_feed_columns(df: DataFrame, expected: int = len(TRANSFERS_SCHEMA.fields)) -> DataFrame:

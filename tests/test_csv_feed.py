@@ -1,6 +1,6 @@
 """Reading delivered CSV files by position, skipping missing files, and normalising them."""
 
-import os
+import csv
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +32,36 @@ def test_reads_files_by_position_and_skips_missing(spark, tmp_path):
     assert normalize_payments(raw).where(F.col("ts").isNull()).count() == 0
 
 
+def test_line_breaks_in_quotes_and_many_ranges(spark, tmp_path):
+    # made-up records whose quoted text holds line breaks, marks, commas and what looks like a record
+    notes = ["plain", 'said "no"', "two\nlines", "\n\n", 'a "b\nc" d,', "x\r\ny", FILE_A.splitlines()[1], ' "', " padded "]
+    rows = [[f"2026/03/0{1 + i % 9} 10:00", str(i), notes[i % len(notes)], "7", notes[i * 5 % len(notes)], "1.5", "Yen", "2.5", "Yen", "Cash", "0"]
+            for i in range(700)]
+    path = tmp_path / "trans_n.csv"
+    with open(path, "w", newline="") as f:
+        f.write(HEADER)
+        csv.writer(f, lineterminator="\r\n").writerows(rows[:350])
+        f.write("\n")
+        csv.writer(f, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(rows[350:])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_feed_csv(spark, [str(path)])
+        ranges = spark.read.text(str(path)).select("_metadata.file_block_start").distinct().count()
+        found = [(r.from_bank, r.from_account, r.to_account) for r in got.orderBy("tx_id").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert ranges > 5
+    assert [(a, b.replace("\r", ""), c.replace("\r", "")) for a, b, c in found] == [(r[1], r[2].replace("\r", ""), r[4].replace("\r", "")) for r in rows]
+
+
+@pytest.mark.parametrize("text", [HEADER.replace(",Is Laundering", ""), HEADER + "2026/03/05 07:41,044,K7\n", FILE_A + FILE_A.splitlines()[1] + ",more\n"])
+def test_refuses_other_than_eleven_columns(spark, tmp_path, text):
+    path = tmp_path / "trans_w.csv"
+    path.write_text(text)
+    with pytest.raises(Exception, match="not 11 fields in a line of .*trans_w.csv"):
+        read_feed_csv(spark, [str(path)]).collect()
+
+
 def test_fails_without_any_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed_csv(spark, [str(tmp_path / "none.csv")])
