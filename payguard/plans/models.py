@@ -78,6 +78,17 @@ def _decisions(scored: DataFrame) -> DataFrame:
     return scored.select(F.col("is_laundering").alias("y"), F.col("probability_1").alias("score"))
 
 
+def fit_risk_model(spark: SparkSession, rows: DataFrame, path: str, seed: int = 42, max_rows: int = 300_000) -> None:
+    """Train on an imbalanced sample of ``rows`` and save the model with its F2 threshold and preprocessor."""
+    sample = materialize(sampling.imbalanced_sample(rows, max_rows=max_rows, seed=seed), "risk_sample")
+    split = materialize(sampling.stratified_split(sample, 0.2, seed), "risk_split")
+    model, pre = fit_live_model(split.where(F.col("split") == "train"), seed=seed)
+    scored = score_live(model, pre, split.where(F.col("split") == "test"))
+    best = evaluation.best_f2_threshold(_decisions(scored)).first().asDict()
+    models.save_artifact(spark, model, path, LIVE_FEATURES, MODEL_KIND, best["threshold"], best)
+    pre.save(f"{path}/preprocessor")
+
+
 def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: int = 300_000,
                     source_file: str | None = None) -> str:
     """The risk model of the feed, or of one delivery, trained once on the imbalanced sample and
@@ -87,18 +98,7 @@ def risk_model_path(spark: SparkSession, base: str, seed: int = 42, max_rows: in
     rows = payments(spark, base)
     if source_file:
         rows = rows.where(F.col("source_file") == source_file)
-
-    def build(path: str) -> None:
-        sample = materialize(sampling.imbalanced_sample(rows, max_rows=max_rows, seed=seed),
-                             "risk_sample")
-        split = materialize(sampling.stratified_split(sample, 0.2, seed), "risk_split")
-        model, pre = fit_live_model(split.where(F.col("split") == "train"), seed=seed)
-        scored = score_live(model, pre, split.where(F.col("split") == "test"))
-        best = evaluation.best_f2_threshold(_decisions(scored)).first().asDict()
-        models.save_artifact(spark, model, path, LIVE_FEATURES, MODEL_KIND, best["threshold"], best)
-        pre.save(f"{path}/preprocessor")
-
-    return publish_once(spark, folder, build)
+    return publish_once(spark, folder, lambda path: fit_risk_model(spark, rows, path, seed, max_rows))
 
 
 def promotions_folder(spark: SparkSession, base: str) -> str:
