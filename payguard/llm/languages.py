@@ -173,7 +173,7 @@ def fit_languages(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                 at = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["label", "at", "n"])
 
-    rows = sampled_texts(docs, known, size, key, text).mapInArrow(run, "label string, at long, n long").groupBy("label", "at").agg(F.sum("n"))
+    rows = sampled_texts(docs, known, size, key, text, even=True).mapInArrow(run, "label string, at long, n long").groupBy("label", "at").agg(F.sum("n"))
     counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for label, at, n in rows.collect():
         grams, scripts = counts.setdefault(label, (np.zeros(GRAMS), np.zeros(len(_NAMES))))

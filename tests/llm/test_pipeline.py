@@ -97,3 +97,9 @@ def test_sample_of_labelled_texts_stays_bounded_when_keys_repeat(spark):
     labels = spark.createDataFrame([(i, 1) for i in range(3)], "doc_id long, label int")
     assert sampled_texts(docs, labels, 2).count() == 2
 
+
+def test_rare_labels_take_their_turns(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('t', id) as text", "if(id % 1000 = 7, 'rare', 'common') as label")
+    found = sampled_texts(docs, docs.select("doc_id", "label"), 40, even=True).groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in found} == {"rare": 5, "common": 35}
+
