@@ -57,10 +57,8 @@ def roc_auc(df: DataFrame, y: str = "y", score: str = "score", one_class: float
     """
     counts = _score_counts(df, y, score)
     cum = running_totals(counts, [], "value", ["neg"])
-    part = cum.agg(F.sum(F.col("pos") * (F.col("neg_cum") - F.col("neg") + F.col("neg") * F.lit(0.5))).alias("s"))
-    totals = df.agg(F.count(F.when(F.col(y) == 1, 1)).cast("long").alias("n_pos"),
-                    F.count(F.when(F.col(y) == 0, 1)).cast("long").alias("n_neg"))
-    out = one_row_join(totals, part)
+    out = cum.agg(F.sum(F.col("pos") * (F.col("neg_cum") - F.col("neg") + F.col("neg") * F.lit(0.5))).alias("s"),
+                  *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"n_{c}") for c in ("pos", "neg")])
     auc = F.when((F.col("n_pos") == 0) | (F.col("n_neg") == 0), F.lit(one_class)).otherwise(
         F.col("s") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
     return out.select("n_pos", "n_neg", auc.cast("double").alias("roc_auc"))
@@ -71,10 +69,8 @@ def average_precision(df: DataFrame, y: str = "y", score: str = "score") -> Data
     null without positives."""
     counts = _score_counts(df, y, score)
     cum = running_totals(counts, [], "value", ["pos", "neg"], descending=True)
-    total = df.agg(F.count(F.when(F.col(y) == 1, 1)).alias("n_pos"))
     precision = F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))
-    part = cum.agg(F.sum(F.col("pos") * precision).alias("s"))
-    out = one_row_join(total, part)
+    out = cum.agg(F.sum(F.col("pos") * precision).alias("s"), F.coalesce(F.sum("pos"), F.lit(0)).alias("n_pos"))
     return out.select(F.when(F.col("n_pos") > 0, F.col("s") / F.col("n_pos")).alias("average_precision"))
 
 

@@ -7,13 +7,11 @@ table (the twin used for windows still open when the available input ends).
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_files
-from .runner import committed_watermark, read_stream, run_available, stream_folder
+from .runner import read_stream, run_available, stream_folder
 
 LATENESS = "1 hour"
 WINDOW = "5 minutes"
@@ -96,21 +94,20 @@ def finish_predictions(df: DataFrame) -> DataFrame:
 def windowed_monitor(spark: SparkSession, base: str, table: str, time_col: str, job: str, aggregate,
                      max_files: int | None = None) -> DataFrame:
     """Run ``aggregate`` over ``table`` as a stream with a 1-hour watermark and return every
-    window: those the stream emitted on closing, plus those still open at the final
-    watermark, computed by the same aggregation over the stored rows."""
+    window: those the stream emitted on closing, plus the later ones, which are still open,
+    computed by the same aggregation over the stored rows."""
     folder = stream_folder(spark, job, f"{base}/{table}")
     stream = read_stream(spark, base, table, max_files).withWatermark(time_col, LATENESS)
     run_available(aggregate(stream), folder)
     closed = spark.read.parquet(f"{folder}/out")
-    watermark: datetime | None = committed_watermark(spark, folder)
+    last_closed = closed.agg(F.max("w.end").alias("end")).first()["end"]  # windows close in order
     path, files = table_files(spark, base, table)
     rows = spark.read.schema(stream.schema).option("pathGlobFilter", files).parquet(path)
-    if watermark is not None:  # a window ends at most one window length after its rows
-        rows = rows.where(F.col(time_col) > F.lit(watermark) - F.expr(f"interval {WINDOW}"))
-    still_open = aggregate(rows)
-    if watermark is not None:
-        still_open = still_open.where(F.col("w.end") > F.lit(watermark))
-    return closed.unionByName(still_open)
+    if last_closed is None:
+        return aggregate(rows)
+    # a window ends at most one window length after its rows
+    rows = rows.where(F.col(time_col) > F.lit(last_closed) - F.expr(f"interval {WINDOW}"))
+    return closed.unionByName(aggregate(rows).where(F.col("w.end") > F.lit(last_closed)))
 
 
 def request_rate_windows(spark: SparkSession, base: str) -> DataFrame:

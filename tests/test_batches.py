@@ -28,6 +28,13 @@ def test_the_promoted_model_scores_requests_and_batches(spark):
     _, decisions, source, f1 = drift.drift_inputs(spark, base, current=labelled.limit(22))
     assert source == "request_batch" and decisions.count() == 22 and f1 is not None
 
+    alerts, scores = models.alert_reasons(spark, base).collect(), models.batch_score_transfers(spark, base)
+    flagged = {r.tx_id: r.probability for r in scores.where("prediction = 1").collect()}
+    assert {r.tx_id: r.probability for r in alerts} == flagged and len(alerts) == len(flagged) > 0
+    for r in alerts:
+        assert len(r.contributions) == 29 and abs(r.base_value + sum(r.contributions.values()) - r.raw_score) < 1e-6
+        assert r.main_feature == min(r.contributions, key=lambda name: (-r.contributions[name], name))
+
 
 def test_labels_and_unknown_feedback_are_stored(spark):
     base = data_dir("sf0.001")
