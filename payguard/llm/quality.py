@@ -10,19 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
+from ..session import materialize, ship_package
 from .columns import unused
 from .labelled import sampled_texts
 
 #: At most so many labelled texts are fitted and broadcast.
-SAMPLE = 6000
+SAMPLE = 8000
 NEIGHBOURS = 25
 DIMENSIONS = 32
 #: Texts compared with all labelled vectors at once.
 BLOCK = 256
 #: A text is kept from this score on.
 THRESHOLD = 0.3
-TERMS = 1024
+#: Terms for how a text is written, and as many for the letters of its words.
+STYLE = 1024
+TERMS = 2 * STYLE
+#: Term products are summed in bands of so many terms.
+BAND = 128
 
 # Kinds of bytes: lower-case and other letters, capitals, digits, blanks, line ends, and each ASCII punctuation mark by itself.
 _KINDS = np.zeros(256, np.int64)
@@ -31,22 +35,28 @@ for _i, _c in enumerate(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"):
     _KINDS[_c] = 5 + _i
 
 
+def _hashed(codes: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount((codes * 2654435761 % (1 << 32) >> 8) % size, minlength=STYLE) / len(codes)
+
+
 def terms(text: str | None) -> np.ndarray:
-    """Root shares of a text's terms: runs of three kinds of bytes, hashed, and how its words repeat.
+    """Root shares of a text's terms, as whole numbers up to 4096.
 
-    They tell how a text is written, not what it says, so they hold across languages.
+    The first half tells how it is written, in any language: runs of three kinds of bytes,
+    and how its words repeat. The second half tells its words: runs of three letters, in lower case.
     """
     line = (text or "").encode("utf-8", "replace")
     kinds = _KINDS[np.frombuffer(b" " + line + b"  ", np.uint8)]
-    runs = (kinds[:-2] * 1600 + kinds[1:-1] * 40 + kinds[2:]) * 2654435761 % (1 << 32) % (TERMS - 8)
-    shares = np.bincount(runs, minlength=TERMS) / len(runs)
+    letters = np.frombuffer(b" " + line.lower() + b"  ", np.uint8).astype(np.int64)
+    style = _hashed(kinds[:-2] * 1600 + kinds[1:-1] * 40 + kinds[2:], STYLE - 8)
     if words := line.split():
         n = len(words)
-        shares[-1] = sum(a == b for a, b in zip(words, words[1:])) / n
-        shares[-2] = sum(a == b for a, b in zip(words, words[2:])) / n
-        shares[-3] = 1 - len(set(words)) / n
-        shares[-4 - min(n.bit_length() // 3, 4)] = 0.05
-    return np.sqrt(shares).astype(np.float32)
+        style[-1] = sum(a == b for a, b in zip(words, words[1:])) / n
+        style[-2] = sum(a == b for a, b in zip(words, words[2:])) / n
+        style[-3] = 1 - len(set(words)) / n
+        style[-4 - min(n.bit_length() // 3, 4)] = 0.05
+    wording = _hashed(letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:], STYLE)
+    return np.rint(4096 * np.sqrt(np.concatenate([style, wording]))).astype(np.float32)
 
 
 @dataclass
@@ -60,16 +70,15 @@ class Neighbours:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, found: np.ndarray, labels: np.ndarray) -> Neighbours:
-        """Weigh terms by rarity and keep the strongest axes of the labelled texts' term matrix."""
-        weights = np.log((1 + len(found)) / (1 + (found > 0).sum(0))).astype(np.float32) + 1
-        weighted = found * weights
-        centre = weighted.mean(0) if len(found) else np.zeros(TERMS, np.float32)
-        weighted -= centre
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
-        model = cls(weights, centre, np.ascontiguousarray(axes[:, ::-1][:, :DIMENSIONS], np.float32), np.zeros((0, DIMENSIONS), np.float32), labels.astype(np.float32))
-        model.vectors = model.place(found)
-        return model
+    def space(cls, n: int, present: np.ndarray, total: np.ndarray, products: np.ndarray) -> Neighbours:
+        """Weigh terms by rarity and keep the strongest axes of ``n`` texts, given in how many of them each
+        term is, its sum, and the sums of products of two terms. It holds no labelled vectors yet."""
+        weights = np.log((1 + n) / (1 + present)) + 1
+        centre = weights * total / max(n, 1)
+        spread = products * weights * weights[:, None] - n * np.outer(centre, centre)
+        axes = np.linalg.eigh(spread)[1][:, ::-1][:, :DIMENSIONS]
+        return cls(weights.astype(np.float32), centre.astype(np.float32), np.ascontiguousarray(axes, np.float32),
+                   np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, np.float32))
 
     def place(self, found: np.ndarray) -> np.ndarray:
         """Unit vectors of texts given by their terms."""
@@ -86,6 +95,30 @@ class Neighbours:
         return np.clip((weight * self.labels[best]).sum(1) / weight.sum(1), 0, 1)
 
 
+def _products(stored: DataFrame) -> Neighbours:
+    """The latent space of a table of terms. Tasks sum the products of terms, band by band, so one matrix
+    reaches the driver however many texts there are. Sums of whole numbers are exact in any order."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((TERMS + 2, TERMS))
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                found = np.stack([np.frombuffer(x.as_py(), np.uint16) for x in batch.column(0).slice(start, BLOCK)]).astype(np.float64)
+                sums[:TERMS] += found.T @ found
+                sums[TERMS:] += (found > 0).sum(0), found.sum(0)
+        for band in range(0, TERMS + 2, BAND):
+            yield pa.RecordBatch.from_arrays([pa.array([band], pa.int32()), pa.array([sums[band:band + BAND].tobytes()], pa.binary())], ["band", "sums"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(x.as_py()) for x in parts.column("sums"))
+        return pa.table({"band": parts.column("band")[:1], "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    kind = "band int, sums binary"
+    bands = stored.select("terms").coalesce(8).mapInArrow(part, kind).groupBy("band").applyInArrow(add, kind).collect()
+    sums = np.frombuffer(b"".join(bytes(r.sums) for r in sorted(bands, key=lambda r: r.band))).reshape(-1, TERMS)
+    return Neighbours.space(stored.count(), sums[TERMS], sums[TERMS + 1], sums[:TERMS])
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", size: int = SAMPLE) -> Neighbours:
     """Learn from ``labels`` (key, label 0 or 1) of at most ``size`` documents.
 
@@ -96,13 +129,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py()).astype(np.float16).tobytes() for t in batch.column(0)]
+            found = [terms(t.as_py()).astype(np.uint16).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["terms", "label"])
 
     rows = sampled_texts(docs, known.withColumn("label", F.col("label").cast("int")), size, key, text)
-    found = sorted((bytes(r[0]), r[1]) for r in rows.mapInArrow(run, "terms binary, label int").collect())
-    matrix = np.frombuffer(b"".join(f for f, _ in found), np.float16).reshape(-1, TERMS).astype(np.float32)
-    return Neighbours.fit(matrix, np.array([label for _, label in found]))
+    stored = materialize(rows.mapInArrow(run, "terms binary, label int"), "quality-terms")
+    if stored.isEmpty():
+        return Neighbours.space(0, np.zeros(TERMS), np.zeros(TERMS), np.zeros((TERMS, TERMS)))
+    model = _products(stored)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [model.place(np.frombuffer(x.as_py(), np.uint16).astype(np.float32)[None]).tobytes() for x in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["vector", "label"])
+
+    placed = sorted((bytes(r[0]), r[1]) for r in stored.mapInArrow(place, "vector binary, label int").collect())
+    model.vectors = np.frombuffer(b"".join(v for v, _ in placed), np.float32).reshape(-1, DIMENSIONS)
+    model.labels = np.array([label for _, label in placed], np.float32)
+    return model
 
 
 def score_quality(docs: DataFrame, model: Neighbours, text: str = "text", name: str = "quality_score") -> DataFrame:

@@ -15,19 +15,36 @@ from .columns import unused
 
 WINDOW = 13
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Texts are dealt into blocks of about so many bytes at most.
+BLOCK_BYTES = 1 << 26
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_hashes(text: str | None, width: int) -> np.ndarray:
-    """Rabin-Karp hashes (modulo 2^64, over 64-bit word hashes) of every ``width`` consecutive words."""
+def window_hashes(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rabin-Karp hashes of every ``width`` consecutive words: 64 bits, and 32 more as a check.
+
+    Both are sums over 64-bit word hashes, which are mixed anew for the second. Together they
+    tell different windows apart in corpora of many trillions of words.
+    """
     words = np.array([*map(xxhash.xxh64_intdigest, (text or "").encode("utf-8", "replace").split())], np.uint64)
-    count = len(words) - width + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
-    out = np.zeros(count, np.uint64)
-    for i in range(width):
-        out = out * _BASE + words[i:i + count]
-    return out
+    count = max(len(words) - width + 1, 0)
+    mixed = (words ^ words >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(29)
+    main, check = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+    for i in range(width if count else 0):
+        main = main * _BASE + words[i:i + count]
+        check = check * _BASE + mixed[i:i + count]
+    return main, (check >> np.uint64(32)).astype(np.uint32)
+
+
+def window_order(main: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal windows side by side, earlier ones first, and where in it a new window starts."""
+    order = np.argsort(main, kind="stable")
+    same = np.diff(main[order]) == 0
+    if (np.diff(check[order])[same] != 0).any():  # two windows share the first hash, which is rare
+        order = np.lexsort((check, main))
+        same = np.diff(main[order]) == 0
+    return order, np.concatenate([np.ones(min(len(order), 1), bool), ~same | (np.diff(check[order]) != 0)])
 
 
 class Windows:
@@ -38,21 +55,26 @@ class Windows:
         self.keys = keys.fill_null(0).to_numpy()
         self.order = [i for i in np.argsort(self.keys, kind="stable").tolist() if known[i]]
         each = [window_hashes(texts[i].as_py(), width) for i in self.order]
-        self.sizes = np.array([len(x) for x in each], np.int64)
-        _, first, self.which = np.unique(np.concatenate([*each, np.zeros(0, np.uint64)]), return_index=True, return_inverse=True)
-        windows = np.concatenate([*each, np.zeros(0, np.uint64)])[first]
+        self.sizes = np.array([len(x) for x, _ in each], np.int64)
+        main = np.concatenate([*(x for x, _ in each), np.zeros(0, np.uint64)])
+        check = np.concatenate([*(x for _, x in each), np.zeros(0, np.uint32)])
+        order, new = window_order(main, check)
+        self.which = np.empty(len(order), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        first = order[new]
+        main, check = main[first], check[first]
         owner = np.repeat(self.keys[self.order], self.sizes)[first]
-        bucket = (windows % np.uint64(buckets)).astype(np.int64)
-        self.sorted = np.lexsort((windows, owner, bucket))  # by bucket, so that answers can come back as bare bits
-        self.windows, self.owner, self.bucket = windows[self.sorted], owner[self.sorted], bucket[self.sorted]
+        bucket = (main % np.uint64(buckets)).astype(np.int64)
+        self.sorted = np.lexsort((main, owner, bucket))  # by bucket, so that answers can come back as bare bits
+        self.windows, self.checks, self.owner, self.bucket = main[self.sorted], check[self.sorted], owner[self.sorted], bucket[self.sorted]
 
     def parts(self):
-        """(bucket, windows, distinct owners, windows of each owner) for each bucket that has windows."""
+        """(bucket, windows, their checks, distinct owners, windows of each owner) for each bucket that has windows."""
         cuts = np.flatnonzero(np.diff(self.bucket)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(self.bucket)]):
             if start < stop:
                 turns = np.flatnonzero(np.concatenate([[True], np.diff(self.owner[start:stop]) != 0]))
-                yield (int(self.bucket[start]), self.windows[start:stop], self.owner[start:stop][turns],
+                yield (int(self.bucket[start]), self.windows[start:stop], self.checks[start:stop], self.owner[start:stop][turns],
                        np.diff(np.append(turns, stop - start)).astype(np.int32))
 
     def removed(self, earlier: np.ndarray):
@@ -100,7 +122,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     spark = docs.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks, buckets = 2 * parts, parts
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    blocks = max(2 * parts, size // BLOCK_BYTES)
+    buckets = blocks // 2
     docs = docs.drop(*counts).withColumn(text, F.col(text).cast("string"))
     at = unused(docs, "block")
     # a key that repeats, or rows without one, spread over the blocks by their texts
@@ -108,19 +132,20 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     def send(table: pa.Table) -> pa.Table:
         found = Windows(table.column(key).cast(pa.int64()), table.column(text), width, buckets)
-        rows = [(b, w.tobytes(), o.tobytes(), n.tobytes()) for b, w, o, n in found.parts()]
+        rows = [(b, *(x.tobytes() for x in arrays)) for b, *arrays in found.parts()]
         block = table.column(at)[0].as_py()
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "_block": pa.array([block] * len(rows), pa.int32()),
-                         **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("windows", "owners", "counts"), 1)}})
+                         **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("windows", "checks", "owners", "counts"), 1)}})
 
     def answer(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
         windows = read("windows", np.uint64)
         owners = np.concatenate([np.repeat(o, n) for o, n in zip(read("owners", np.int64), read("counts", np.int32))])
         sizes = [len(w) for w in windows]
-        windows = np.concatenate(windows)
-        order = np.lexsort((owners, windows))
-        new = np.concatenate([[True], np.diff(windows[order]) != 0])
+        windows, checks = np.concatenate(windows), np.concatenate(read("checks", np.uint32))
+        by_owner = np.argsort(owners, kind="stable")
+        order, new = window_order(windows[by_owner], checks[by_owner])
+        order = by_owner[order]
         least = owners[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         earlier = np.empty(len(order), bool)
         earlier[order] = least < owners[order]
@@ -131,7 +156,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         texts = table.column(text)
         found = Windows(table.column(key).cast(pa.int64()), texts, width, buckets)
         told = {b: np.frombuffer(x, np.uint8) for b, x in zip(answers.column("bucket").to_pylist(), answers.column("earlier").to_pylist())}
-        earlier = [np.unpackbits(told[b], count=len(w)).astype(bool) for b, w, _, _ in found.parts()]
+        earlier = [np.unpackbits(told[b], count=len(w)).astype(bool) for b, w, *_ in found.parts()]
         kept, removed = {}, np.zeros(len(texts), np.int64)
         for row, gone in found.removed(np.concatenate([*earlier, np.zeros(0, bool)])):
             if gone.any():
@@ -142,7 +167,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         table = table.set_column(table.schema.get_field_index(text), text, texts).drop_columns([at])
         return table.append_column(counts[0], pa.array(n_words, pa.int64())).append_column(counts[1], pa.array(removed))
 
-    sent = dealt.groupBy(at).applyInArrow(send, "bucket int, _block int, windows binary, owners binary, counts binary")
+    sent = dealt.groupBy(at).applyInArrow(send, "bucket int, _block int, windows binary, checks binary, owners binary, counts binary")
     answers = sent.groupBy("bucket").applyInArrow(answer, "_block int, bucket int, earlier binary")
     schema = docs.withColumns({name: F.lit(0).cast("long") for name in counts}).schema
     return dealt.groupBy(at).cogroup(answers.groupBy("_block")).applyInArrow(cut, schema)

@@ -3,7 +3,9 @@
 import random
 import re
 
-from payguard.llm.repeats import remove_repeats
+import numpy as np
+
+from payguard.llm.repeats import remove_repeats, window_order
 
 
 def words_of(text):
@@ -49,3 +51,10 @@ def test_removal_equals_plain_search(spark):
     texts = {(k, t) for k, t in rows}
     assert all((r.doc_id, r.text) in texts for r in got if not r.n_removed)
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_that_share_the_first_hash_are_told_apart():
+    main, check = np.array([7, 7, 3, 7, 7], np.uint64), np.array([1, 2, 5, 1, 2], np.uint32)
+    order, new = window_order(main, check)
+    assert order.tolist() == [2, 0, 3, 1, 4] and new.tolist() == [True, True, False, True, False]
+    assert window_order(main[:0], check[:0])[0].tolist() == []
