@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+from .cumulative import running_totals
 from .frames import one_row_join
 
 SENDER_STATS = ["sender_tx_count", "sender_total_paid", "sender_mean_paid", "sender_std_paid", "sender_unique_recv"]
@@ -96,3 +98,39 @@ def approx_unique_counterparties(payments: DataFrame, lg_entries: int = 12) -> D
     return payments.groupBy("from_account").agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.theta_sketch_estimate(F.theta_sketch_agg("to_account", lg_entries)).cast("long").alias("unique_receivers_est"))
+
+
+def exchange_rates(payments: DataFrame, currency: str = "US Dollar") -> DataFrame:
+    """(currency, rate) into ``currency``: the median of received over paid amounts of payments that changed it.
+
+    Equal ratios are counted before they are ordered, and running totals find the middle, so
+    one currency may hold most payments.
+    """
+    changed = payments.where((F.col("receiving_currency") == currency) & (F.col("payment_currency") != currency)
+                             & (F.col("amount_paid") > 0) & (F.col("amount_received") > 0))
+    counts = changed.groupBy(F.col("payment_currency").alias("currency"), (F.col("amount_received") / F.col("amount_paid")).alias("ratio")).agg(
+        F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, ["currency"], "ratio", ["n"])
+    middle = ranked.groupBy("currency").agg(F.max("n_cum").alias("all"))
+    rates = ranked.join(middle, "currency").groupBy("currency").agg(
+        ((F.min(F.when(F.col("n_cum") * 2 >= F.col("all"), F.col("ratio"))) + F.min(F.when(F.col("n_cum") * 2 > F.col("all"), F.col("ratio")))) / 2).alias("rate"))
+    return rates.union(payments.sparkSession.createDataFrame([(currency, 1.0)], "currency string, rate double"))
+
+
+def account_turnover(payments: DataFrame, currency: str = "US Dollar") -> DataFrame:
+    """What each account sent and received in one currency, and how many of its amounts have no rate.
+
+    Copies of a line (equal tx_id) count once. Amounts are summed by account and currency
+    before they meet the rates, so a hub account is a few rows by then.
+    """
+    once = materialize(payments.select("tx_id", "from_account", "to_account", "amount_paid", "payment_currency", "amount_received",
+                                       "receiving_currency").dropDuplicates(["tx_id"]), "turnover")
+    sides = F.array(
+        F.struct(F.col("from_account").alias("account"), F.lit(True).alias("sent"), F.col("amount_paid").alias("amount"), F.col("payment_currency").alias("currency")),
+        F.struct(F.col("to_account").alias("account"), F.lit(False).alias("sent"), F.col("amount_received").alias("amount"), F.col("receiving_currency").alias("currency")))
+    sums = once.select(F.explode(sides).alias("side")).select("side.*").where("account IS NOT NULL").groupBy("account", "sent", "currency").agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    changed = F.coalesce(F.col("amount") * F.col("rate"), F.lit(0.0))
+    return sums.join(exchange_rates(once, currency), "currency", "left").groupBy("account").agg(
+        F.sum(F.when(F.col("sent"), changed).otherwise(0.0)).alias("sent_usd"), F.sum(F.when(F.col("sent"), 0.0).otherwise(changed)).alias("received_usd"),
+        F.sum(F.when(F.col("rate").isNull(), F.col("n")).otherwise(0)).alias("n_unconverted"))

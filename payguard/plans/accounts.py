@@ -86,6 +86,11 @@ def receiver_history(spark: SparkSession, base: str) -> DataFrame:
     return history.receiver_history(payments(spark, base)).drop("copy_idx")
 
 
+def account_turnover_usd(spark: SparkSession, base: str) -> DataFrame:
+    """What each account sent and received in US dollars, at rates taken from the payments themselves."""
+    return accounts.account_turnover(payments(spark, base))
+
+
 # ---- reference SQL (DuckDB, tables registered as views under their names) ---------------
 
 _N = f"WITH n AS ({PAYMENTS_SQL})"
@@ -233,3 +238,16 @@ r AS (SELECT 'sender' AS role, coalesce(from_account, 'UNK') AS account FROM n
       UNION ALL SELECT 'receiver', coalesce(to_account, 'UNK') FROM n)
 SELECT role, account, count(*) AS n_rows, count(*) / (SELECT count(*) FROM n) AS share
 FROM r GROUP BY role, account HAVING count(*) / (SELECT count(*) FROM n) >= 0.01"""
+
+ACCOUNT_TURNOVER_USD_SQL = f"""{_N},
+p AS (SELECT DISTINCT ON (tx_id) * FROM n),
+rates AS (
+  SELECT payment_currency AS currency, median(amount_received / amount_paid) AS rate FROM p
+  WHERE receiving_currency = 'US Dollar' AND payment_currency <> 'US Dollar' AND amount_paid > 0 AND amount_received > 0
+  GROUP BY payment_currency
+  UNION ALL SELECT 'US Dollar', 1),
+r AS (SELECT from_account AS account, amount_paid AS sent, 0 AS received, payment_currency AS currency FROM p
+      UNION ALL SELECT to_account, 0, amount_received, receiving_currency FROM p)
+SELECT account, coalesce(sum(sent * rate), 0) AS sent_usd, coalesce(sum(received * rate), 0) AS received_usd,
+       count(*) FILTER (WHERE rate IS NULL) AS n_unconverted
+FROM r LEFT JOIN rates USING (currency) WHERE account IS NOT NULL GROUP BY account"""

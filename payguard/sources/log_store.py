@@ -70,16 +70,17 @@ def read_log(spark: SparkSession, folder: str, name: str, schema: T.StructType |
     return _read(spark, schema or TABLE_SCHEMAS[name], state, _open(spark, log, state))
 
 
-def compact(spark: SparkSession, folder: str, name: str, merge=lambda rows: rows) -> None:
+def compact(spark: SparkSession, folder: str, name: str, merge=lambda rows: rows, schema: T.StructType | None = None,
+            order: str | None = None) -> None:
     """Replace base and deltas by one set of files holding ``merge(rows)``.
 
-    Files hold consecutive times, so that views of the newest rows can skip most of them. Replaced
+    Files hold consecutive times, or values of ``order``, so that views of the newest rows can skip most of them. Replaced
     files stay until an administrator removes them, since readers may still use them.
     """
-    log, schema = log_path(folder, name), TABLE_SCHEMAS[name]
+    log, schema = log_path(folder, name), schema or TABLE_SCHEMAS[name]
     state = _state(spark, log)
     deltas = _open(spark, log, state)
-    at = next(f.name for f in schema.fields if f.dataType == T.TimestampType())
+    at = order or next(f.name for f in schema.fields if f.dataType == T.TimestampType())
     base = f"{log}/base/{uuid.uuid4().hex}"
     merge(_read(spark, schema, state, deltas)).select(schema.names).repartitionByRange(at).sortWithinPartitions(at).write.parquet(base)
     done = dict(state["done"])
