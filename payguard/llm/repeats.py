@@ -21,7 +21,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def window_hashes(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rabin-Karp hashes of every ``width`` consecutive words: 64 bits, and 32 more as a check.
+    """Rabin-Karp hashes of every ``width`` consecutive words: 64 bits, and 24 more as a check.
 
     Both are sums over 64-bit word hashes, which are mixed anew for the second. Together they
     tell different windows apart in corpora of many trillions of words.
@@ -34,7 +34,7 @@ def window_hashes(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]
     for i in range(width if count else 0):
         main = main * _BASE + words[i:i + count]
         check = check * _BASE + mixed[i:i + count]
-    return main, (check >> np.uint64(32)).astype(np.uint32)
+    return main, (check >> np.uint64(40)).astype(np.uint32)
 
 
 def window_order(main: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +47,16 @@ def window_order(main: np.ndarray, check: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, np.concatenate([np.ones(min(len(order), 1), bool), ~same | (np.diff(check[order]) != 0)])
 
 
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, so that a shuffle's compression finds those that are alike."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class Windows:
     """All windows of a block of documents, and for each distinct one the first document that has it."""
 
@@ -132,13 +142,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     def send(table: pa.Table) -> pa.Table:
         found = Windows(table.column(key).cast(pa.int64()), table.column(text), width, buckets)
-        rows = [(b, *(x.tobytes() for x in arrays)) for b, *arrays in found.parts()]
+        rows = [(b, *map(to_planes, arrays)) for b, *arrays in found.parts()]
         block = table.column(at)[0].as_py()
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "_block": pa.array([block] * len(rows), pa.int32()),
                          **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("windows", "checks", "owners", "counts"), 1)}})
 
     def answer(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in table.column(name)]
+        read = lambda name, kind: [from_planes(x.as_py(), kind) for x in table.column(name)]
         windows = read("windows", np.uint64)
         owners = np.concatenate([np.repeat(o, n) for o, n in zip(read("owners", np.int64), read("counts", np.int32))])
         sizes = [len(w) for w in windows]
