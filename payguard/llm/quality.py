@@ -59,6 +59,21 @@ def terms(text: str | None) -> np.ndarray:
     return np.rint(4096 * np.sqrt(np.concatenate([style, wording]))).astype(np.float32)
 
 
+def strongest_axes(matrix: np.ndarray, count: int, steps: int = 12) -> np.ndarray:
+    """The ``count`` eigenvectors of a symmetric matrix with the largest eigenvalues, strongest first.
+
+    They are sought among what the matrix makes of a few random directions again and again, because a
+    full decomposition needs several times the matrix's memory."""
+    basis = np.zeros((len(matrix), 0))
+    block = np.random.default_rng(0).standard_normal((len(matrix), 2 * count))
+    for _ in range(min(steps, len(matrix) // (2 * count))):
+        for _ in range(2):  # what rounding leaves of earlier directions goes in the second turn
+            block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        basis = np.hstack([basis, block])
+        block = matrix @ block
+    return basis @ np.linalg.eigh(basis.T @ (matrix @ basis))[1][:, ::-1][:, :count]
+
+
 @dataclass
 class Neighbours:
     """Labelled vectors in latent-semantic space, and how a text gets there."""
@@ -72,11 +87,13 @@ class Neighbours:
     @classmethod
     def space(cls, n: int, present: np.ndarray, total: np.ndarray, products: np.ndarray) -> Neighbours:
         """Weigh terms by rarity and keep the strongest axes of ``n`` texts, given in how many of them each
-        term is, its sum, and the sums of products of two terms. It holds no labelled vectors yet."""
+        term is, its sum, and the sums of products of two terms, which are overwritten. It holds no labelled vectors yet."""
         weights = np.log((1 + n) / (1 + present)) + 1
         centre = weights * total / max(n, 1)
-        spread = products * weights * weights[:, None] - n * np.outer(centre, centre)
-        axes = np.linalg.eigh(spread)[1][:, ::-1][:, :DIMENSIONS]
+        for term, row in enumerate(products):
+            row *= weights * weights[term]
+            row -= n * centre[term] * centre
+        axes = strongest_axes(products, DIMENSIONS)
         return cls(weights.astype(np.float32), centre.astype(np.float32), np.ascontiguousarray(axes, np.float32),
                    np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, np.float32))
 
@@ -114,8 +131,10 @@ def _products(stored: DataFrame) -> Neighbours:
         return pa.table({"band": parts.column("band")[:1], "sums": pa.array([sums.tobytes()], pa.binary())})
 
     kind = "band int, sums binary"
-    bands = stored.select("terms").coalesce(8).mapInArrow(part, kind).groupBy("band").applyInArrow(add, kind).collect()
-    sums = np.frombuffer(b"".join(bytes(r.sums) for r in sorted(bands, key=lambda r: r.band))).reshape(-1, TERMS)
+    sums = np.zeros((TERMS + 2, TERMS))
+    bands = stored.select("terms").coalesce(8).mapInArrow(part, kind).groupBy("band").applyInArrow(add, kind)
+    for r in bands.collect():
+        sums[r.band:r.band + BAND] = np.frombuffer(r.sums).reshape(-1, TERMS)
     return Neighbours.space(stored.count(), sums[TERMS], sums[TERMS + 1], sums[:TERMS])
 
 

@@ -1,13 +1,15 @@
 """Quality and language labels on held-out sample documents and on odd texts."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from payguard.llm.languages import SWITCH, Languages, fit_languages, label_languages
 from payguard.llm.labelled import remainder
-from payguard.llm.quality import drop_poor, fit_quality, score_quality
+from payguard.llm.quality import DIMENSIONS, TERMS, Neighbours, drop_poor, fit_quality, score_quality, strongest_axes
 from tests.conftest import data_dir
 
 ODD = [(1, None, "x"), (2, "", "x"), (3, "12 !?", "x"), (None, "Привет", "x"), (5, "\x00\n", "x"), (5, "\x00\n", "x")]
@@ -57,3 +59,18 @@ def test_path_is_the_best_of_all():
             own = scores[at:at + n]
             assert np.isclose(value(path[at:at + n].tolist(), own), max(value(p, own) for p in itertools.product(range(3), repeat=n)))
             at += n
+
+
+def test_strongest_axes_need_little_memory():
+    rng = np.random.default_rng(5)
+    rows = rng.standard_normal((500, 300)) * 0.97 ** np.arange(300)
+    exact = np.linalg.eigh(rows.T @ rows)[1][:, ::-1][:, :4]
+    assert np.abs((strongest_axes(rows.T @ rows, 4) * exact).sum(0)) == pytest.approx(np.ones(4), abs=1e-6)
+    products = np.eye(TERMS)
+    tracemalloc.start()
+    try:
+        model = Neighbours.space(10, np.ones(TERMS), np.ones(TERMS), products)
+        assert tracemalloc.get_traced_memory()[1] < 2 * products.nbytes
+    finally:
+        tracemalloc.stop()
+    assert model.axes.shape == (TERMS, DIMENSIONS)
