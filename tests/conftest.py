@@ -5,10 +5,12 @@ from __future__ import annotations
 import decimal
 import math
 import os
+import re
 import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
 
 from payguard.session import build_session
 
@@ -82,3 +84,11 @@ def check_against_sql(spark, query, sql: str, scale: str = "sf0.01", rel=1e-9, a
     expected = con.execute(sql).fetchall()
     rows_equal(actual, expected, rel, abs_tol)
     return actual
+
+
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """Names of all columns that any shuffle of the plan sends."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput(?: \[\d+\])?: \[(.*)\]$", plan, re.M)
+    assert inputs
+    return {re.sub(r"#\d+L?$", "", c) for columns in inputs for c in columns.split(", ")}

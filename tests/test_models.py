@@ -5,11 +5,11 @@ import math
 from pyspark.sql import functions as F
 
 from payguard.operators import evaluation, models, sampling
-from payguard.operators.model_features import LIVE_FEATURES, Preprocessor, live_features
+from payguard.operators.model_features import FOLD_FEATURES, LIVE_FEATURES, Preprocessor, fold_features, live_features
 from payguard.plans import models as model_jobs
 from payguard.sources.feed import payments
 
-from .conftest import data_dir
+from .conftest import data_dir, shuffled_columns
 
 
 def test_live_model_ranks_above_chance_and_artifact_round_trip(spark, tmp_path):
@@ -51,3 +51,10 @@ def test_class_weights_balance(spark):
     r = sampling.class_weights(df).first()
     assert (r.n_pos, r.n_neg) == (3, 9)
     assert r.scale_pos_weight == 3.0 and r.weight_pos == 2.0 and math.isclose(r.weight_neg, 12 / 18)
+
+
+def test_feature_tables_do_not_shuffle_categories(spark):
+    p = payments(spark, data_dir("sf0.001"))
+    texts = {"from_bank", "to_bank", "payment_currency", "receiving_currency", "payment_format"}
+    assert not texts & shuffled_columns(fold_features(p).select("tx_id", *FOLD_FEATURES))
+    assert not texts & shuffled_columns(live_features(p, Preprocessor.fit(p)).select("tx_id", *LIVE_FEATURES).join(p.select("tx_id").distinct(), "tx_id"))
