@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from payguard.operators import evaluation, models, sampling
+from payguard.operators import evaluation, model_features, models, sampling
 from payguard.operators.model_features import FOLD_FEATURES, LIVE_FEATURES, Preprocessor, fold_features, live_features
 from payguard.plans import models as model_jobs
 from payguard.sources.feed import payments
@@ -58,3 +58,11 @@ def test_feature_tables_do_not_shuffle_categories(spark):
     texts = {"from_bank", "to_bank", "payment_currency", "receiving_currency", "payment_format"}
     assert not texts & shuffled_columns(fold_features(p).select("tx_id", *FOLD_FEATURES))
     assert not texts & shuffled_columns(live_features(p, Preprocessor.fit(p)).select("tx_id", *LIVE_FEATURES).join(p.select("tx_id").distinct(), "tx_id"))
+
+
+def test_defaults_come_from_the_stored_statistics(spark, monkeypatch):
+    p = payments(spark, data_dir("sf0.001"))
+    plain, calls = model_features.accounts.account_stat_defaults, []
+    monkeypatch.setattr(model_features.accounts, "account_stat_defaults", lambda s, r: calls.append((s, r)) or plain(s, r))
+    Preprocessor.fit(p)
+    assert all(df.inputFiles()[0].count("preprocessor") for df in calls[0])
