@@ -6,7 +6,7 @@ from payguard.plans import monitoring, networks
 from payguard.sources.feed import payments
 from payguard.streaming import store
 
-from .conftest import check_against_sql, data_dir, rows_equal
+from .conftest import check_against_sql, data_dir, rows_equal, shuffled_columns
 
 SCALES = ["sf0.001", "sf0.01"]
 
@@ -51,3 +51,7 @@ def test_money_passed_on_at_the_edges(spark):
     assert passed((1, 0, "A", "B", 100.0), (2, 1441, "B", "C", 95.0)) == {}
     assert passed((1, 0, "A", "B", 100.0), (2, 0, "B", "C", 95.0)) == {}
     assert passed((1, 0, "A", "B", 100.0), (2, 9, "B", "C", 89.99), (3, 9, "B", "C", 100.01)) == {}
+
+
+def test_passed_on_money_is_shuffled_before_it_is_multiplied(spark):
+    assert "step" not in shuffled_columns(networks.pass_through_accounts(payments(spark, data_dir("sf0.001"))))
