@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from ..functions.time import utc_day, utc_hour
 from .frames import one_row_join
 
+#: Rows whose values one task tells apart.
+TASK_ROWS = 200_000
+
 
 def label_rate(label: str = "is_laundering"):
     """Mean of the non-null labels as a double (null when there are none)."""
@@ -59,15 +62,18 @@ def _profile_items(df: DataFrame) -> DataFrame:
 
 
 def _column_profile_exact(df: DataFrame) -> DataFrame:
-    """Distinct (column, value) pairs, deduplicated map-side, then counted per column."""
-    cells = _profile_items(df)
-    per_value = cells.groupBy("pos", "column_name", "data_type", F.when(~F.col("missing"), F.col("v")).alias("v")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    out = per_value.groupBy("pos", "column_name", "data_type").agg(
+    """Distinct (column, value) pairs, deduplicated map-side, then counted per column.
+
+    Rows are dealt out first, so many to a task, because a task holds all distinct values of its rows."""
+    few = df.repartition(df.count() // TASK_ROWS + 1, F.xxhash64(*df.columns))
+    per_value = _profile_items(few).groupBy("pos", F.when(~F.col("missing"), F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    out = per_value.groupBy("pos").agg(
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
         F.count("v").alias("d"))
-    return out.select("column_name", "data_type", F.col("n_missing").cast("long"),
-                      (F.col("d") + F.when(F.col("n_missing") > 0, 1).otherwise(0)).cast("long").alias("n_distinct"))
+    columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type")) for f in df.schema.fields])
+    return out.withColumn("column", F.get(columns, F.col("pos"))).select(
+        "column.*", F.col("n_missing").cast("long"),
+        (F.col("d") + F.when(F.col("n_missing") > 0, 1).otherwise(0)).cast("long").alias("n_distinct"))
 
 
 def _column_profile_sketch(df: DataFrame, rsd: float) -> DataFrame:
