@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from payguard.operators import evaluation, model_features, models, sampling
@@ -66,3 +68,12 @@ def test_defaults_come_from_the_stored_statistics(spark, monkeypatch):
     monkeypatch.setattr(model_features.accounts, "account_stat_defaults", lambda s, r: calls.append((s, r)) or plain(s, r))
     Preprocessor.fit(p)
     assert all(df.inputFiles()[0].count("preprocessor") for df in calls[0])
+
+
+def test_trees_read_written_rows_without_a_copy_in_memory(spark, tmp_path, monkeypatch):
+    spark.range(200).selectExpr("id % 7 AS a", "CAST(id % 7 > 3 AS int) AS label").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    kept = models.score(models.fit(rows, ["a"], max_iter=2), rows, ["a"]).select("a", "probability_1").distinct().collect()
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("the rows were kept in memory"))
+    read = models.score(models.fit(rows, ["a"], max_iter=2, written=True), rows, ["a"]).select("a", "probability_1").distinct().collect()
+    assert sorted(kept) == sorted(read)
