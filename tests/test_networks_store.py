@@ -54,4 +54,4 @@ def test_money_passed_on_at_the_edges(spark):
 
 
 def test_passed_on_money_is_shuffled_before_it_is_multiplied(spark):
-    assert "step" not in shuffled_columns(networks.pass_through_accounts(payments(spark, data_dir("sf0.001"))))
+    assert "step" not in shuffled_columns(networks.pass_through_accounts(spark, data_dir("sf0.001")))
