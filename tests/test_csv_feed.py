@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from payguard.sources.feed import check_feed_columns, load_feed, normalize_payments, read_feed_csv
 
+from .conftest import shuffled_columns
+
 # made-up delivery files in the feed's CSV layout (two "Account" headers)
 HEADER = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,Amount Paid," \
          "Payment Currency,Payment Format,Is Laundering\n"
@@ -54,6 +56,13 @@ def test_line_breaks_in_quotes_and_many_ranges(spark, tmp_path):
     assert [(a, b.replace("\r", ""), c.replace("\r", "")) for a, b, c in found] == [(r[1], r[2].replace("\r", ""), r[4].replace("\r", "")) for r in rows]
 
 
+def test_lines_are_not_shuffled_where_no_text_breaks_off(spark, tmp_path):
+    path = tmp_path / "trans_a.csv"
+    path.write_text(FILE_A.replace("Cheque", '"Cheque"'))
+    got = read_feed_csv(spark, [str(path)])
+    assert got.count() == 2 and "text" not in shuffled_columns(got)
+
+
 @pytest.mark.parametrize("text", [HEADER.replace(",Is Laundering", ""), HEADER + "2026/03/05 07:41,044,K7\n", FILE_A + FILE_A.splitlines()[1] + ",more\n"])
 def test_refuses_other_than_eleven_columns(spark, tmp_path, text):
     path = tmp_path / "trans_w.csv"
