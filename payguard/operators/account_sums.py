@@ -1,9 +1,9 @@
 """Partial sums of account statistics that can be added up, so that old payments need not be read again.
 
-A partial row holds what one batch of payments says about an account in one role and one
-counterparty: rows, amounts, their total and their squared deviations from their own mean.
-Rows of any batches together give the same counts, means, spreads and distinct
-counterparties as the payments themselves.
+A partial row holds what one batch of payments says about a paying and a receiving account:
+payments, and for the amounts paid and received their number, total and squared deviations
+from their own mean. It serves the statistics of both accounts. Rows of any batches together
+give the same counts, means, spreads and distinct counterparties as the payments themselves.
 """
 
 from __future__ import annotations
@@ -11,46 +11,52 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAIR = ["role", "account", "other"]
-SUMS_SCHEMA = "role string, account string, other string, n long, amounts long, total double, deviations double"
+PAIR = ["from_account", "to_account"]
+_AMOUNTS = "struct<amounts: long, total: double, deviations: double>"
+SUMS_SCHEMA = f"from_account string, to_account string, n long, paid {_AMOUNTS}, received {_AMOUNTS}"
 
 
 def account_sums(payments: DataFrame) -> DataFrame:
-    """Partial rows of a batch; a null account or counterparty is a value of its own."""
-    sides = F.array(
-        F.struct(F.lit("sender").alias("role"), F.col("from_account").alias("account"), F.col("to_account").alias("other"),
-                 F.col("amount_paid").alias("amount")),
-        F.struct(F.lit("receiver").alias("role"), F.col("to_account").alias("account"), F.col("from_account").alias("other"),
-                 F.col("amount_received").alias("amount")))
-    return payments.select(F.explode(sides).alias("side")).select("side.*").groupBy(*PAIR).agg(
-        F.count(F.lit(1)).alias("n"), F.count("amount").alias("amounts"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total"),
-        F.coalesce(F.var_pop("amount") * F.count("amount"), F.lit(0.0)).alias("deviations"))
+    """Partial rows of a batch; a null account is a value of its own."""
+    def sums(amount: str) -> Column:
+        return F.struct(F.count(amount).alias("amounts"), F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"),
+                        F.coalesce(F.var_pop(amount) * F.count(amount), F.lit(0.0)).alias("deviations"))
+
+    return payments.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), sums("amount_paid").alias("paid"), sums("amount_received").alias("received"))
 
 
 def _add(a: Column, b: Column) -> Column:
     """Two partial sums as one: deviations grow by the distance of the two means."""
     apart = a["total"] / a["amounts"] - b["total"] / b["amounts"]
     between = F.when((a["amounts"] > 0) & (b["amounts"] > 0), apart * apart * a["amounts"] * b["amounts"] / (a["amounts"] + b["amounts"]))
-    return F.struct((a["n"] + b["n"]).alias("n"), (a["amounts"] + b["amounts"]).alias("amounts"), (a["total"] + b["total"]).alias("total"),
+    return F.struct((a["amounts"] + b["amounts"]).alias("amounts"), (a["total"] + b["total"]).alias("total"),
                     (a["deviations"] + b["deviations"] + F.coalesce(between, F.lit(0.0))).alias("deviations"))
 
 
 def merge_sums(sums: DataFrame) -> DataFrame:
-    """One partial row for each account, role and counterparty. Each batch brings at most one such
+    """One partial row for each pair of accounts. Each batch brings at most one such
     row, so the lists that are added up are no longer than the number of batches since the last merge."""
-    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("amounts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("deviations"))
-    each = F.collect_list(F.struct("n", "amounts", "total", "deviations"))
-    return sums.groupBy(*PAIR).agg(F.aggregate(each, nothing, _add).alias("sum")).select(*PAIR, "sum.*")
+    nothing = F.struct(F.lit(0).cast("long").alias("amounts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("deviations"))
+    return sums.groupBy(*PAIR).agg(F.sum("n").alias("n"), *[F.aggregate(F.collect_list(c), nothing, _add).alias(c) for c in ("paid", "received")])
+
+
+def _by_role(sums: DataFrame) -> DataFrame:
+    """(role, account, other, n, and the sums of its amounts): every pair as its payer and as its receiver see it."""
+    sides = [F.struct(F.lit(role).alias("role"), F.col(account).alias("account"), F.col(other).alias("other"), "n", F.col(amounts).alias("sums"))
+             for role, account, other, amounts in (("sender", *PAIR, "paid"), ("receiver", *PAIR[::-1], "received"))]
+    return sums.select(F.explode(F.array(*sides)).alias("side")).select("side.role", "side.account", "side.other", "side.n", "side.sums.*")
 
 
 def statistics_of_sums(sums: DataFrame) -> DataFrame:
     """One row per role and account: payments, total, mean and sample standard deviation of the
     amounts, distinct counterparties. Null accounts are one group; a null counterparty is not counted."""
-    totals = sums.groupBy("role", "account").agg(
+    total = lambda c: F.struct(F.sum(f"{c}.amounts").alias("amounts"), F.sum(f"{c}.total").alias("total")).alias(c)
+    pairs = sums.groupBy(*PAIR).agg(F.sum("n").alias("n"), total("paid"), total("received"))  # a counterparty is one row from here on
+    totals = _by_role(pairs).groupBy("role", "account").agg(
         F.sum("n").alias("tx_count"), F.sum("amounts").alias("k"), F.sum("total").alias("all"),
-        F.countDistinct("other").alias("unique_counterparties"))
+        F.count("other").alias("unique_counterparties"))
     own = totals.select(F.col("role").alias("r"), F.col("account").alias("a"), F.col("tx_count"), "k", "all", "unique_counterparties")
-    both = sums.join(own, (F.col("role") == F.col("r")) & F.col("account").eqNullSafe(F.col("a")))
+    both = _by_role(sums).select("role", "account", "amounts", "total", "deviations").join(own, (F.col("role") == F.col("r")) & F.col("account").eqNullSafe(F.col("a")))
     apart = F.when(F.col("amounts") > 0, F.col("total") / F.col("amounts") - F.col("all") / F.col("k"))
     spread = F.sum(F.col("deviations") + F.coalesce(F.col("amounts") * apart * apart, F.lit(0.0)))
     known = F.col("k") > 0

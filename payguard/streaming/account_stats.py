@@ -27,7 +27,7 @@ def running_account_stats(spark: SparkSession, base: str, max_files: int | None
     def add(batch: DataFrame, batch_id: int) -> None:
         append(account_sums(batch), folder, SUMS, "feed", batch_id, schema)
         if len(open_deltas(spark, folder, SUMS)) > OPEN_DELTAS:
-            compact(spark, folder, SUMS, merge_sums, schema, "account")
+            compact(spark, folder, SUMS, merge_sums, schema, "from_account")
 
     run_available(normalize_payments(read_stream(spark, base, "transfers", max_files)), folder, foreach_batch=add)
     return statistics_of_sums(read_log(spark, folder, SUMS, schema))

@@ -10,7 +10,7 @@ from payguard.plans import accounts, networks
 from payguard.sources.feed import payments
 from payguard.streaming.account_stats import RUNNING_ACCOUNT_STATS_SQL, running_account_stats
 
-from .conftest import check_against_sql, data_dir, duck, rows_equal
+from .conftest import check_against_sql, data_dir, duck, rows_equal, shuffled_columns
 from .test_streams import split_table
 
 
@@ -34,6 +34,10 @@ def test_merged_sums_give_the_same_statistics(spark):
     assert statistics_of_sums(merge_sums(parts[0].limit(0))).count() == 0
 
 
+def test_payments_are_shuffled_once_for_both_roles(spark):
+    assert "role" not in shuffled_columns(account_sums(payments(spark, data_dir("sf0.001"))))
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_turnover(spark, scale):
     assert check_against_sql(spark, accounts.account_turnover_usd, accounts.ACCOUNT_TURNOVER_USD_SQL, scale, abs_tol=1e-6)
