@@ -77,3 +77,13 @@ def test_trees_read_written_rows_without_a_copy_in_memory(spark, tmp_path, monke
     monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("the rows were kept in memory"))
     read = models.score(models.fit(rows, ["a"], max_iter=2, written=True), rows, ["a"]).select("a", "probability_1").distinct().collect()
     assert sorted(kept) == sorted(read)
+
+
+def test_scoring_needs_no_code_that_is_too_long_to_be_compiled(spark):
+    # the Java machine never compiles methods of over 8,000 bytes, and then every row takes several times as long
+    names = [f"f{i}" for i in range(29)]
+    rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("label"), *[(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(names)])
+    model = models.fit(rows, names, "gbt", max_iter=1, max_depth=2)
+    rows = spark.createDataFrame(rows.toPandas())
+    code = models.score(model, rows, names).select("probability_1")._jdf.queryExecution().debug().codegenToSeq()
+    assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
