@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payguard.operators import evaluation, model_features, models, sampling
 from payguard.operators.model_features import FOLD_FEATURES, LIVE_FEATURES, Preprocessor, fold_features, live_features
 from payguard.plans import models as model_jobs
+from payguard.session import materialize
 from payguard.sources.feed import payments
 
 from .conftest import data_dir, shuffled_columns
@@ -84,6 +85,6 @@ def test_scoring_needs_no_code_that_is_too_long_to_be_compiled(spark):
     names = [f"f{i}" for i in range(29)]
     rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("label"), *[(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(names)])
     model = models.fit(rows, names, "gbt", max_iter=1, max_depth=2)
-    rows = spark.createDataFrame(rows.toPandas())
+    rows = materialize(rows, "scored_rows")
     code = models.score(model, rows, names).select("probability_1")._jdf.queryExecution().debug().codegenToSeq()
     assert max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())) < 8000
