@@ -82,7 +82,7 @@ def test_trees_read_written_rows_without_a_copy_in_memory(spark, tmp_path, monke
 
 def test_scoring_needs_no_code_that_is_too_long_to_be_compiled(spark):
     # the Java machine never compiles methods of over 8,000 bytes, and then every row takes several times as long
-    names = [f"f{i}" for i in range(29)]
+    names = [f"f{i}" for i in range(60)]
     rows = spark.range(200).select((F.col("id") % 2).cast("double").alias("label"), *[(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(names)])
     model = models.fit(rows, names, "gbt", max_iter=1, max_depth=2)
     rows = materialize(rows, "scored_rows")
