@@ -17,6 +17,8 @@ WINDOW = 13
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Texts are dealt into blocks of about so many bytes at most.
 BLOCK_BYTES = 1 << 26
+#: Gathered windows are sorted in slices, told apart by so many bits.
+SLICE_BITS = 3
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,7 +60,9 @@ def from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 class Windows:
-    """All windows of a block of documents, and for each distinct one the first document that has it."""
+    """All windows of a block of documents, and for each distinct one the first document that has it.
+
+    A block has millions of windows, so arrays that are no longer needed go at once."""
 
     def __init__(self, keys: pa.ChunkedArray, texts: pa.ChunkedArray, width: int, buckets: int):
         known = keys.is_valid().to_numpy()
@@ -68,15 +72,24 @@ class Windows:
         self.sizes = np.array([len(x) for x, _ in each], np.int64)
         main = np.concatenate([*(x for x, _ in each), np.zeros(0, np.uint64)])
         check = np.concatenate([*(x for _, x in each), np.zeros(0, np.uint32)])
+        del each
         order, new = window_order(main, check)
-        self.which = np.empty(len(order), np.int64)
-        self.which[order] = np.cumsum(new) - 1
+        which = np.empty(len(order), np.int32)
+        which[order] = np.cumsum(new, dtype=np.int32) - 1
         first = order[new]
+        del order, new
         main, check = main[first], check[first]
         owner = np.repeat(self.keys[self.order], self.sizes)[first]
-        bucket = (main % np.uint64(buckets)).astype(np.int64)
-        self.sorted = np.lexsort((main, owner, bucket))  # by bucket, so that answers can come back as bare bits
-        self.windows, self.checks, self.owner, self.bucket = main[self.sorted], check[self.sorted], owner[self.sorted], bucket[self.sorted]
+        del first
+        bucket = (main % np.uint64(buckets)).astype(np.int32)
+        by_bucket = np.lexsort((main, owner, bucket))  # so that answers can come back as bare bits
+        place = np.empty(len(by_bucket), np.int32)
+        place[by_bucket] = np.arange(len(by_bucket), dtype=np.int32)
+        self.place = place[which]
+        del place, which
+        self.windows = main[by_bucket]
+        del main
+        self.checks, self.owner, self.bucket = check[by_bucket], owner[by_bucket], bucket[by_bucket]
 
     def parts(self):
         """(bucket, windows, their checks, distinct owners, windows of each owner) for each bucket that has windows."""
@@ -90,13 +103,34 @@ class Windows:
     def removed(self, earlier: np.ndarray):
         """(row, marks) for each document: which windows a document with a smaller key has;
         ``earlier`` tells it of the distinct windows' owners, in sorted order."""
-        place = np.empty(len(self.sorted), np.int64)
-        place[self.sorted] = np.arange(len(self.sorted))
-        at = place[self.which]
-        gone = earlier[at] | (self.owner[at] < np.repeat(self.keys[self.order], self.sizes))
         ends = np.cumsum(self.sizes)
         for row, start, end in zip(self.order, (ends - self.sizes).tolist(), ends.tolist()):
-            yield row, gone[start:end]
+            at = self.place[start:end]
+            yield row, earlier[at] | (self.owner[at] < self.keys[row])
+
+
+def joined(chunks: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all chunks (see ``to_planes``) in one array, without a second copy of them."""
+    sizes = [len(x.as_buffer()) // np.dtype(kind).itemsize for x in chunks]
+    out, start = np.empty(sum(sizes), kind), 0
+    for x, size in zip(chunks, sizes):
+        out[start:start + size] = from_planes(x.as_buffer(), kind)
+        start += size
+    return out
+
+
+def had_earlier(windows: np.ndarray, checks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each entry, whether an equal window has a smaller owner. Slices of the hashes are sorted in turn, to save memory."""
+    earlier = np.empty(len(windows), bool)
+    slices = (windows >> np.uint64(64 - SLICE_BITS)).astype(np.uint8)
+    for i in range(1 << SLICE_BITS):
+        at = np.flatnonzero(slices == i)
+        at = at[np.argsort(owners[at], kind="stable")]
+        order, new = window_order(windows[at], checks[at])
+        at = at[order]
+        owner = owners[at]
+        earlier[at] = owner[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))] < owner
+    return earlier
 
 
 def without(text: str, gone: np.ndarray, width: int) -> tuple[str, int]:
@@ -148,18 +182,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
                          **{name: pa.array([r[i] for r in rows], pa.binary()) for i, name in enumerate(("windows", "checks", "owners", "counts"), 1)}})
 
     def answer(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [from_planes(x.as_py(), kind) for x in table.column(name)]
-        windows = read("windows", np.uint64)
-        owners = np.concatenate([np.repeat(o, n) for o, n in zip(read("owners", np.int64), read("counts", np.int32))])
-        sizes = [len(w) for w in windows]
-        windows, checks = np.concatenate(windows), np.concatenate(read("checks", np.uint32))
-        by_owner = np.argsort(owners, kind="stable")
-        order, new = window_order(windows[by_owner], checks[by_owner])
-        order = by_owner[order]
-        least = owners[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-        earlier = np.empty(len(order), bool)
-        earlier[order] = least < owners[order]
-        bits = [np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum(sizes)[:-1])]
+        windows, checks = joined(table.column("windows"), np.uint64), joined(table.column("checks"), np.uint32)
+        owners = np.repeat(joined(table.column("owners"), np.int64), joined(table.column("counts"), np.int32))
+        ends = np.cumsum([len(x.as_buffer()) // 8 for x in table.column("windows")])
+        bits = [np.packbits(x).tobytes() for x in np.split(had_earlier(windows, checks, owners), ends[:-1])]
         return pa.table({"_block": table.column("_block"), "bucket": table.column("bucket"), "earlier": pa.array(bits, pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:

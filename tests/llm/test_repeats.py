@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from payguard.llm.repeats import remove_repeats, window_order
+from payguard.llm.repeats import Windows, had_earlier, remove_repeats, window_order
 
 
 def words_of(text):
@@ -58,3 +60,18 @@ def test_windows_that_share_the_first_hash_are_told_apart():
     order, new = window_order(main, check)
     assert order.tolist() == [2, 0, 3, 1, 4] and new.tolist() == [True, True, False, True, False]
     assert window_order(main[:0], check[:0])[0].tolist() == []
+
+
+def test_a_block_of_windows_takes_little_memory():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(2000)) for _ in range(100)]
+    tracemalloc.start()
+    try:
+        found = Windows(pa.chunked_array([range(100)]), pa.chunked_array([texts]), 13, 12)
+        assert tracemalloc.get_traced_memory()[1] < 75 * found.sizes.sum()
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        assert not had_earlier(found.windows, found.checks, found.owner).any()
+        assert tracemalloc.get_traced_memory()[1] - before < 20 * found.sizes.sum()
+    finally:
+        tracemalloc.stop()
