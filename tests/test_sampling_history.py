@@ -129,3 +129,20 @@ def test_exact_ranks_ranges_match_single_window(spark):
     assert sorted(flat.values()) == list(range(1, 2001))
     assert [b for b, _ in sorted(flat.items(), key=lambda kv: kv[1])][:3] == [
         b for _, _, b in sorted((a, b, b) for _, a, b in rows)][:3]
+
+
+@pytest.mark.parametrize("segment_rows", [50, 1_000_000])
+def test_payments_keep_their_columns_beside_their_history(odd, segment_rows, capsys):
+    found = history.with_account_history(odd, segment_rows)
+    pdf = odd.toPandas().sort_values("tx_id", kind="stable")
+    got = found.select("tx_id", "payment_format", "amount_paid", "sender_tx_count_prev", "sender_unique_receivers_prev",
+                       "receiver_tx_count_prev", "receiver_unique_senders_prev").toPandas()
+    sent, received = replay(pdf, *history.SENDER), replay(pdf, *history.RECEIVER)
+    kept = sorted(zip(got.tx_id, got.payment_format.fillna(""), got.amount_paid))
+    assert kept == sorted(zip(pdf.tx_id, pdf.payment_format.fillna(""), pdf.amount_paid))
+    assert sorted(zip(got.tx_id, got.sender_tx_count_prev, got.sender_unique_receivers_prev)) == [(r[0], r[1], r[4]) for r in sent]
+    assert sorted(zip(got.tx_id, got.receiver_tx_count_prev, got.receiver_unique_senders_prev)) == [(r[0], r[1], r[4]) for r in received]
+    if segment_rows == 1_000_000:  # no account fills a segment: one shuffle for each side, and nothing is joined
+        found.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 2 and "Join" not in plan
