drift_metrics_ranked: PSI and KS come from one pass over the values

Symptom: PSI and KS each counted the sides again and read all running totals for themselves.
Evidence: Six passes over 7.6 million stored values, 35.6 CPU seconds of tasks; 56.7 million rows read for 3.6 million payments.
Fix: One pass sums the values up to a row per feature and decile bin, which also keeps the running totals at the largest gap; both measures follow from these rows. The sides are counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 1497 s, shuffle 4.07 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.79 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6007 -> 4505 s, shuffle 15.96 -> 10.68 GB, spill 0.85 -> 0.41 GB, read 14.54 -> 13.24 GB, longest task 57 -> 48 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1798 -> 1423 s, shuffle 4.07 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.76 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -112,15 +112,18 @@ def _lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - diff * (F.lit(1.0) - t)).otherwise(a + diff * t)
 
 
-def exact_quantile_edges(ranked: DataFrame, probs: Sequence[float] = DECILES) -> DataFrame:
+def exact_quantile_edges(ranked: DataFrame, probs: Sequence[float] = DECILES, sizes: DataFrame | None = None) -> DataFrame:
     """Linear-interpolated quantiles of the reference side of ``ranked``: (feature, value, e)
-    with the running total ``e_cum``.
+    with the running total ``e_cum``. ``sizes`` holds the reference's rows ``n_e`` of each
+    feature, if they are counted already.
 
     Returns (feature, q, edge). The virtual index follows numpy's ``linear`` method,
     n*q + (1 - q) - 1, and the values around it are found by rank (values with e = 0 never
     match).
     """
-    sizes = ranked.where(F.col("e") > 0).groupBy("feature").agg(F.sum("e").alias("n"))
+    if sizes is None:
+        sizes = ranked.groupBy("feature").agg(F.sum("e").alias("n_e"))
+    sizes = sizes.where(F.col("n_e") > 0).select("feature", F.col("n_e").alias("n"))
     q = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("q")
     targets = sizes.select("feature", "n", q)
     virtual = (F.col("n").cast("double") * F.col("q") + (F.lit(1.0) + F.col("q") * F.lit(-1.0))) - F.lit(1.0)
@@ -144,23 +147,43 @@ def exact_quantile_edges(ranked: DataFrame, probs: Sequence[float] = DECILES) ->
     return ends.select("feature", "q", _lerp(F.col("a"), F.col("b"), F.col("t")).alias("edge"))
 
 
+def _side_sizes(counts: DataFrame) -> DataFrame:
+    """The rows ``n_e`` and ``n_a`` of each feature's sides."""
+    return counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
+
+
+def _gap() -> Column:
+    """How far apart the two cumulative distributions are at a value; null when a side is empty."""
+    return F.when((F.col("n_e") > 0) & (F.col("n_a") > 0), F.abs(F.col("e_cum") / F.col("n_e") - F.col("a_cum") / F.col("n_a")))
+
+
+def binned_counts(counts: DataFrame, probs: Sequence[float] = DECILES) -> DataFrame:
+    """``cumulative_counts`` with one row per feature and ``bin`` between the reference's quantiles.
+
+    ``e`` and ``a`` are the counts of the bin, ``e_cum`` and ``a_cum`` the running totals at its
+    value with the largest gap, so PSI and KS both follow from these few rows.
+    """
+    sizes = materialize(_side_sizes(counts), "drift_sizes")
+    edges = (exact_quantile_edges(counts, probs, sizes).groupBy("feature")
+             .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
+    # one row of at most nine edges per feature
+    binned = counts.join(F.broadcast(sizes.join(edges, "feature", "left")), "feature")
+    passed = [F.coalesce((F.get("edges", F.lit(i)) <= F.col("value")).cast("int"), F.lit(0)) for i in range(len(probs))]
+    return materialize(binned.groupBy("feature", sum(passed, F.lit(0)).alias("bin")).agg(
+        F.sum("e").alias("e"), F.sum("a").alias("a"),
+        *[F.max_by(c, _gap()).alias(c) for c in ("e_cum", "a_cum")]), "drift_bins")
+
+
 def numeric_psi_from_long(long_df: DataFrame, features: Sequence[str], probs: Sequence[float] = DECILES) -> DataFrame:
     """PSI per numeric feature: reference decile edges, value equal to an edge goes right,
     shares floored at 1e-6 without renormalising; fewer than 2 values on a side gives 0."""
-    return numeric_psi_from_counts(cumulative_counts(side_counts(long_df)), features, probs)
+    return numeric_psi_from_counts(binned_counts(cumulative_counts(side_counts(long_df)), probs), features, probs)
 
 
 def numeric_psi_from_counts(counts: DataFrame, features: Sequence[str],
                             probs: Sequence[float] = DECILES) -> DataFrame:
-    """``numeric_psi_from_long`` from ``cumulative_counts``."""
-    edges = (exact_quantile_edges(counts, probs).groupBy("feature")
-             .agg(F.array_sort(F.array_distinct(F.collect_list("edge"))).alias("edges")))
-    sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
-    # one row of at most nine edges per feature
-    binned = counts.join(F.broadcast(edges), "feature", "left").withColumn(
-        "bin", F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")), lambda x: x <= F.col("value"))))
-    per_bin = binned.groupBy("feature", "bin").agg(F.sum("e").alias("e"), F.sum("a").alias("a"))
-    per_bin = per_bin.join(F.broadcast(sizes), "feature")
+    """``numeric_psi_from_long`` from ``binned_counts``."""
+    per_bin = counts.join(F.broadcast(_side_sizes(counts)), "feature")
     e_share = F.greatest(F.col("e") / F.col("n_e"), F.lit(SHARE_FLOOR))
     a_share = F.greatest(F.col("a") / F.col("n_a"), F.lit(SHARE_FLOOR))
     per_bin = per_bin.where((F.col("n_e") >= 2) & (F.col("n_a") >= 2)).withColumn(
@@ -178,12 +201,8 @@ def ks_from_long(long_df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def ks_from_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``ks_from_long`` from ``cumulative_counts``."""
-    sizes = counts.groupBy("feature").agg(F.sum("e").alias("n_e"), F.sum("a").alias("n_a"))
-    cum = counts.join(F.broadcast(sizes), "feature")
-    gap = F.abs(F.col("e_cum") / F.col("n_e") - F.col("a_cum") / F.col("n_a"))
-    ks = (cum.where((F.col("n_e") > 0) & (F.col("n_a") > 0))
-          .groupBy("feature").agg(F.max(gap).alias("ks")))
+    """``ks_from_long`` from ``cumulative_counts`` or ``binned_counts``."""
+    ks = counts.join(F.broadcast(_side_sizes(counts)), "feature").groupBy("feature").agg(F.max(_gap()).alias("ks"))
     feats = _feature_frame(counts, features)
     return feats.join(ks, "feature", "left").select("feature", "feature_pos", F.coalesce("ks", F.lit(0.0)).alias("ks"))
 
@@ -212,7 +231,7 @@ def drift_feature_table(sides: DataFrame, numeric: Sequence[str] = DRIFT_NUMERIC
     """Per-feature drift table (feature, kind, psi, ks, band, feature_pos) for a frame that
     already holds the raw and engineered feature columns and a ``side`` column."""
     numeric_like = list(numeric) + list(engineered)
-    counts = cumulative_counts(feature_counts(sides, numeric_like))
+    counts = binned_counts(cumulative_counts(feature_counts(sides, numeric_like)))
     psi = numeric_psi_from_counts(counts, numeric_like)
     ks = ks_from_counts(counts, numeric_like).drop("feature_pos")
     num = psi.join(ks, "feature")
